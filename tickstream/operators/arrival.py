@@ -42,11 +42,13 @@ def decode_with_arrival(records: DataFrame, extra: list[str] | None = None) -> D
     return decode(with_arrival(records), keep=[*ARRIVAL_COLUMNS, *(extra or [])], with_key=False)
 
 
-def with_seen_before(rows: DataFrame, slice_length: str = "1 second") -> DataFrame:
+def with_seen_before(rows: DataFrame, slice_length: str = "1 second", carried=None) -> DataFrame:
     """Add ``seen_before``: the largest event_time among all earlier records in arrival order.
 
     ``rows`` needs arrival_ts, partition, offset and event_time (null allowed;
-    such rows add nothing to the maximum).
+    such rows add nothing to the maximum). ``carried`` is the largest event
+    time of records that came before ``rows`` altogether (earlier
+    micro-batches of a stream); None when there were none.
     """
     slice_us = interval_micros(slice_length)
     hour_us = interval_micros("1 hour")
@@ -76,11 +78,23 @@ def with_seen_before(rows: DataFrame, slice_length: str = "1 second") -> DataFra
     with_prior = keyed.withColumn("_before_in_slice", F.max("event_time").over(in_slice))
     return (
         with_prior.join(before_slice, "_slice")
-        .withColumn("seen_before", F.greatest("_before_slice", "_before_in_slice"))
+        .withColumn(
+            "seen_before",
+            F.greatest("_before_slice", "_before_in_slice", F.lit(carried).cast("timestamp")),
+        )
         .drop("_slice", "_hour", "_before_slice", "_before_in_slice")
     )
 
 
+def late_for(length: str, watermark: Column | None = None) -> Column:
+    """True when the trade's window of ``length`` ended at or before its watermark."""
+    size = interval_micros(length)
+    micros = F.unix_micros(F.col("event_time"))
+    end_us = micros - F.pmod(micros, F.lit(size)) + F.lit(size)
+    wm = watermark if watermark is not None else F.col("watermark")
+    return F.coalesce(end_us <= F.unix_micros(wm), F.lit(False))
+
+
 def tag_late(
     rows: DataFrame,
     delay: str = "1 minute",
@@ -102,10 +116,7 @@ def tag_late(
     return (
         seen.withColumn("watermark", watermark)
         .withColumn("window_start", F.timestamp_micros(start_us))
-        .withColumn(
-            "late",
-            F.coalesce(F.timestamp_micros(start_us + F.lit(size)) <= F.col("watermark"), F.lit(False)),
-        )
+        .withColumn("late", late_for(length))
     )
 
 
