@@ -129,3 +129,47 @@ def encode_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return _reconcile(feed_messages(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the telemetry reports.
+DEDUPED_SAMPLES_SQL = """
+SELECT DISTINCT ON (metric, stack, job, instance, le, ts) metric, stack, job, instance, le, ts, value
+FROM metric_samples
+"""
+
+COUNTER_TOTALS_SQL = """
+WITH clean AS (
+  SELECT DISTINCT ON (metric, stack, job, instance, le, ts) * FROM metric_samples WHERE NOT isnan(value)
+),
+latest AS (
+  SELECT metric, stack, job, instance, le, arg_max(value, ts) AS value FROM clean
+  WHERE metric IN ('events_produced_total', 'events_processed_total', 'events_failed_total')
+  GROUP BY ALL
+)
+SELECT stack, metric, sum(value) AS total FROM latest GROUP BY stack, metric
+"""
+
+LATEST_DELAY_GAUGE_SQL = """
+WITH clean AS (
+  SELECT DISTINCT ON (metric, stack, job, instance, le, ts) * FROM metric_samples WHERE NOT isnan(value)
+)
+SELECT metric, stack, job, instance, le, max(ts) AS ts, arg_max(value, ts) AS value,
+       arg_max(value, ts) * 1000 AS value_ms
+FROM clean WHERE metric = 'stream_processing_delay_seconds' GROUP BY ALL
+"""
+
+BATCH_PROGRESS_SQL = """
+WITH polls AS (
+  SELECT *, CAST(strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AS batch_time FROM query_progress
+),
+chosen AS (
+  SELECT id, "runId", "batchId", arg_max(polls, (batch_time, "numInputRows", name IS NOT NULL)) AS r,
+         max(name) AS any_name
+  FROM polls GROUP BY ALL
+)
+SELECT coalesce(r.name, any_name) AS name, id, "runId", "batchId", r.batch_time AS batch_time,
+       coalesce(r."numInputRows", 0) AS input_rows,
+       r."durationMs"['triggerExecution'] / 1000.0 AS delay_seconds,
+       r.exception IS NOT NULL AS failed
+FROM chosen
+"""

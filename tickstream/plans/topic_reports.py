@@ -111,3 +111,23 @@ def price_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog_at_ceiling(spark: SparkSession, folder: str) -> DataFrame:
     return progress.backlog_at_ceiling(_records(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the topic reports.
+TOPIC_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") + 1 AS next_offset, count(*) AS records,
+       max("offset") + 1 - min("offset") - count(*) AS missing_offsets
+FROM wire_records GROUP BY topic, "partition"
+"""
+
+PARTITION_LOAD_SQL = """
+SELECT topic, "partition", hour, records, value_bytes, distinct_keys,
+       records * 100.0 / sum(records) OVER (PARTITION BY topic, hour) AS share_pct
+FROM (
+  SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+         CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes,
+         count(DISTINCT key) AS distinct_keys
+  FROM wire_records GROUP BY ALL
+)
+"""

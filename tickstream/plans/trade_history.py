@@ -68,3 +68,76 @@ def price_volatility(spark: SparkSession, folder: str, length: str = bars.FIVE_M
 
 def daily_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bars.daily_symbol_summary(history_trades(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# batch trade tables return; tests compare the Spark plans against it.
+TRADES_SQL = r"""
+WITH raw AS (SELECT try(decode(value)) AS v FROM wire_records),
+parsed AS (
+  SELECT
+    CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN v ->> '$.symbol' END AS symbol,
+    CASE WHEN json_type(v, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(v ->> '$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(v, '$.quantity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(v ->> '$.quantity' AS DOUBLE) END AS quantity,
+    CASE WHEN json_type(v, '$.trade_time') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(v ->> '$.trade_time' AS BIGINT) END AS trade_time,
+    CASE WHEN json_type(v, '$.trade_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(v ->> '$.trade_id' AS BIGINT) END AS trade_id,
+    CASE WHEN json_type(v, '$.buyer_is_maker') = 'BOOLEAN'
+         THEN CAST(v ->> '$.buyer_is_maker' AS BOOLEAN) END AS buyer_is_maker,
+    CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(v ->> '$.timestamp',
+                '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+         THEN timezone('UTC', CAST(v ->> '$.timestamp' AS TIMESTAMPTZ)) END AS event_time
+  FROM raw
+  WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+),
+trades AS (SELECT * FROM parsed WHERE event_time IS NOT NULL)
+"""
+
+
+def _bars_sql(length: str, measures: str, keys: str = "symbol") -> str:
+    bucket = f"time_bucket(INTERVAL '{length}', event_time, TIMESTAMP '1970-01-01')"
+    return (
+        TRADES_SQL
+        + f"""
+SELECT {bucket} AS window_start, {bucket} + INTERVAL '{length}' AS window_end, {keys}, {measures}
+FROM trades GROUP BY ALL
+"""
+    )
+
+
+TRADE_METRICS_MEASURES = (
+    "count(*) AS trade_count, sum(quantity) AS total_volume, avg(price) AS avg_price, "
+    "min(price) AS low_price, max(price) AS high_price"
+)
+TRADE_METRICS_SQL = _bars_sql("1 minute", TRADE_METRICS_MEASURES)
+HOURLY_TRADE_METRICS_SQL = _bars_sql("1 hour", TRADE_METRICS_MEASURES)
+PRICE_CHANGES_SQL = _bars_sql(
+    "5 minutes",
+    "min(price) AS open_price, max(price) AS high_price, min(price) AS low_price, avg(price) AS close_price, "
+    "sum(quantity) AS volume, count(*) AS trade_count",
+)
+BUY_SELL_PRESSURE_SQL = _bars_sql(
+    "1 minute", "count(*) AS count, sum(quantity) AS volume", keys="symbol, buyer_is_maker"
+)
+VWAP_BARS_SQL = _bars_sql(
+    "1 minute",
+    "sum(price * quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL) "
+    "/ nullif(sum(quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL), 0) AS vwap, "
+    "sum(quantity) AS volume, count(*) AS trade_count",
+)
+NET_PRESSURE_SQL = (
+    "SELECT window_start, window_end, symbol, buy_volume, sell_volume, unknown_volume, "
+    "(buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance, trade_count FROM ("
+    + _bars_sql(
+        "1 minute",
+        "sum(CASE WHEN buyer_is_maker = false THEN coalesce(quantity, 0) ELSE 0 END) AS buy_volume, "
+        "sum(CASE WHEN buyer_is_maker = true THEN coalesce(quantity, 0) ELSE 0 END) AS sell_volume, "
+        "sum(CASE WHEN buyer_is_maker IS NULL THEN coalesce(quantity, 0) ELSE 0 END) AS unknown_volume, "
+        "count(*) AS trade_count",
+    )
+    + ")"
+)
