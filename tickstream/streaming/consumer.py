@@ -123,6 +123,18 @@ def tagged_stream(spark: SparkSession, output_root: str) -> DataFrame:
     return spark.readStream.schema(tagged_schema(spark)).parquet(join_path(output_root, TAGGED))
 
 
+def tick(spark: SparkSession, output_root: str) -> None:
+    """Commit an empty file to the tagged table.
+
+    A restarted stateful query runs no batch until new input arrives, so
+    windows its restored watermark has already passed stay unwritten until
+    then. An empty commit gives it a batch in which to write them; it adds
+    no rows.
+    """
+    empty = spark.createDataFrame([], tagged_schema(spark)).coalesce(1)
+    empty.write.mode("append").parquet(join_path(output_root, TAGGED))
+
+
 def kept_trades(tagged: DataFrame, length: str, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Trades not late for windows of ``length``, with Spark's event-time watermark set."""
     trades = tagged.where(F.col("event_time").isNotNull() & ~late_for(length))

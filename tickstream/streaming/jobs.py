@@ -269,6 +269,7 @@ def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batc
     for query in windowed:
         _wait_for_batches(query, stop_after_batches)
         query.stop()
+    consumer.tick(spark, run.output)
     drain(consumer.start_windowed_tables(spark, names, run.output, run.checkpoints, available_now=True))
     out = None
     for name in [consumer.RAW_EVENTS, *names]:
