@@ -129,6 +129,8 @@ def test_classify_messages(spark):
         ("", "invalid_json"),
         ('{"data":{"s":"BTCUSDT","p":" NaN ","q":"1e3","T":1,"t":5,"m":true}}', "ok"),
         ('{"data":{"s":"BTCUSDT","p":"1,234.5","q":"1","T":1,"t":6,"m":true}}', "bad_number"),
+        ('{"data":"{\\"s\\":\\"BTCUSDT\\",\\"p\\":\\"1\\",\\"q\\":\\"1\\",\\"T\\":1,\\"t\\":7,\\"m\\":true}"}', "missing_field"),
+        ('{"data":{"s":"BTCUSDT","p":true,"q":"1","T":1,"t":8,"m":true}}', "bad_number"),
     ]
     df = spark.createDataFrame(
         [(m, dt.datetime(2024, 1, 1, 0, 0, i), "c") for i, (m, _) in enumerate(frames)],
