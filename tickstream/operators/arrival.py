@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of, interval_micros, seconds_between, shift
-from tickstream.operators.parse import decode, parse_events
+from tickstream.operators.parse import decode, event_times, parse_events
+from tickstream.session import checkpointed
 
 ARRIVAL_COLUMNS = ["topic", "partition", "offset", "arrival_ts"]
 UNBOUNDED = Window.unboundedPreceding
@@ -38,44 +39,61 @@ def with_arrival(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("timestamp", "arrival_ts")
 
 
+def arrival_event_times(records: DataFrame) -> DataFrame:
+    """(arrival_ts, event_time) per record, reading only the timestamp of each value."""
+    return event_times(with_arrival(records), keep=["arrival_ts"])
+
+
 def decode_with_arrival(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return decode(with_arrival(records), keep=[*ARRIVAL_COLUMNS, *(extra or [])], with_key=False)
 
 
-def with_seen_before(rows: DataFrame, slice_length: str = "1 second", carried=None) -> DataFrame:
+def with_seen_before(
+    rows: DataFrame,
+    slice_length: str = "1 second",
+    carried=None,
+    times: DataFrame | None = None,
+) -> DataFrame:
     """Add ``seen_before``: the largest event_time among all earlier records in arrival order.
 
     ``rows`` needs arrival_ts, partition, offset and event_time (null allowed;
     such rows add nothing to the maximum). ``carried`` is the largest event
     time of records that came before ``rows`` altogether (earlier
-    micro-batches of a stream); None when there were none.
+    micro-batches of a stream); None when there were none. ``times``
+    optionally gives (arrival_ts, event_time) of the same records from a
+    cheaper read, used for the per-slice maxima.
     """
     slice_us = interval_micros(slice_length)
     hour_us = interval_micros("1 hour")
-    arrival_us = F.unix_micros(F.col("arrival_ts"))
-    keyed = rows.withColumn("_slice", F.floor(arrival_us / F.lit(slice_us))).withColumn(
-        "_hour", F.floor(arrival_us / F.lit(hour_us))
-    )
 
-    slices = keyed.groupBy("_hour", "_slice").agg(F.max("event_time").alias("_slice_max"))
-    hours = slices.groupBy("_hour").agg(F.max("_slice_max").alias("_hour_max"))
+    def keyed(df: DataFrame) -> DataFrame:
+        arrival_us = F.unix_micros(F.col("arrival_ts"))
+        return df.withColumn("_slice", F.floor(arrival_us / F.lit(slice_us))).withColumn(
+            "_hour", F.floor(arrival_us / F.lit(hour_us))
+        )
+
+    source = times if times is not None else rows.select("arrival_ts", "event_time")
+    # One row per non-empty arrival slice: the table is bounded by the time span, not by traffic.
+    slices = checkpointed(keyed(source).groupBy("_hour", "_slice").agg(F.max("event_time").alias("_slice_max")))
+    in_hour = Window.partitionBy("_hour").orderBy("_slice")
+    slices = slices.select(
+        "_hour",
+        "_slice",
+        "_slice_max",
+        F.max("_slice_max").over(in_hour.rowsBetween(UNBOUNDED, -1)).alias("_before_slice_in_hour"),
+        F.max("_slice_max").over(Window.partitionBy("_hour")).alias("_hour_max"),
+    )
+    hours = slices.groupBy("_hour").agg(F.max("_hour_max").alias("_hour_max"))
     before_hour = hours.select(
         "_hour",
         F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(UNBOUNDED, -1)).alias("_before_hour"),
     )
-    before_slice = slices.select(
-        "_hour",
-        "_slice",
-        F.max("_slice_max")
-        .over(Window.partitionBy("_hour").orderBy("_slice").rowsBetween(UNBOUNDED, -1))
-        .alias("_before_slice_in_hour"),
-    ).join(before_hour, "_hour")
-    before_slice = before_slice.select(
+    before_slice = slices.join(before_hour, "_hour").select(
         "_slice", F.greatest("_before_hour", "_before_slice_in_hour").alias("_before_slice")
     )
 
     in_slice = Window.partitionBy("_slice").orderBy(*arrival_order()).rowsBetween(UNBOUNDED, -1)
-    with_prior = keyed.withColumn("_before_in_slice", F.max("event_time").over(in_slice))
+    with_prior = keyed(rows).withColumn("_before_in_slice", F.max("event_time").over(in_slice))
     return (
         with_prior.join(before_slice, "_slice")
         .withColumn(
@@ -100,6 +118,7 @@ def tag_late(
     delay: str = "1 minute",
     length: str = "1 minute",
     slice_length: str = "1 second",
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Add watermark, window_start and late to parsed records that carry arrival columns.
 
@@ -109,7 +128,7 @@ def tag_late(
     Being behind the watermark inside a still-open window is not late.
     """
     size = interval_micros(length)
-    seen = with_seen_before(rows, slice_length)
+    seen = with_seen_before(rows, slice_length, times=times)
     micros = F.unix_micros(F.col("event_time"))
     start_us = micros - F.pmod(micros, F.lit(size))
     watermark = shift(F.col("seen_before"), delay, sign=-1)
@@ -123,7 +142,7 @@ def tag_late(
 def watermark_trades(records: DataFrame, delay: str = "1 minute", length: str = "1 minute") -> DataFrame:
     """The trades an event-time watermark leaves out of window aggregates, one row per record."""
     parsed = decode_with_arrival(records)
-    tagged = tag_late(parsed, delay, length)
+    tagged = tag_late(parsed, delay, length, times=arrival_event_times(records))
     return tagged.where(F.col("event_time").isNotNull() & F.col("late")).select(
         "topic", "partition", "offset", "symbol", "trade_id", "event_time", "window_start", "watermark"
     )
@@ -132,7 +151,7 @@ def watermark_trades(records: DataFrame, delay: str = "1 minute", length: str =
 def late_arrival_profile(records: DataFrame, delay: str = "1 minute", length: str = "1 minute") -> DataFrame:
     """Per arrival hour: trades, how many arrived behind the event time already seen, and drops."""
     parsed = decode_with_arrival(records)
-    tagged = tag_late(parsed, delay, length).where(F.col("event_time").isNotNull())
+    tagged = tag_late(parsed, delay, length, times=arrival_event_times(records)).where(F.col("event_time").isNotNull())
     behind = seconds_between(F.col("seen_before"), F.col("event_time"))
     lag = F.when(behind > 0, behind)
     return tagged.groupBy(hour_of(F.col("arrival_ts")).alias("hour")).agg(
@@ -187,7 +206,10 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     parsed = decode_with_arrival(records, extra=["value"]).where(F.col("symbol").isNotNull())
     arrival = F.struct(*arrival_order())
     rows = parsed.select("symbol", "trade_id", "value", arrival.alias("_arrival"))
-    first_by_value = rows.groupBy("value").agg(F.min("_arrival").alias("_first_value"))
+    # Identical bytes parse alike, so the first copy of each value is found on
+    # the raw records without decoding them.
+    raw = with_arrival(records).where(F.col("value").isNotNull())
+    first_by_value = raw.groupBy("value").agg(F.min(arrival).alias("_first_value"))
     first_by_trade = (
         rows.where(F.col("trade_id").isNotNull())
         .groupBy("symbol", "trade_id")

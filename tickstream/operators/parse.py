@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.trade_json import TRADE_FIELDS, instant_from_text, parse_trade
+from tickstream.functions.trade_json import JSON_OPTIONS, TRADE_FIELDS, instant_from_text, parse_trade
 
 PARSED_COLUMNS = ["key", *TRADE_FIELDS, "event_time", "processing_time"]
 
@@ -53,3 +53,15 @@ def trades_on_exchange_time(records: DataFrame) -> DataFrame:
     """Parsed rows timed by the exchange's trade_time (epoch ms) instead of the producer's clock."""
     parsed = decode(records, with_key=False).where(F.col("trade_time").isNotNull())
     return parsed.withColumn("event_time", F.timestamp_millis(F.col("trade_time")))
+
+
+def event_times(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Record columns in ``keep`` and event_time, reading only the timestamp key of each value.
+
+    Gives the same event_time as ``decode`` (a value that is not a JSON
+    object, or whose timestamp is not ISO-8601 text, gives null) at a
+    fraction of the cost, for passes that need nothing else.
+    """
+    keep = list(keep or [])
+    stamp = F.from_json(F.col("value").cast("string"), "timestamp string", JSON_OPTIONS)["timestamp"]
+    return records.select(*keep, instant_from_text(stamp).alias("event_time"))

@@ -49,3 +49,16 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def checkpointed(df):
+    """Materialize a small intermediate result in the shared checkpoint folder and cut its lineage.
+
+    Used where one small table feeds several branches of a plan, so the
+    large input behind it is read once.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

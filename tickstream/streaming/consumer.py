@@ -86,18 +86,12 @@ class TradeTagger:
 
 
 def tagged_schema(spark: SparkSession) -> StructType:
-    """Schema of the tagged_trades table (derived from the tagging plan, no data read)."""
+    """Schema of the tagged_trades table: decoded records plus watermark and batch_id (no data read)."""
     from tickstream.streaming.topic import LANDED_RECORD_SCHEMA
 
     empty = spark.createDataFrame([], LANDED_RECORD_SCHEMA).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
-    parsed = decode_with_arrival(empty)
-    return (
-        with_seen_before(parsed)
-        .withColumn("watermark", F.col("seen_before"))
-        .withColumn("batch_id", F.lit(0).cast("long"))
-        .drop("seen_before")
-        .schema
-    )
+    decoded = decode_with_arrival(empty)
+    return decoded.withColumn("watermark", F.col("event_time")).withColumn("batch_id", F.lit(0).cast("long")).schema
 
 
 def start_tagger(
