@@ -146,6 +146,7 @@ def test_encode_then_parse_round_trip(spark):
     rows_in = [
         ("BTCUSDT-9000000001", "trade", "BTCUSDT", 1.25, 0.5, 1704067205000, "2024-01-01T00:00:05.000001+00:00", None, 9000000001),
         ("-1", "trade", "", 3.0, 2.0, 1, "2024-01-01T00:00:06.000000+00:00", True, None),
+        ("XRPUSDT-5", "trade", "XRPUSDT", float("nan"), 4.1, 2, "2024-01-01T00:00:07.000000+00:00", False, 5),
     ]
     df = spark.createDataFrame(
         rows_in,
@@ -159,8 +160,20 @@ def test_encode_then_parse_round_trip(spark):
     back = parse_events(encoded).orderBy("event_id").collect()
     assert back[1]["key"] == "BTCUSDT" and back[0]["key"] is None
     for original, parsed in zip(sorted(rows_in), back):
-        assert tuple(parsed[c] for c in df.columns) == original
+        got = tuple(parsed[c] for c in df.columns)
+        assert [str(x) for x in got] == [str(x) for x in original]
     assert back[1]["event_time"] == dt.datetime(2024, 1, 1, 0, 0, 5, 1)
+    # a Python reader sees the non-finite price as a number too
+    values = [json.loads(r["value"]) for r in encoded.collect()]
+    assert any(isinstance(v["price"], float) and v["price"] != v["price"] for v in values)
+
+
+def test_quoted_non_finite_price_is_text(spark):
+    # made-up record values for the test: a quoted NaN price is a string, a bare one a number
+    values = [b'{"symbol":"A","price":"NaN","quantity":NaN,"timestamp":"2024-01-01T00:00:00Z"}']
+    df = spark.createDataFrame([(None, v, "t", 0, 0, dt.datetime(2024, 1, 1), 0) for v in values], SCHEMA)
+    row = parse_events(df).collect()[0]
+    assert row["price"] is None and row["quantity"] != row["quantity"]
 
 
 def test_counter_rate_with_reset(spark):

@@ -48,9 +48,11 @@ TRADE_SCHEMA = StructType(
 # Fields that must be present and non-null for a value to be a valid trade.
 REQUIRED_FIELDS = ["event_id", "event_type", "symbol", "price", "quantity", "trade_time", "timestamp"]
 
-# Jackson accepts NaN/Infinity tokens, and quoted "NaN" as a double, unless told
-# not to; neither is JSON, so both are refused.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Bare NaN / Infinity tokens are read as numbers, as Python's json module writes
+# and reads them. Jackson would also turn a quoted "NaN" into a number;
+# ``numeric_field`` undoes that, since a quoted price is text.
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+NUMERIC_FIELDS = ["price", "quantity"]
 
 # ISO-8601 date-time with an optional fraction of up to six digits and an offset.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
@@ -64,6 +66,31 @@ def parse_trade(value_text: Column) -> Column:
     return F.from_json(value_text, TRADE_SCHEMA, JSON_OPTIONS)
 
 
+def quoted_special(value_text: Column) -> Column:
+    """The value text when it holds a quoted NaN / Infinity / INF string, else null.
+
+    A cheap substring test on every row; the text is kept only for the rare
+    rows that need a closer look.
+    """
+    suspicious = (
+        value_text.contains('"NaN"') | value_text.contains('Infinity"') | value_text.contains('INF"')
+    )
+    return F.when(suspicious, value_text)
+
+
+def numeric_field(parsed: Column, special_text: Column, field: str) -> Column:
+    """A parsed double field, null when the JSON value was a quoted non-finite string."""
+    value = parsed
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    quoted = special_text.rlike(f'"{field}"\\s*:\\s*"')
+    return F.when(value.isNull() | finite, value).when(F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(value)
+
+
+def bare_non_finite(json_text: Column) -> Column:
+    """Write quoted NaN / Infinity numbers of a generated trade JSON as bare tokens."""
+    return F.regexp_replace(json_text, r',"(price|quantity)":"(NaN|Infinity|-Infinity)"', ',"$1":$2')
+
+
 def instant_from_text(text: Column) -> Column:
     """Timestamp from ISO-8601 text with an offset; any other text gives null."""
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))

@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.trade_json import JSON_OPTIONS, TRADE_FIELDS, instant_from_text, parse_trade
+from tickstream.functions.trade_json import (
+    JSON_OPTIONS,
+    NUMERIC_FIELDS,
+    TRADE_FIELDS,
+    instant_from_text,
+    numeric_field,
+    parse_trade,
+    quoted_special,
+)
 
 PARSED_COLUMNS = ["key", *TRADE_FIELDS, "event_time", "processing_time"]
 
@@ -25,12 +33,20 @@ def decode(records: DataFrame, keep: list[str] | None = None, with_key: bool = T
     fields = [F.col(c).alias(c) for c in keep]
     if with_key:
         fields.append(F.col("key").cast("string").alias("key"))
-    fields.append(parse_trade(F.col("value").cast("string")).alias("_t"))
+    text = F.col("value").cast("string")
+    fields.append(parse_trade(text).alias("_t"))
+    fields.append(quoted_special(text).alias("_special"))
     decoded = records.select(F.inline(F.array(F.struct(*fields))))
+
+    def field(name: str):
+        if name in NUMERIC_FIELDS:
+            return numeric_field(F.col(f"_t.{name}"), F.col("_special"), name).alias(name)
+        return F.col(f"_t.{name}").alias(name)
+
     return decoded.select(
         *keep,
         *(["key"] if with_key else []),
-        *[F.col(f"_t.{f}").alias(f) for f in TRADE_FIELDS],
+        *[field(f) for f in TRADE_FIELDS],
         instant_from_text(F.col("_t.timestamp")).alias("event_time"),
     )
 

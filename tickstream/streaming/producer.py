@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tickstream.functions.trade_json import TRADE_FIELDS
-from tickstream.operators.feed import normalize_trades, record_key, watched_only, with_outcome
+from tickstream.operators.feed import normalize_trades, record_key, trade_json, watched_only, with_outcome
 from tickstream.session import join_path, use_utc
 from tickstream.streaming.batches import commit_batch
 from tickstream.streaming.sinks import DEFAULT_TRIGGER
@@ -57,8 +56,9 @@ def feed_stream(spark: SparkSession, folder: str, name: str = "feed_messages") -
 
 def keyed_for_topic(trades: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Trades with their record key, JSON value and topic partition, ordered per key by landing time."""
-    value = F.to_json(F.struct(*[F.col(f) for f in TRADE_FIELDS]), {"ignoreNullFields": "false"})
-    encoded = trades.withColumn("key", record_key(F.col("symbol"))).withColumn("value", value.cast("binary"))
+    encoded = trades.withColumn("key", record_key(F.col("symbol"))).withColumn(
+        "value", trade_json(trades).cast("binary")
+    )
     partition = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
     return (
         encoded.withColumn("partition", partition)
