@@ -127,7 +127,7 @@ def test_classify_messages(spark):
         ('{"data":{"s":"BTCUSDT","p":"-1","q":"0","T":1,"t":4,"m":null}}', "ok"),
         ("[1]", "invalid_json"),
         ("", "invalid_json"),
-        ('{"data":{"s":"BTCUSDT","p":" NaN ","q":"1e3","T":1,"t":5,"m":true}}', "ok"),
+        ('{"data":{"s":"BTCUSDT","p":" -nan ","q":"1e3","T":1,"t":5,"m":true}}', "ok"),
         ('{"data":{"s":"BTCUSDT","p":"1,234.5","q":"1","T":1,"t":6,"m":true}}', "bad_number"),
         ('{"data":"{\\"s\\":\\"BTCUSDT\\",\\"p\\":\\"1\\",\\"q\\":\\"1\\",\\"T\\":1,\\"t\\":7,\\"m\\":true}"}', "missing_field"),
         ('{"data":{"s":"BTCUSDT","p":true,"q":"1","T":1,"t":8,"m":true}}', "bad_number"),
@@ -138,6 +138,8 @@ def test_classify_messages(spark):
     )
     got = {r["message"]: r["outcome"] for r in feed.classify_messages(df).collect()}
     assert [got[m] for m, _ in frames] == [o for _, o in frames]
+    prices = {r["trade_id"]: r["price"] for r in feed.normalize_trades(df).collect()}
+    assert prices[5] != prices[5] and prices[4] == -1.0
     trades_out = feed.normalize_trades(df).orderBy(F.desc("trade_id")).collect()
     assert trades_out[0]["event_id"] == "BTCUSDT-3000000001" and trades_out[0]["trade_id"] == 3000000001
 
