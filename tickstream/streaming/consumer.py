@@ -73,12 +73,16 @@ class TradeTagger:
         spark = batch.sparkSession
         carried_us = read_scalar_before(spark, self.state, batch_id)
         carried = None if carried_us is None else F.timestamp_micros(F.lit(carried_us))
+        # A micro-batch is bounded by the trigger limit; keeping it avoids reading
+        # the source twice (slice maxima, then the tagged rows).
+        batch = batch.persist()
         parsed = decode_with_arrival(batch)
         seen = with_seen_before(parsed, carried=carried)
         tagged = seen.withColumn("watermark", shift(F.col("seen_before"), self.delay, sign=-1)).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         ).drop("seen_before")
         commit_batch(tagged, self.table, batch_id)
+        batch.unpersist()
         committed = spark.read.parquet(self.table).where(F.col("batch_id") == batch_id)
         batch_max = committed.agg(F.max(F.unix_micros("event_time"))).first()[0]
         newest = max([v for v in (carried_us, batch_max) if v is not None], default=None)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickstream.session import join_path, run_dir, use_utc
 from tickstream.streaming import consumer
+from tickstream.streaming.progress import record_progress
 from tickstream.streaming.sinks import drain, parquet_stream_sink
 from tickstream.streaming.topic import landed_topic_stream
 
@@ -47,8 +48,11 @@ def run_consumer(
     if raw:
         first.append(consumer.start_raw_archive(records, run.output, run.checkpoints, available_now=True))
     drain(first)
+    second = []
     if names:
-        drain(consumer.start_windowed_tables(spark, names, run.output, run.checkpoints, available_now=True))
+        second = consumer.start_windowed_tables(spark, names, run.output, run.checkpoints, available_now=True)
+        drain(second)
+    record_progress(spark, first + second, run.output)
     return run
 
 
