@@ -76,29 +76,69 @@ def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 class ProduceBatch:
-    """``foreachBatch`` function: classify, keep rejects, normalize, select, encode, publish, count."""
-
-    def __init__(self, output_root: str, bootstrap_servers: str | None = None, topic: str = "market-trades"):
+    """``foreachBatch`` function: classify, keep rejects, normalize, select, encode, publish, count.
+
+    Meters are written in the shape of the meter-events table (event_ts,
+    stack, instance, metric, amount, attempt_id): one produced or failed
+    count per batch and the batch's publish time as a latency observation.
+    """
+
+    def __init__(
+        self,
+        output_root: str,
+        bootstrap_servers: str | None = None,
+        topic: str = "market-trades",
+        stack: str = "local",
+        instance: str = "producer",
+    ):
         self.output_root = output_root
         self.bootstrap_servers = bootstrap_servers
         self.topic = topic
+        self.stack = stack
+        self.instance = instance
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
+        import time
+
+        spark = frames.sparkSession
+        frames = frames.persist()
         classified = with_outcome(frames)
         rejects = classified.where(F.col("outcome") != "ok").select("message", "received_at", "connection", "outcome")
         commit_batch(rejects, join_path(self.output_root, REJECTED), batch_id)
-        trades = watched_only(normalize_trades(frames))
-        keyed = keyed_for_topic(trades)
-        if self.bootstrap_servers:
-            publish_to_kafka(keyed, self.bootstrap_servers, self.topic)
-        commit_batch(keyed, join_path(self.output_root, PUBLISHED), batch_id)
-        meters = keyed.groupBy().agg(F.count(F.lit(1)).alias("amount")).select(
-            F.current_timestamp().alias("event_ts"),
-            F.lit("events_produced_total").alias("metric"),
-            F.col("amount").cast("double").alias("amount"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        commit_batch(meters, join_path(self.output_root, PRODUCER_METERS), batch_id)
+        keyed = keyed_for_topic(watched_only(normalize_trades(frames))).persist()
+        started = time.time()
+        failed = 0
+        try:
+            if self.bootstrap_servers:
+                publish_to_kafka(keyed, self.bootstrap_servers, self.topic)
+            commit_batch(keyed, join_path(self.output_root, PUBLISHED), batch_id)
+        except Exception:
+            failed = 1
+            raise
+        finally:
+            elapsed = time.time() - started
+            sent = keyed.count() if not failed else 0
+            meters = [
+                ("events_produced_total", float(sent)),
+                ("events_failed_total", float(failed)),
+                ("event_production_latency_seconds", elapsed),
+            ]
+            rows = [(self.stack, self.instance, metric, amount) for metric, amount in meters]
+            meter_rows = spark.createDataFrame(rows, "stack string, instance string, metric string, amount double")
+            commit_batch(
+                meter_rows.select(
+                    F.current_timestamp().alias("event_ts"),
+                    "stack",
+                    "instance",
+                    "metric",
+                    "amount",
+                    F.lit(None).cast("long").alias("attempt_id"),
+                ),
+                join_path(self.output_root, PRODUCER_METERS),
+                batch_id,
+            )
+            keyed.unpersist()
+            frames.unpersist()
 
 
 def start_producer(
