@@ -53,6 +53,7 @@ def with_seen_before(
     slice_length: str = "1 second",
     carried=None,
     times: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``seen_before``: the largest event_time among all earlier records in arrival order.
 
@@ -61,7 +62,9 @@ def with_seen_before(
     time of records that came before ``rows`` altogether (earlier
     micro-batches of a stream); None when there were none. ``times``
     optionally gives (arrival_ts, event_time) of the same records from a
-    cheaper read, used for the per-slice maxima.
+    cheaper read, used for the per-slice maxima. ``materialize`` checkpoints
+    the small slice table so the input behind it is read once; a caller whose
+    input is already persisted (a micro-batch) can skip that.
     """
     slice_us = interval_micros(slice_length)
     hour_us = interval_micros("1 hour")
@@ -74,7 +77,9 @@ def with_seen_before(
 
     source = times if times is not None else rows.select("arrival_ts", "event_time")
     # One row per non-empty arrival slice: the table is bounded by the time span, not by traffic.
-    slices = checkpointed(keyed(source).groupBy("_hour", "_slice").agg(F.max("event_time").alias("_slice_max")))
+    slices = keyed(source).groupBy("_hour", "_slice").agg(F.max("event_time").alias("_slice_max"))
+    if materialize:
+        slices = checkpointed(slices)
     in_hour = Window.partitionBy("_hour").orderBy("_slice")
     slices = slices.select(
         "_hour",

@@ -61,4 +61,8 @@ def checkpointed(df):
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    # Without the cache, writing the checkpoint would compute the input a second time.
+    cached = df.persist()
+    materialized = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return materialized

@@ -77,7 +77,7 @@ class TradeTagger:
         # the source twice (slice maxima, then the tagged rows).
         batch = batch.persist()
         parsed = decode_with_arrival(batch)
-        seen = with_seen_before(parsed, carried=carried)
+        seen = with_seen_before(parsed, carried=carried, materialize=False)
         tagged = seen.withColumn("watermark", shift(F.col("seen_before"), self.delay, sign=-1)).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         ).drop("seen_before")
