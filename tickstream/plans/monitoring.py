@@ -173,3 +173,47 @@ SELECT coalesce(r.name, any_name) AS name, id, "runId", "batchId", r.batch_time
        r.exception IS NOT NULL AS failed
 FROM chosen
 """
+
+COUNTER_RESETS_SQL = """
+WITH clean AS (
+  SELECT DISTINCT ON (metric, stack, job, instance, le, ts) * FROM metric_samples
+  WHERE NOT isnan(value) AND regexp_matches(metric, '(_total|_count|_sum|_bucket)$')
+),
+prev AS (
+  SELECT *, lag(ts) OVER w AS previous_ts, lag(value) OVER w AS previous_value FROM clean
+  WINDOW w AS (PARTITION BY metric, stack, job, instance, le ORDER BY ts)
+)
+SELECT metric, stack, job, instance, le, ts, value, previous_ts, previous_value FROM prev WHERE value < previous_value
+"""
+
+SUCCESS_RATE_SQL = (
+    "SELECT stack, produced_total, processed_total, "
+    "CASE WHEN produced_total <> 0 THEN processed_total * 100.0 / produced_total END AS success_pct FROM ("
+    "SELECT stack, max(total) FILTER (WHERE metric = 'events_produced_total') AS produced_total, "
+    "max(total) FILTER (WHERE metric = 'events_processed_total') AS processed_total FROM ("
+    + COUNTER_TOTALS_SQL
+    + ") WHERE metric IN ('events_produced_total', 'events_processed_total') GROUP BY stack)"
+)
+
+SCRAPE_GAPS_SQL = """
+WITH times AS (SELECT DISTINCT stack, job, instance, ts FROM metric_samples),
+pairs AS (SELECT *, lag(ts) OVER (PARTITION BY stack, job, instance ORDER BY ts) AS prev FROM times)
+SELECT stack, job, instance, prev AS gap_start, ts AS gap_end,
+       CAST(round(epoch_us(ts - prev) / 15000000.0) - 1 AS BIGINT) AS missing_scrapes
+FROM pairs WHERE epoch_us(ts - prev) > 30000000
+"""
+
+PROCESSING_THROUGHPUT_SQL = (
+    "SELECT name, id, \"runId\", \"batchId\", input_rows, delay_seconds, "
+    "CASE WHEN delay_seconds <> 0 THEN input_rows / delay_seconds END AS rows_per_second, "
+    "input_rows >= 10000 AS at_cap, coalesce(delay_seconds > 30, false) AS overran FROM ("
+    + BATCH_PROGRESS_SQL
+    + ")"
+)
+
+FAILED_BATCHES_SQL = BATCH_PROGRESS_SQL.replace(
+    "r.exception IS NOT NULL AS failed", "r.exception IS NOT NULL AS failed, r.exception AS exception"
+).replace("FROM chosen", "FROM chosen WHERE r.exception IS NOT NULL")
+FAILED_BATCHES_SQL = (
+    "SELECT name, id, \"runId\", \"batchId\", batch_time, exception FROM (" + FAILED_BATCHES_SQL + ")"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import arrival, learned, market, progress, topic
 from tickstream.operators.parse import decode, trades
+from tickstream.plans.trade_history import CLOSE_SQL, TRADES_SQL
 from tickstream.sources.tables import wire_records
 
 
@@ -131,3 +132,113 @@ FROM (
   FROM wire_records GROUP BY ALL
 )
 """
+
+SYMBOL_VOLUME_SHARE_SQL = (
+    TRADES_SQL
+    + """
+SELECT hour, symbol, trade_count, trade_count * 100.0 / sum(trade_count) OVER (PARTITION BY hour) AS share_pct
+FROM (SELECT date_trunc('hour', event_time) AS hour, symbol, count(*) AS trade_count FROM trades GROUP BY ALL)
+"""
+)
+
+TOP_SYMBOLS_BY_TRADES_SQL = (
+    TRADES_SQL
+    + """
+SELECT hour, CAST(rank AS INTEGER) AS rank, symbol, trade_count FROM (
+  SELECT hour, symbol, trade_count,
+         row_number() OVER (PARTITION BY hour ORDER BY trade_count DESC, symbol COLLATE "C" ASC) AS rank
+  FROM (SELECT date_trunc('hour', event_time) AS hour, symbol, count(*) AS trade_count
+        FROM trades WHERE symbol IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10
+"""
+)
+
+INGEST_LAG_STATS_SQL = (
+    TRADES_SQL
+    + """
+SELECT symbol, date_trunc('hour', event_time) AS hour, count(*) AS trades,
+       min(lag_ms) AS min_lag_ms, avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE lag_ms < 0) AS negative_lags
+FROM (SELECT *, epoch_us(event_time) / 1000.0 - trade_time AS lag_ms FROM trades WHERE trade_time IS NOT NULL)
+GROUP BY ALL
+"""
+)
+
+_MINUTE_CLOSES = f"""
+closes AS (
+  SELECT symbol, time_bucket(INTERVAL '1 minute', event_time, TIMESTAMP '1970-01-01') AS window_start,
+         {CLOSE_SQL} AS close_price
+  FROM trades GROUP BY ALL
+),
+kept AS (SELECT * FROM closes WHERE close_price IS NOT NULL)
+"""
+
+MOVING_AVERAGE_PRICES_SQL = (
+    TRADES_SQL
+    + ","
+    + _MINUTE_CLOSES
+    + """
+SELECT symbol, window_start, close_price,
+       avg(close_price) OVER w AS sma_5m, CAST(count(close_price) OVER w AS INTEGER) AS minutes
+FROM kept
+WINDOW w AS (PARTITION BY symbol ORDER BY window_start RANGE BETWEEN INTERVAL '4 minutes' PRECEDING AND CURRENT ROW)
+"""
+)
+
+RSI_INDICATOR_SQL = (
+    TRADES_SQL
+    + ","
+    + _MINUTE_CLOSES
+    + """,
+changes AS (
+  SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY window_start) AS change FROM kept
+),
+sums AS (
+  SELECT symbol, window_start, close_price,
+         sum(greatest(change, 0)) OVER w AS gains, sum(greatest(-change, 0)) OVER w AS losses,
+         count(change) OVER w AS n
+  FROM changes
+  WINDOW w AS (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, window_start, close_price,
+       CASE WHEN n < 14 THEN NULL WHEN gains + losses = 0 THEN 50.0 ELSE gains * 100.0 / (gains + losses) END AS rsi_14
+FROM sums
+"""
+)
+
+VOLUME_SPIKE_FLAGS_SQL = (
+    TRADES_SQL
+    + """,
+counts AS (
+  SELECT symbol, time_bucket(INTERVAL '1 minute', event_time, TIMESTAMP '1970-01-01') AS window_start,
+         count(*) AS trade_count
+  FROM trades GROUP BY ALL
+),
+stats AS (
+  SELECT *, avg(trade_count) OVER (PARTITION BY symbol) AS mean_count,
+         stddev_pop(trade_count) OVER (PARTITION BY symbol) AS stddev_count
+  FROM counts
+)
+SELECT symbol, window_start, trade_count, mean_count, stddev_count FROM stats
+WHERE trade_count > mean_count + 3 * stddev_count
+"""
+)
+
+DEDUPE_TRADES_SQL = (
+    TRADES_SQL.replace("trades AS (SELECT * FROM parsed WHERE event_time IS NOT NULL)", "trades AS (SELECT * FROM parsed)")
+    + """
+SELECT symbol, trade_id, r.event_id AS event_id, r.price AS price, r.quantity AS quantity,
+       r.trade_time AS trade_time, r.event_time AS event_time, r.buyer_is_maker AS buyer_is_maker,
+       r.topic AS topic, r."partition" AS "partition", r."offset" AS "offset"
+FROM (
+  SELECT symbol, trade_id, arg_min(trades, (arrival_ts, "partition", "offset")) AS r
+  FROM trades WHERE symbol IS NOT NULL AND trade_id IS NOT NULL GROUP BY ALL
+)
+"""
+)
+
+LARGEST_TRADES_SQL = (
+    "SELECT symbol, CAST(rank AS INTEGER) AS rank, trade_id, quantity, price, event_time FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY quantity DESC, trade_id ASC) AS rank "
+    "FROM (" + DEDUPE_TRADES_SQL + ") WHERE quantity IS NOT NULL) WHERE rank <= 10"
+)

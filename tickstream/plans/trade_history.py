@@ -73,9 +73,11 @@ def daily_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # batch trade tables return; tests compare the Spark plans against it.
 TRADES_SQL = r"""
-WITH raw AS (SELECT try(decode(value)) AS v FROM wire_records),
+WITH raw AS (SELECT *, try(decode(value)) AS v FROM wire_records),
 parsed AS (
   SELECT
+    topic, "partition", "offset", "timestamp" AS arrival_ts,
+    CASE WHEN json_type(v, '$.event_id') = 'VARCHAR' THEN v ->> '$.event_id' END AS event_id,
     CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN v ->> '$.symbol' END AS symbol,
     CASE WHEN json_type(v, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN CAST(v ->> '$.price' AS DOUBLE) END AS price,
@@ -141,3 +143,57 @@ NET_PRESSURE_SQL = (
     )
     + ")"
 )
+
+
+# First and last priced trade of a group: earliest / latest by (event_time, trade_id), a missing
+# trade_id first, remaining ties by price.
+_ORDER = "(event_time, trade_id IS NOT NULL, coalesce(trade_id, 0), price)"
+OPEN_SQL = f"arg_min(price, {_ORDER}) FILTER (WHERE price IS NOT NULL)"
+CLOSE_SQL = f"arg_max(price, {_ORDER}) FILTER (WHERE price IS NOT NULL)"
+
+OHLC_CANDLES_SQL = _bars_sql(
+    "5 minutes",
+    f"{OPEN_SQL} AS open_price, max(price) AS high_price, min(price) AS low_price, {CLOSE_SQL} AS close_price, "
+    "sum(quantity) AS volume, count(*) AS trade_count",
+)
+
+PRICE_RETURNS_SQL = (
+    "SELECT window_start, window_end, symbol, open_price, close_price, close_price - open_price AS price_change, "
+    "CASE WHEN open_price <> 0 THEN (close_price - open_price) * 100.0 / open_price END AS price_change_pct FROM ("
+    + _bars_sql("1 minute", f"{OPEN_SQL} AS open_price, {CLOSE_SQL} AS close_price")
+    + ")"
+)
+
+BIG_PRICE_MOVES_SQL = (
+    "SELECT window_start, window_end, symbol, open_price, close_price, price_change_pct FROM ("
+    + PRICE_RETURNS_SQL
+    + ") WHERE abs(price_change_pct) > 2"
+)
+
+PRICE_VOLATILITY_SQL = (
+    "SELECT window_start, window_end, symbol, price_stddev, mean_price, "
+    "CASE WHEN mean_price <> 0 THEN price_stddev * 100.0 / mean_price END AS relative_stddev_pct, trade_count FROM ("
+    + _bars_sql("5 minutes", "stddev_samp(price) AS price_stddev, avg(price) AS mean_price, count(*) AS trade_count")
+    + ")"
+)
+
+DAILY_SYMBOL_SUMMARY_SQL = (
+    TRADES_SQL
+    + f"""
+SELECT CAST(event_time AS DATE) AS day, symbol, {OPEN_SQL} AS open_price, max(price) AS high_price,
+       min(price) AS low_price, {CLOSE_SQL} AS close_price, sum(quantity) AS volume, count(*) AS trade_count,
+       sum(price * quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL)
+         / nullif(sum(quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL), 0) AS vwap
+FROM trades GROUP BY ALL
+"""
+)
+
+EXCHANGE_TIME_METRICS_SQL = TRADES_SQL.replace(
+    "trades AS (SELECT * FROM parsed WHERE event_time IS NOT NULL)",
+    "trades AS (SELECT * EXCLUDE (event_time), make_timestamp(trade_time * 1000) AS event_time "
+    "FROM parsed WHERE trade_time IS NOT NULL)",
+) + (
+    "SELECT time_bucket(INTERVAL '1 minute', event_time, TIMESTAMP '1970-01-01') AS window_start, "
+    "time_bucket(INTERVAL '1 minute', event_time, TIMESTAMP '1970-01-01') + INTERVAL '1 minute' AS window_end, "
+    "symbol, " + TRADE_METRICS_MEASURES + " FROM trades GROUP BY ALL"
+)
