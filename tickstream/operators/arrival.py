@@ -208,19 +208,25 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     by grouped aggregation, then joined back; a record is a repeat when it is
     not that first arrival.
     """
-    parsed = decode_with_arrival(records, extra=["value"]).where(F.col("symbol").isNotNull())
+    # Values are compared by a 128-bit digest, so the shuffles carry 16 bytes
+    # per record instead of the whole value; a collision among even 10^12
+    # distinct values has a probability near 10^-15.
+    digest = F.unhex(F.md5(F.col("value")))
+    parsed = decode_with_arrival(records.withColumn("_digest", digest), extra=["_digest"]).where(
+        F.col("symbol").isNotNull()
+    )
     arrival = F.struct(*arrival_order())
-    rows = parsed.select("symbol", "trade_id", "value", arrival.alias("_arrival"))
+    rows = parsed.select("symbol", "trade_id", "_digest", arrival.alias("_arrival"))
     # Identical bytes parse alike, so the first copy of each value is found on
     # the raw records without decoding them.
-    raw = with_arrival(records).where(F.col("value").isNotNull())
-    first_by_value = raw.groupBy("value").agg(F.min(arrival).alias("_first_value"))
+    raw = with_arrival(records).where(F.col("value").isNotNull()).withColumn("_digest", digest)
+    first_by_value = raw.groupBy("_digest").agg(F.min(arrival).alias("_first_value"))
     first_by_trade = (
         rows.where(F.col("trade_id").isNotNull())
         .groupBy("symbol", "trade_id")
         .agg(F.min("_arrival").alias("_first_trade"))
     )
-    joined = rows.join(first_by_value, "value").join(first_by_trade, ["symbol", "trade_id"], "left")
+    joined = rows.join(first_by_value, "_digest").join(first_by_trade, ["symbol", "trade_id"], "left")
     exact = F.col("_arrival") != F.col("_first_value")
     replay = ~exact & F.col("_first_trade").isNotNull() & (F.col("_arrival") != F.col("_first_trade"))
     kind = F.when(exact, "exact").when(replay, "replay").otherwise("first")
