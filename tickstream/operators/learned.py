@@ -29,49 +29,69 @@ def arrival_rate_forecast(
     cap_records: int = DEFAULT_CAP_RECORDS,
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
 ) -> DataFrame:
-    """Per symbol, mean trades per hour-of-week, projected over the hours after the history.
+    """Per symbol and forecast hour: expected trades, set against the consumer's admission ceiling.
 
-    The mean divides a symbol's trades in an hour-of-week by how often that
-    hour-of-week occurs in the observed span, so quiet hours count as zero.
-    Each forecast hour is set against the consumer's admission ceiling.
+    A symbol's rate for an hour-of-week is its trades in that hour-of-week
+    divided by how often the hour-of-week occurs in the observed span, so
+    quiet hours count as zero. An hour-of-week the history never covered
+    falls back to the same hour of day. Every symbol seen gets every hour of
+    the horizon after the last observed hour.
     """
+    spark = trades.sparkSession
     hourly = trades.groupBy("symbol", hour_of(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("trades")
     )
-    span = hourly.agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
-    hours = span.select(
-        F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    if span is None or span["first"] is None:
+        schema = (
+            "forecast_hour timestamp, symbol string, expected_trades double, expected_per_second double, "
+            "total_expected_per_second double, ceiling_per_second double, utilization_pct double, over_ceiling boolean"
+        )
+        return spark.createDataFrame([], schema)
+    # One row per hour of the observed span: bounded by the span, not by traffic.
+    hours = spark.range(1).select(
+        F.explode(F.sequence(F.lit(span["first"]), F.lit(span["last"]), F.expr("INTERVAL 1 HOUR"))).alias("hour")
     )
-    occurrences = hours.groupBy(_hour_of_week(F.col("hour")).alias("how")).agg(
-        F.count(F.lit(1)).alias("occurrences")
+    how_seen = hours.groupBy(_hour_of_week(F.col("hour")).alias("how")).agg(F.count(F.lit(1)).alias("how_occurrences"))
+    hod_seen = hours.groupBy(F.hour("hour").alias("hod")).agg(F.count(F.lit(1)).alias("hod_occurrences"))
+    by_how = hourly.groupBy("symbol", _hour_of_week(F.col("hour")).alias("how")).agg(F.sum("trades").alias("how_trades"))
+    by_hod = hourly.groupBy("symbol", F.hour("hour").alias("hod")).agg(F.sum("trades").alias("hod_trades"))
+    future = (
+        hourly.select("symbol")
+        .distinct()
+        .select(
+            "symbol",
+            F.explode(
+                F.sequence(
+                    F.lit(span["last"]) + F.expr("INTERVAL 1 HOUR"),
+                    F.lit(span["last"]) + F.make_dt_interval(F.lit(0), F.lit(horizon_hours)),
+                    F.expr("INTERVAL 1 HOUR"),
+                )
+            ).alias("forecast_hour"),
+        )
+        .withColumn("how", _hour_of_week(F.col("forecast_hour")))
+        .withColumn("hod", F.hour("forecast_hour"))
     )
-    learned = (
-        hourly.groupBy("symbol", _hour_of_week(F.col("hour")).alias("how"))
-        .agg(F.sum("trades").alias("trades"))
-        .join(occurrences, "how")
-        .withColumn("mean_trades", F.col("trades") / F.col("occurrences"))
+    joined = (
+        future.join(by_how, ["symbol", "how"], "left")
+        .join(by_hod, ["symbol", "hod"], "left")
+        .join(how_seen, "how", "left")
+        .join(hod_seen, "hod", "left")
     )
-    future = span.select(
-        F.explode(
-            F.sequence(
-                F.col("last_hour") + F.expr("INTERVAL 1 HOUR"),
-                F.col("last_hour") + F.make_dt_interval(F.lit(0), F.lit(horizon_hours)),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("hour")
-    ).withColumn("how", _hour_of_week(F.col("hour")))
-    forecast = future.join(learned.select("symbol", "how", "mean_trades"), "how")
+    expected = F.when(
+        F.col("how_occurrences") > 0, F.coalesce(F.col("how_trades"), F.lit(0)) / F.col("how_occurrences")
+    ).otherwise(F.coalesce(F.try_divide(F.coalesce(F.col("hod_trades"), F.lit(0)), F.col("hod_occurrences")), F.lit(0.0)))
     ceiling = cap_records / float(trigger_seconds)
-    hour_total = F.sum("mean_trades").over(Window.partitionBy("hour"))
-    return forecast.select(
-        F.col("hour").alias("forecast_hour"),
+    per_hour = F.sum("expected_trades").over(Window.partitionBy("forecast_hour")) / 3600.0
+    return joined.withColumn("expected_trades", expected.cast("double")).select(
+        "forecast_hour",
         "symbol",
-        F.col("mean_trades").alias("expected_trades"),
-        (F.col("mean_trades") / 3600.0).alias("expected_per_second"),
-        (hour_total / 3600.0).alias("total_expected_per_second"),
+        "expected_trades",
+        (F.col("expected_trades") / 3600.0).alias("expected_per_second"),
+        per_hour.alias("total_expected_per_second"),
         F.lit(ceiling).alias("ceiling_per_second"),
-        (hour_total / 3600.0 * 100.0 / ceiling).alias("utilization_pct"),
-        (hour_total / 3600.0 > ceiling).alias("over_ceiling"),
+        (per_hour * 100.0 / ceiling).alias("utilization_pct"),
+        (per_hour > ceiling).alias("over_ceiling"),
     )
 
 

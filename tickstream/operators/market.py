@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.functions.time import hour_of, interval_micros, seconds_between
+from tickstream.functions.time import hour_of, interval_micros
 from tickstream.operators import bars
 
 # The ten exchange pairs the service watches.
