@@ -149,11 +149,19 @@ def start_raw_archive(
     checkpoint_root: str,
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
+    by_event_date: bool = False,
 ) -> StreamingQuery:
-    """Archive every parsed record: late, malformed and repeated rows included."""
-    return parquet_stream_sink(
-        parse_events(records), RAW_EVENTS, output_root, checkpoint_root, trigger, available_now
-    )
+    """Archive every parsed record: late, malformed and repeated rows included.
+
+    With ``by_event_date`` the archive is partitioned by the UTC date of
+    event_time (an extra ``event_date`` column), so history jobs prune dates.
+    """
+    rows = parse_events(records)
+    partition_by = None
+    if by_event_date:
+        rows = rows.withColumn("event_date", F.to_date("event_time"))
+        partition_by = ["event_date"]
+    return parquet_stream_sink(rows, RAW_EVENTS, output_root, checkpoint_root, trigger, available_now, partition_by)
 
 
 def start_windowed_tables(
