@@ -46,7 +46,15 @@ def write_scalar(spark: SparkSession, folder: str, batch_id: int, value: int | N
 
 
 def read_scalar_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """The number kept by the latest completed batch before ``batch_id``; None if there is none."""
+    """The number kept by the latest completed batch before ``batch_id``; None if there is none.
+
+    Batch ids normally follow one another, so the previous id is tried first;
+    the folder is listed only when that batch kept nothing.
+    """
+    previous = join_path(folder, str(batch_id - 1))
+    if batch_id > 0 and files.exists(spark, join_path(previous, "_SUCCESS")):
+        row = spark.read.schema("value long").json(previous).first()
+        return None if row is None else row["value"]
     ids = sorted(
         (int(n) for n in files.list_names(spark, folder) if n.isdigit() and int(n) < batch_id), reverse=True
     )

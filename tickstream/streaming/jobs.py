@@ -39,11 +39,12 @@ def run_consumer(
     tables: list[str] | None = None,
     run: StreamRun | None = None,
     raw: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamRun:
     """Drain the consumer over landed topic records: raw archive, tagging, then windowed tables."""
     run = run or StreamRun(spark, "consumer")
     names = list(consumer.CONSUMER_TABLES) if tables is None else tables
-    records = landed_topic_stream(spark, folder)
+    records = landed_topic_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     first = [consumer.start_tagger(records, run.output, run.checkpoints, available_now=True)]
     if raw:
         first.append(consumer.start_raw_archive(records, run.output, run.checkpoints, available_now=True))
@@ -120,11 +121,11 @@ def parquet_stream_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_wire_records(spark, folder)
 
 
-def dedupe_trade_stream(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_trade_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tag the topic stream, then keep the first arrival of each (symbol, trade_id)."""
     from tickstream.streaming.dedupe import DEDUPED, start_dedupe
 
-    run = run_consumer(spark, folder, tables=[], raw=False)
+    run = run_consumer(spark, folder, tables=[], raw=False, max_files_per_trigger=max_files_per_trigger)
     drain([start_dedupe(consumer.tagged_stream(spark, run.output), run.output, run.checkpoints, available_now=True)])
     return run.table(DEDUPED)
 
