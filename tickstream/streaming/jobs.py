@@ -12,8 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.time import bucket_start
+from tickstream.functions.trade_json import TRADE_FIELDS
+from tickstream.operators import arrival, bars
+from tickstream.operators.parse import trades
+from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
+from tickstream.sources.tables import wire_records
 from tickstream.streaming import consumer
+from tickstream.streaming.dedupe import DEDUPED, start_dedupe
+from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
 from tickstream.streaming.progress import record_progress
 from tickstream.streaming.sinks import drain, parquet_stream_sink
 from tickstream.streaming.topic import landed_topic_stream
@@ -123,8 +131,6 @@ def parquet_stream_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_trade_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tag the topic stream, then keep the first arrival of each (symbol, trade_id)."""
-    from tickstream.streaming.dedupe import DEDUPED, start_dedupe
-
     run = run_consumer(spark, folder, tables=[], raw=False, max_files_per_trigger=max_files_per_trigger)
     drain([start_dedupe(consumer.tagged_stream(spark, run.output), run.output, run.checkpoints, available_now=True)])
     return run.table(DEDUPED)
@@ -136,8 +142,6 @@ def replay_history_archive(spark: SparkSession, folder: str, length: str = "1 mi
     The replay reads the archive, not the topic, under its own checkpoint,
     with a one-minute watermark; windows close as the replay's watermark passes.
     """
-    from tickstream.operators import bars
-
     run = run_consumer(spark, folder, tables=[], raw=True)
     archive = join_path(run.output, consumer.RAW_EVENTS)
     schema = run.table(consumer.RAW_EVENTS).schema
@@ -148,8 +152,6 @@ def replay_history_archive(spark: SparkSession, folder: str, length: str = "1 mi
 
 
 def _final_watermark(spark: SparkSession, folder: str):
-    from tickstream.operators.parse import trades
-    from tickstream.sources.tables import wire_records
 
     latest = trades(wire_records(spark, folder)).agg(F.max("event_time").alias("m"))
     return latest.select((F.col("m") - F.expr("INTERVAL 1 MINUTE")).alias("wm")).first()["wm"]
@@ -157,8 +159,6 @@ def _final_watermark(spark: SparkSession, folder: str):
 
 def reconcile_stream_with_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Closed one-minute windows whose streamed trade count is below the batch count."""
-    from tickstream.plans.trade_history import trade_metrics
-
     streamed = windowed_table_stream(spark, folder, "trade_metrics")
     batch = trade_metrics(spark, folder)
     cut = _final_watermark(spark, folder)
@@ -185,11 +185,6 @@ def upsert_late_window_corrections(spark: SparkSession, folder: str) -> DataFram
     table is written as a new version beside the streamed one, so reruns
     give the same result.
     """
-    from tickstream.functions.time import bucket_start
-    from tickstream.operators import arrival, bars
-    from tickstream.operators.parse import trades
-    from tickstream.sources.tables import wire_records
-
     run = run_consumer(spark, folder, tables=["trade_metrics"], raw=False)
     streamed = run.table("trade_metrics")
     records = wire_records(spark, folder)
@@ -214,9 +209,6 @@ def upsert_late_window_corrections(spark: SparkSession, folder: str) -> DataFram
 
 def produce_trade_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer over landed feed frames; return the published trades with their key text."""
-    from tickstream.functions.trade_json import TRADE_FIELDS
-    from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
-
     run = StreamRun(spark, "producer")
     drain([start_producer(feed_stream(spark, folder), run.output, run.checkpoints, available_now=True)])
     published = run.table(PUBLISHED)
@@ -225,8 +217,6 @@ def produce_trade_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_wire_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish encoded trades keyed by symbol; return the records found in the topic (key, value, partition)."""
-    from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
-
     run = StreamRun(spark, "publish")
     drain([start_producer(feed_stream(spark, folder), run.output, run.checkpoints, available_now=True)])
     return run.table(PUBLISHED).select("key", "value", "partition")
@@ -253,13 +243,11 @@ def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batc
     Landed records are admitted one file per trigger, so with several files
     the stop falls between triggers with open windows held in state.
     """
-    from tickstream.streaming.topic import landed_topic_stream as topic_stream
-
     run = StreamRun(spark, "resume")
     names = list(consumer.CONSUMER_TABLES)
 
     def first_stage(available_now: bool):
-        records = topic_stream(spark, folder, max_files_per_trigger=1)
+        records = landed_topic_stream(spark, folder, max_files_per_trigger=1)
         return [
             consumer.start_tagger(records, run.output, run.checkpoints, trigger="1 second", available_now=available_now),
             consumer.start_raw_archive(records, run.output, run.checkpoints, trigger="1 second", available_now=available_now),
