@@ -234,19 +234,25 @@ def rate_by_label(
     )
 
 
-def _quantile_expr(q: float) -> Column:
-    """SQL over ``_buckets`` (array of (le, rate) sorted by le) and ``_total``."""
-    rank = f"({q} * _total)"
-    return F.expr(
-        f"""
-        aggregate(
-          filter(transform(_buckets, (b, i) -> named_struct('i', i, 'le', b.le, 'rate', b.rate)),
-                 b -> b.rate >= {rank}),
-          cast(null as struct<i:int, le:double, rate:double>),
-          (acc, b) -> coalesce(acc, b)
-        )
-        """
-    ).alias("_hit"), rank
+# Over ``_buckets`` (array of (le, rate) sorted by le): the first bucket, with its
+# 0-based index, whose cumulative rate reaches ``_rank``; null when none does.
+_FIRST_REACHING = (
+    "try_element_at(filter(transform(_buckets, (b, i) -> named_struct('i', i, 'le', b.le, 'rate', b.rate)), "
+    "b -> b.rate >= _rank), 1)"
+)
+
+# Linear interpolation inside the bucket ``_hit``; its predecessor is element_at(_buckets, _hit.i)
+# (1-based), and the first bucket starts at 0. The infinite bucket yields the highest finite bound.
+_INTERPOLATED = """
+CASE
+  WHEN _nulls > 0 OR _total IS NULL OR _total = 0 OR _hit IS NULL THEN NULL
+  WHEN _hit.le = double('infinity') THEN IF(_hit.i = 0, NULL, element_at(_buckets, _hit.i).le)
+  ELSE IF(_hit.i = 0, 0.0, element_at(_buckets, _hit.i).le)
+       + (_hit.le - IF(_hit.i = 0, 0.0, element_at(_buckets, _hit.i).le))
+       * try_divide(_rank - IF(_hit.i = 0, 0.0, element_at(_buckets, _hit.i).rate),
+                    _hit.rate - IF(_hit.i = 0, 0.0, element_at(_buckets, _hit.i).rate))
+END
+"""
 
 
 def histogram_quantiles(
@@ -270,32 +276,18 @@ def histogram_quantiles(
         F.max_by("rate", "le").alias("_total"),
         F.count(F.when(F.col("rate").isNull(), 1)).alias("_nulls"),
     )
-    outputs = []
+    out = per_scrape
+    names = []
     for q in quantiles:
-        hit, rank = _quantile_expr(q)
-        outputs.append((q, hit, rank))
-    cols = []
-    for q, hit, rank in outputs:
         name = f"p{int(round(q * 100))}"
-        value = F.expr(
-            f"""
-            CASE
-              WHEN _nulls > 0 OR _total IS NULL OR _total = 0 OR _hit IS NULL THEN NULL
-              WHEN _hit.le = double('infinity') THEN
-                CASE WHEN _hit.i = 0 THEN NULL ELSE element_at(_buckets, _hit.i).le END
-              ELSE
-                (CASE WHEN _hit.i = 0 THEN 0.0 ELSE element_at(_buckets, _hit.i).le END)
-                + (_hit.le - CASE WHEN _hit.i = 0 THEN 0.0 ELSE element_at(_buckets, _hit.i).le END)
-                  * try_divide({rank} - CASE WHEN _hit.i = 0 THEN 0.0 ELSE element_at(_buckets, _hit.i).rate END,
-                               _hit.rate - CASE WHEN _hit.i = 0 THEN 0.0 ELSE element_at(_buckets, _hit.i).rate END)
-            END
-            """
+        out = (
+            out.withColumn("_rank", F.lit(q) * F.col("_total"))
+            .withColumn("_hit", F.expr(_FIRST_REACHING))
+            .withColumn(name, F.expr(_INTERPOLATED))
+            .drop("_rank", "_hit")
         )
-        cols.append((name, hit, value))
-    out = per_scrape
-    for name, hit, value in cols:
-        out = out.withColumn("_hit", hit).withColumn(name, value).drop("_hit")
-    return out.select(*TARGET, "ts", *[name for name, _, _ in cols])
+        names.append(name)
+    return out.select(*TARGET, "ts", *names)
 
 
 def scrape_gaps(samples: DataFrame, max_gap: str = "30 seconds", step: str = "15 seconds") -> DataFrame:
