@@ -142,17 +142,31 @@ def _consecutive_gaps(points: DataFrame, key: str, value: Column, bucket_size: i
 
 
 def stale_symbols(trades: DataFrame, gap: str = "5 minutes", symbols: list[str] | None = None) -> DataFrame:
-    """Silences of the watched pairs: consecutive trades more than ``gap`` apart."""
+    """Silences of the watched pairs: consecutive trades more than ``gap`` apart.
+
+    Two trades inside one bucket of length ``gap`` are never more than
+    ``gap`` apart, so only the last trade of a bucket and the first of the
+    next non-empty bucket can bound a silence. Trades are reduced to those
+    per-bucket extremes by a grouped aggregation, and the ordered window runs
+    over one row per (symbol, bucket).
+    """
     watched = trades.where(F.col("symbol").isin(symbols or WATCHED_SYMBOLS))
     gap_us = interval_micros(gap)
     micros = F.unix_micros(F.col("event_time"))
-    pairs = _consecutive_gaps(watched, "symbol", micros, gap_us)
-    silences = pairs.where(F.col("cur") - F.col("prev") > gap_us)
+    extremes = watched.groupBy("symbol", F.floor(micros / F.lit(gap_us)).alias("_b")).agg(
+        F.min(micros).alias("_first"), F.max(micros).alias("_last")
+    )
+    pairs = extremes.select(
+        "symbol",
+        F.lag("_last").over(Window.partitionBy("symbol").orderBy("_b")).alias("_prev"),
+        F.col("_first").alias("_cur"),
+    )
+    silences = pairs.where(F.col("_cur") - F.col("_prev") > gap_us)
     return silences.select(
         "symbol",
-        F.timestamp_micros("prev").alias("gap_start"),
-        F.timestamp_micros("cur").alias("gap_end"),
-        ((F.col("cur") - F.col("prev")) / 1_000_000.0).alias("gap_seconds"),
+        F.timestamp_micros("_prev").alias("gap_start"),
+        F.timestamp_micros("_cur").alias("gap_end"),
+        ((F.col("_cur") - F.col("_prev")) / 1_000_000.0).alias("gap_seconds"),
     )
 
 

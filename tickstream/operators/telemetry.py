@@ -291,11 +291,23 @@ def histogram_quantiles(
 
 
 def scrape_gaps(samples: DataFrame, max_gap: str = "30 seconds", step: str = "15 seconds") -> DataFrame:
-    """Gaps in each scrape target's sample times longer than ``max_gap``, with scrapes missed."""
-    times = samples.select(*TARGET, F.unix_micros("ts").alias("_us")).distinct()
-    by_time = Window.partitionBy(*TARGET).orderBy("_us")
-    pairs = times.withColumn("_prev", F.lag("_us").over(by_time))
-    gaps = pairs.where(F.col("_us") - F.col("_prev") > interval_micros(max_gap))
+    """Gaps in each scrape target's sample times longer than ``max_gap``, with scrapes missed.
+
+    Samples inside one ``max_gap``-long bucket are never further apart than
+    that, so each target is reduced to its first and last sample time per
+    bucket before the ordered window.
+    """
+    size = interval_micros(max_gap)
+    micros = F.unix_micros("ts")
+    extremes = samples.groupBy(*TARGET, F.floor(micros / F.lit(size)).alias("_b")).agg(
+        F.min(micros).alias("_first"), F.max(micros).alias("_last")
+    )
+    pairs = extremes.select(
+        *TARGET,
+        F.lag("_last").over(Window.partitionBy(*TARGET).orderBy("_b")).alias("_prev"),
+        F.col("_first").alias("_us"),
+    )
+    gaps = pairs.where(F.col("_us") - F.col("_prev") > size)
     return gaps.select(
         *TARGET,
         F.timestamp_micros("_prev").alias("gap_start"),
