@@ -56,8 +56,8 @@ def _value_text() -> Column:
 
 def key_set(value_text: Column) -> Column:
     """Sorted, comma-joined distinct top-level keys of a JSON object; '<invalid>' otherwise."""
-    keys = F.json_object_keys(value_text)
-    return F.coalesce(F.array_join(F.array_sort(F.array_distinct(keys)), ","), F.lit(INVALID_KEY_SET))
+    keys = F.map_keys(F.from_json(value_text, "map<string,string>", JSON_OPTIONS))
+    return F.coalesce(F.array_join(F.array_sort(keys), ","), F.lit(INVALID_KEY_SET))
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
 
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_raw").isNull() | F.json_object_keys(text).isNull(), "invalid_json")
+        .when(F.col("_raw").isNull(), "invalid_json")
         .when(missing, "missing_field")
         .when(wrong_type, "bad_type")
         .when(bad_time, "bad_timestamp")
