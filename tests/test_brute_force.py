@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tickstream.plans import monitoring, topic_reports
+from tickstream.streaming import jobs
 
 WATCHED = ["BTCUSDT", "ETHUSDT", "BNBUSDT", "ADAUSDT", "SOLUSDT", "XRPUSDT", "DOTUSDT", "DOGEUSDT", "MATICUSDT", "LINKUSDT"]
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
@@ -86,6 +87,8 @@ def test_quarantine_reasons(spark, folder):
     want = collections.Counter(r for r in map(_reason, load(folder, "wire_records").value) if r)
     got = collections.Counter(r["reason"] for r in topic_reports.quarantine_rejects(spark, folder).collect())
     assert got == want
+    table = jobs.quarantine_table(spark, folder)
+    assert collections.Counter(r["reason"] for r in table.collect()) == want
 
 
 @pytest.fixture(scope="module")

@@ -30,12 +30,14 @@ from tickstream.functions.time import shift
 from tickstream.operators import bars
 from tickstream.operators.arrival import decode_with_arrival, late_for, with_seen_before
 from tickstream.operators.parse import parse_events
+from tickstream.operators.topic import quarantine_rejects
 from tickstream.session import join_path
 from tickstream.streaming.batches import commit_batch, read_scalar_before, write_scalar
 from tickstream.streaming.sinks import DEFAULT_TRIGGER, parquet_stream_sink
 
 TAGGED = "tagged_trades"
 RAW_EVENTS = "raw_events"
+QUARANTINE = "quarantine"
 DEFAULT_DELAY = "1 minute"
 
 
@@ -164,6 +166,19 @@ def start_raw_archive(
     return parquet_stream_sink(rows, RAW_EVENTS, output_root, checkpoint_root, trigger, available_now, partition_by)
 
 
+def start_quarantine(
+    records: DataFrame,
+    output_root: str,
+    checkpoint_root: str,
+    trigger: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Write every record whose value cannot give a valid trade, with the first failing check."""
+    return parquet_stream_sink(
+        quarantine_rejects(records), QUARANTINE, output_root, checkpoint_root, trigger, available_now
+    )
+
+
 def start_windowed_tables(
     spark: SparkSession,
     names: list[str],

@@ -21,6 +21,7 @@ from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import wire_records
 from tickstream.streaming import consumer
 from tickstream.streaming.dedupe import DEDUPED, start_dedupe
+from tickstream.streaming.merge import merge_by_key
 from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
 from tickstream.streaming.progress import record_progress
 from tickstream.streaming.sinks import drain, parquet_stream_sink
@@ -181,12 +182,10 @@ def upsert_late_window_corrections(spark: SparkSession, folder: str) -> DataFram
     """Merge windows touched by late trades back into the streamed one-minute trade_metrics table.
 
     Touched windows are recomputed from all their trades and replace or add
-    rows by (window_start, symbol); other rows are unchanged. The merged
-    table is written as a new version beside the streamed one, so reruns
-    give the same result.
+    rows by (window_start, symbol) in the streamed table; other rows are
+    unchanged. Merging again gives the same table.
     """
     run = run_consumer(spark, folder, tables=["trade_metrics"], raw=False)
-    streamed = run.table("trade_metrics")
     records = wire_records(spark, folder)
     touched = arrival.watermark_trades(records).select(
         F.col("window_start").alias("_ws"), F.col("symbol").alias("_sym")
@@ -196,15 +195,8 @@ def upsert_late_window_corrections(spark: SparkSession, folder: str) -> DataFram
         touched, (F.col("_start") == F.col("_ws")) & F.col("symbol").eqNullSafe(F.col("_sym")), "left_semi"
     )
     recomputed = bars.trade_metrics(affected, bars.ONE_MINUTE)
-    kept = streamed.join(
-        recomputed.select(F.col("window_start").alias("_ws"), F.col("symbol").alias("_sym")),
-        (streamed["window_start"] == F.col("_ws")) & streamed["symbol"].eqNullSafe(F.col("_sym")),
-        "left_anti",
-    )
-    merged = kept.select(*streamed.columns).unionByName(recomputed.select(*streamed.columns))
-    target = join_path(run.output, "trade_metrics_merged")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table = join_path(run.output, "trade_metrics")
+    return merge_by_key(spark, table, recomputed, ["window_start", "symbol"])
 
 
 def produce_trade_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,3 +261,11 @@ def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batc
         part = run.table(name).select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic through the reject checks into the quarantine table and read it back."""
+    run = StreamRun(spark, "quarantine")
+    records = landed_topic_stream(spark, folder)
+    drain([consumer.start_quarantine(records, run.output, run.checkpoints, available_now=True)])
+    return run.table(consumer.QUARANTINE)
