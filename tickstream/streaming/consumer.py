@@ -28,12 +28,13 @@ from pyspark.sql.types import StructType
 
 from tickstream.functions.time import shift
 from tickstream.operators import bars
-from tickstream.operators.arrival import decode_with_arrival, late_for, with_seen_before
+from tickstream.operators.arrival import arrival_event_times, decode_with_arrival, late_for, with_seen_before
 from tickstream.operators.parse import parse_events
 from tickstream.operators.topic import quarantine_rejects
 from tickstream.session import join_path
 from tickstream.streaming.batches import commit_batch, read_scalar_before, write_scalar
 from tickstream.streaming.sinks import DEFAULT_TRIGGER, parquet_stream_sink
+from tickstream.streaming.topic import LANDED_RECORD_SCHEMA
 
 TAGGED = "tagged_trades"
 RAW_EVENTS = "raw_events"
@@ -84,17 +85,14 @@ class TradeTagger:
             "batch_id", F.lit(batch_id).cast("long")
         ).drop("seen_before")
         commit_batch(tagged, self.table, batch_id)
+        batch_max = arrival_event_times(batch).agg(F.max(F.unix_micros("event_time"))).first()[0]
         batch.unpersist()
-        committed = spark.read.parquet(self.table).where(F.col("batch_id") == batch_id)
-        batch_max = committed.agg(F.max(F.unix_micros("event_time"))).first()[0]
         newest = max([v for v in (carried_us, batch_max) if v is not None], default=None)
         write_scalar(spark, self.state, batch_id, newest)
 
 
 def tagged_schema(spark: SparkSession) -> StructType:
     """Schema of the tagged_trades table: decoded records plus watermark and batch_id (no data read)."""
-    from tickstream.streaming.topic import LANDED_RECORD_SCHEMA
-
     empty = spark.createDataFrame([], LANDED_RECORD_SCHEMA).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     decoded = decode_with_arrival(empty)
     return decoded.withColumn("watermark", F.col("event_time")).withColumn("batch_id", F.lit(0).cast("long")).schema
