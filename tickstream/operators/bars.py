@@ -4,9 +4,10 @@ Every operator takes trades (parsed rows with an event time) and returns
 one row per epoch-aligned tumbling window [start, end) and symbol. They run
 unchanged on batch or streaming input: on a stream the caller sets the
 watermark first, and the ``window`` struct lets Spark evict closed windows.
-Each aggregate is a single HashAggregate/ObjectHashAggregate pair around
-one exchange on (window, symbol); partial aggregation absorbs hot symbols
-before the shuffle.
+Each aggregate is one partial and one final aggregation around a single
+exchange on (window, symbol), so partial aggregation absorbs hot symbols
+before the shuffle. Plain measures run hash-based; first/last-trade
+measures order by a struct, which Spark runs sort-based.
 """
 
 from __future__ import annotations
