@@ -258,3 +258,18 @@ def test_late_tagging_matches_brute_force(spark):
                 expect.add(row.offset)
         seen = row.event if seen is None else max(seen, row.event)
     assert got == expect and expect
+
+
+def test_string_fields_must_be_json_strings(spark):
+    # made-up record values for the test: numbers, booleans and objects where strings belong
+    values = [
+        b'{"event_id":12,"event_type":true,"symbol":{"a":1},"timestamp":"2024-01-01T00:00:00Z","price":1}',
+        b'{"event_id":"12","event_type":"true","symbol":"[x","timestamp":"2024-01-01T00:00:00Z","price":1}',
+        b'{"symbol":"BTC","timestamp":20240101,"price":1}',
+    ]
+    df = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate(values)], SCHEMA)
+    out = parse_events(df).orderBy("event_time").collect()
+    got = {(r["event_id"], r["event_type"], r["symbol"], r["timestamp"]) for r in out}
+    assert (None, None, None, "2024-01-01T00:00:00Z") in got
+    assert ("12", "true", "[x", "2024-01-01T00:00:00Z") in got
+    assert (None, None, "BTC", None) in got

@@ -66,24 +66,41 @@ def parse_trade(value_text: Column) -> Column:
     return F.from_json(value_text, TRADE_SCHEMA, JSON_OPTIONS)
 
 
-def quoted_special(value_text: Column) -> Column:
-    """The value text when it holds a quoted NaN / Infinity / INF string, else null.
+STRING_FIELDS = ["event_id", "event_type", "symbol", "timestamp"]
 
-    A cheap substring test on every row; the text is kept only for the rare
-    rows that need a closer look.
+# Parsed text that a non-string JSON value (number, boolean, object, array) would also produce.
+LITERAL_LOOKING = r"^(-?[0-9]|true$|false$|\{|\[)"
+
+
+def _quoted_in(value_text: Column, field: str) -> Column:
+    """True when the value text writes ``field`` as a JSON string."""
+    return value_text.rlike(f'"{field}"\\s*:\\s*"')
+
+
+def string_field(parsed: Column, value_text: Column, field: str) -> Column:
+    """A parsed string field, null when the JSON value was not a string.
+
+    The parser renders a number, boolean, object or array as its text; only
+    text that looks like such a literal is checked against the value text.
     """
-    suspicious = (
-        value_text.contains('"NaN"') | value_text.contains('Infinity"') | value_text.contains('INF"')
-    )
-    return F.when(suspicious, value_text)
+    suspicious = parsed.rlike(LITERAL_LOOKING)
+    return F.when(suspicious & ~_quoted_in(value_text, field), F.lit(None).cast("string")).otherwise(parsed)
 
 
-def numeric_field(parsed: Column, special_text: Column, field: str) -> Column:
+def numeric_field(parsed: Column, value_text: Column, field: str) -> Column:
     """A parsed double field, null when the JSON value was a quoted non-finite string."""
-    value = parsed
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    quoted = special_text.rlike(f'"{field}"\\s*:\\s*"')
-    return F.when(value.isNull() | finite, value).when(F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(value)
+    finite = ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
+    return F.when(parsed.isNull() | finite, parsed).when(_quoted_in(value_text, field), F.lit(None)).otherwise(parsed)
+
+
+def typed_field(parsed_struct: Column, value_text: Column, field: str) -> Column:
+    """One field of ``parse_trade`` output with JSON types enforced."""
+    parsed = parsed_struct[field]
+    if field in STRING_FIELDS:
+        return string_field(parsed, value_text, field)
+    if field in NUMERIC_FIELDS:
+        return numeric_field(parsed, value_text, field)
+    return parsed
 
 
 def bare_non_finite(json_text: Column) -> Column:

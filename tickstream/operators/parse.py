@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.trade_json import (
     JSON_OPTIONS,
-    NUMERIC_FIELDS,
     TRADE_FIELDS,
     instant_from_text,
-    numeric_field,
     parse_trade,
-    quoted_special,
+    typed_field,
 )
 
 PARSED_COLUMNS = ["key", *TRADE_FIELDS, "event_time", "processing_time"]
@@ -35,20 +33,15 @@ def decode(records: DataFrame, keep: list[str] | None = None, with_key: bool = T
         fields.append(F.col("key").cast("string").alias("key"))
     text = F.col("value").cast("string")
     fields.append(parse_trade(text).alias("_t"))
-    fields.append(quoted_special(text).alias("_special"))
+    # The text rides along for the rare fields whose JSON type needs a second look.
+    fields.append(text.alias("_text"))
     decoded = records.select(F.inline(F.array(F.struct(*fields))))
-
-    def field(name: str):
-        if name in NUMERIC_FIELDS:
-            return numeric_field(F.col(f"_t.{name}"), F.col("_special"), name).alias(name)
-        return F.col(f"_t.{name}").alias(name)
-
-    return decoded.select(
+    typed = decoded.select(
         *keep,
         *(["key"] if with_key else []),
-        *[field(f) for f in TRADE_FIELDS],
-        instant_from_text(F.col("_t.timestamp")).alias("event_time"),
+        *[typed_field(F.col("_t"), F.col("_text"), f).alias(f) for f in TRADE_FIELDS],
     )
+    return typed.withColumn("event_time", instant_from_text(F.col("timestamp")))
 
 
 def parse_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

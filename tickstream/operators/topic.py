@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tickstream.functions.time import hour_of
 from tickstream.functions.trade_json import (
     JSON_OPTIONS,
-    NUMERIC_FIELDS,
     REQUIRED_FIELDS,
     TRADE_FIELDS,
     instant_from_text,
-    numeric_field,
     parse_trade,
-    quoted_special,
+    typed_field,
 )
 
 INVALID_KEY_SET = "<invalid>"
@@ -81,13 +79,11 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     raw = F.from_json(text, "map<string,string>", JSON_OPTIONS)
     typed = parse_trade(text)
     staged = records.select(
-        "*", F.inline(F.array(F.struct(raw.alias("_raw"), typed.alias("_t"), quoted_special(text).alias("_special"))))
+        "*", F.inline(F.array(F.struct(raw.alias("_raw"), typed.alias("_t"), text.alias("_text"))))
     )
 
-    def typed_field(field: str) -> Column:
-        if field in NUMERIC_FIELDS:
-            return numeric_field(F.col(f"_t.{field}"), F.col("_special"), field)
-        return F.col(f"_t.{field}")
+    def field_value(field: str) -> Column:
+        return typed_field(F.col("_t"), F.col("_text"), field)
 
     def present(field: str) -> Column:
         return F.try_element_at(F.col("_raw"), F.lit(field)).isNotNull()
@@ -97,8 +93,8 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
         missing = missing | ~present(field)
     wrong_type = F.lit(False)
     for field in TRADE_FIELDS:
-        wrong_type = wrong_type | (present(field) & typed_field(field).isNull())
-    bad_time = instant_from_text(F.col("_t.timestamp")).isNull()
+        wrong_type = wrong_type | (present(field) & field_value(field).isNull())
+    bad_time = instant_from_text(field_value("timestamp")).isNull()
 
     reason = (
         F.when(F.col("value").isNull(), "null_value")
@@ -107,7 +103,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
         .when(wrong_type, "bad_type")
         .when(bad_time, "bad_timestamp")
     )
-    return staged.withColumn("reason", reason).drop("_raw", "_t", "_special")
+    return staged.withColumn("reason", reason).drop("_raw", "_t", "_text")
 
 
 def quarantine_rejects(records: DataFrame) -> DataFrame:

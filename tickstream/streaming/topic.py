@@ -63,7 +63,8 @@ def landed_topic_stream(
     """Stream landed topic records (``<folder>/<name>*.parquet``) with the topic source's columns.
 
     A file is the smallest unit a file source admits, so pacing is by files
-    rather than by records.
+    rather than by records. Files are admitted in modification-time order,
+    so landed files must be written in arrival order.
     """
     use_utc(spark)
     reader = spark.readStream.schema(LANDED_RECORD_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
