@@ -273,3 +273,10 @@ def test_string_fields_must_be_json_strings(spark):
     assert (None, None, None, "2024-01-01T00:00:00Z") in got
     assert ("12", "true", "[x", "2024-01-01T00:00:00Z") in got
     assert (None, None, "BTC", None) in got
+
+
+def test_session_activity_splits_on_gaps(spark):
+    rows = [record(i, "ADA", t, 1.0, 1.0, True) for i, t in enumerate([0, 60, 200, 250])]
+    out = bars.session_activity(trades(spark.createDataFrame(rows, SCHEMA))).orderBy("session_start").collect()
+    got = [(r["session_start"].second + 60 * r["session_start"].minute, r["session_end"].minute * 60 + r["session_end"].second, r["trade_count"], r["active_seconds"]) for r in out]
+    assert got == [(0, 180, 2, 60.0), (200, 370, 2, 50.0)]

@@ -192,3 +192,25 @@ def daily_symbol_summary(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trade_count"),
         vwap().alias("vwap"),
     )
+
+
+def session_activity(trades: DataFrame, gap: str = "2 minutes") -> DataFrame:
+    """Bursts of trading per symbol: session windows that close after ``gap`` without a trade.
+
+    One row per (symbol, session): start, end (last trade + gap), trade count,
+    traded quantity, and the session's length in seconds.
+    """
+    sessions = trades.groupBy("symbol", F.session_window("event_time", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        F.sum("quantity").alias("volume"),
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+    )
+    return sessions.select(
+        "symbol",
+        F.col("s.start").alias("session_start"),
+        F.col("s.end").alias("session_end"),
+        "trade_count",
+        "volume",
+        ((F.unix_micros("_last") - F.unix_micros("_first")) / 1_000_000.0).alias("active_seconds"),
+    )

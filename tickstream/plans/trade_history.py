@@ -66,6 +66,10 @@ def price_volatility(spark: SparkSession, folder: str, length: str = bars.FIVE_M
     return bars.price_volatility(history_trades(spark, folder), length)
 
 
+def session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.session_activity(history_trades(spark, folder))
+
+
 def daily_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bars.daily_symbol_summary(history_trades(spark, folder))
 

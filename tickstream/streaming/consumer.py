@@ -61,6 +61,7 @@ EXTRA_TABLES = {
     "net_pressure": WindowedTable(bars.net_pressure, bars.ONE_MINUTE),
     "price_returns": WindowedTable(bars.price_returns, bars.ONE_MINUTE),
     "big_price_moves": WindowedTable(lambda t, n: bars.big_price_moves(t, 2.0, n), bars.ONE_MINUTE),
+    "vwap_bars": WindowedTable(bars.vwap_bars, bars.ONE_MINUTE),
 }
 
 

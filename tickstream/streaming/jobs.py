@@ -99,6 +99,10 @@ def big_price_moves_stream(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_table_stream(spark, folder, "big_price_moves")
 
 
+def vwap_bars_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return windowed_table_stream(spark, folder, "vwap_bars")
+
+
 def raw_events_archive(spark: SparkSession, folder: str) -> DataFrame:
     run = run_consumer(spark, folder, tables=[], raw=True)
     return run.table(consumer.RAW_EVENTS)
