@@ -14,7 +14,7 @@ UTC = dt.timezone.utc
 
 
 def record(trade_id, symbol, t, price, qty, side, arrival_s=None, partition=0):
-    """A topic record holding one trade; ``t`` is seconds after 2024-01-01 00:00 UTC."""
+    """A made-up topic record holding one made-up trade; ``t`` is seconds after 2024-01-01 00:00 UTC."""
     ts = dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=t)
     value = {
         "event_id": f"e{trade_id}",
