@@ -21,6 +21,7 @@ from tickstream.operators.feed import normalize_trades, record_key, trade_json,
 from tickstream.session import join_path, use_utc
 from tickstream.streaming.batches import commit_batch
 from tickstream.streaming.sinks import DEFAULT_TRIGGER
+from tickstream.streaming.topic import landed_stream
 
 TOPIC_PARTITIONS = 8
 PUBLISHED = "published_trades"
@@ -50,7 +51,7 @@ KAFKA_PRODUCER_OPTIONS = {
 
 def feed_stream(spark: SparkSession, folder: str, name: str = "feed_messages") -> DataFrame:
     use_utc(spark)
-    stream = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    stream = landed_stream(spark, folder, name, FEED_SCHEMA)
     return stream.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tickstream.session import use_utc
+from tickstream.session import join_path, use_utc
+from tickstream.streaming.files import is_dir
 
 DEFAULT_MAX_RECORDS_PER_TRIGGER = 10_000
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -33,6 +34,24 @@ LANDED_RECORD_SCHEMA = StructType(
 )
 
 
+def landed_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """File stream of a landed table: the ``<name>.parquet`` folder when it is one, else the
+    ``<name>*.parquet`` files directly in ``folder``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = join_path(folder, f"{name}.parquet")
+    if is_dir(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
 def kafka_topic_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -67,8 +86,5 @@ def landed_topic_stream(
     so landed files must be written in arrival order.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(LANDED_RECORD_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = landed_stream(spark, folder, name, LANDED_RECORD_SCHEMA, max_files_per_trigger)
     return stream.select(*[F.col(c).cast("timestamp").alias(c) if c == "timestamp" else F.col(c) for c in RECORD_COLUMNS])
