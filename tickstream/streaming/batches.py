@@ -1,15 +1,19 @@
 """Idempotent micro-batch output for ``foreachBatch`` functions.
 
 A micro-batch may run again after a failure. Its rows are first written to
-``<table>/_staging/<batch id>``; once that write succeeded, the files are
-moved into the table under names that start with the batch id, and a marker
-records the batch as done. A rerun skips a done batch, finishes the moves of
-a staged one, and rewrites a batch whose staging write never completed.
-Readers of the table (file streams included) ignore ``_``-prefixed folders.
+a staging folder of its own, ``<table>/_staging/<batch id>-<attempt>``; once
+that write succeeded, the files are moved into the table under names that
+start with the batch id, and a marker records the batch as done. A rerun
+skips a done batch, finishes the moves from a completely staged attempt,
+and otherwise stages the rows again. Readers of the table (file streams
+included) ignore ``_``-prefixed folders. An attempt removes only the staging
+folder it made itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.session import join_path
@@ -20,23 +24,32 @@ def batch_done(spark: SparkSession, table: str, batch_id: int) -> bool:
     return files.exists(spark, join_path(table, "_done", str(batch_id)))
 
 
+def _completed_attempt(spark: SparkSession, staging_root: str, batch_id: int) -> str | None:
+    for name in sorted(files.list_names(spark, staging_root)):
+        if name.startswith(f"{batch_id}-") and files.exists(spark, join_path(staging_root, name, "_SUCCESS")):
+            return join_path(staging_root, name)
+    return None
+
+
 def commit_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     spark = rows.sparkSession
     if batch_done(spark, table, batch_id):
         return
-    staging = join_path(table, "_staging", str(batch_id))
-    if not files.exists(spark, join_path(staging, "_SUCCESS")):
-        if files.exists(spark, staging):
-            files.delete_own(spark, staging)
-        rows.write.mode("error").parquet(staging)
+    staging_root = join_path(table, "_staging")
+    staged = _completed_attempt(spark, staging_root, batch_id)
+    made_now = staged is None
+    if made_now:
+        staged = join_path(staging_root, f"{batch_id}-{uuid.uuid4().hex[:12]}")
+        rows.write.mode("error").parquet(staged)
     prefix = f"b{batch_id:012d}-"
-    for name in files.list_names(spark, staging):
+    for name in files.list_names(spark, staged):
         if name.startswith("_") or name.startswith("."):
             continue
-        files.rename(spark, join_path(staging, name), join_path(table, prefix + name))
+        files.rename(spark, join_path(staged, name), join_path(table, prefix + name))
     files.make_dirs(spark, join_path(table, "_done"))
     files.touch(spark, join_path(table, "_done", str(batch_id)))
-    files.delete_own(spark, staging)
+    if made_now:
+        files.delete_own(spark, staged)
 
 
 def write_scalar(spark: SparkSession, folder: str, batch_id: int, value: int | None) -> None:
