@@ -53,9 +53,22 @@ def commit_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
 
 def write_scalar(spark: SparkSession, folder: str, batch_id: int, value: int | None) -> None:
-    """Keep one small number per batch (for example the largest event time so far)."""
-    path = join_path(folder, str(batch_id))
-    spark.createDataFrame([(value,)], "value long").coalesce(1).write.mode("overwrite").json(path)
+    """Keep one small number per batch (for example the largest event time so far).
+
+    Each attempt writes its own folder under the batch id, so nothing is overwritten.
+    """
+    path = join_path(folder, str(batch_id), uuid.uuid4().hex[:12])
+    spark.createDataFrame([(value,)], "value long").coalesce(1).write.mode("error").json(path)
+
+
+def _read_batch_scalar(spark: SparkSession, folder: str, batch_id: int) -> tuple[bool, int | None]:
+    batch_folder = join_path(folder, str(batch_id))
+    for attempt in sorted(files.list_names(spark, batch_folder)):
+        path = join_path(batch_folder, attempt)
+        if files.exists(spark, join_path(path, "_SUCCESS")):
+            row = spark.read.schema("value long").json(path).first()
+            return True, None if row is None else row["value"]
+    return False, None
 
 
 def read_scalar_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
@@ -64,16 +77,15 @@ def read_scalar_before(spark: SparkSession, folder: str, batch_id: int) -> int |
     Batch ids normally follow one another, so the previous id is tried first;
     the folder is listed only when that batch kept nothing.
     """
-    previous = join_path(folder, str(batch_id - 1))
-    if batch_id > 0 and files.exists(spark, join_path(previous, "_SUCCESS")):
-        row = spark.read.schema("value long").json(previous).first()
-        return None if row is None else row["value"]
-    ids = sorted(
-        (int(n) for n in files.list_names(spark, folder) if n.isdigit() and int(n) < batch_id), reverse=True
+    if batch_id > 0:
+        found, value = _read_batch_scalar(spark, folder, batch_id - 1)
+        if found:
+            return value
+    earlier = sorted(
+        (int(n) for n in files.list_names(spark, folder) if n.isdigit() and int(n) < batch_id - 1), reverse=True
     )
-    for earlier in ids:
-        path = join_path(folder, str(earlier))
-        if files.exists(spark, join_path(path, "_SUCCESS")):
-            row = spark.read.schema("value long").json(path).first()
-            return None if row is None else row["value"]
+    for previous in earlier:
+        found, value = _read_batch_scalar(spark, folder, previous)
+        if found:
+            return value
     return None

@@ -1,4 +1,4 @@
-"""Replace rows of a Parquet table by key, writing beside it and swapping folders.
+"""Replace a Parquet table, or rows of it by key, writing beside it and swapping folders.
 
 Plain Parquet has no row-level update, so the merged table is written to a
 new folder next to the table, then the folders are swapped by rename. The
@@ -23,6 +23,26 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
+def _swap_in(spark: SparkSession, staged: str, table: str, token: str) -> None:
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    if files.exists(spark, table):
+        files.rename(spark, table, f"{parent}/_replaced-{name}-{token}")
+    files.rename(spark, staged, table)
+
+
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the Parquet table at ``table``, keeping any earlier version beside it."""
+    spark = df.sparkSession
+    token = uuid.uuid4().hex[:12]
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/_new-{name}-{token}"
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staged)
+    _swap_in(spark, staged, table, token)
+
+
 def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``table`` by ``keys``; returns the table read back.
 
@@ -35,10 +55,8 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list
     kept = current.join(updates.select(*keys), _key_match(current, updates, keys), "left_anti")
     merged = kept.select(*columns).unionByName(updates.select(*columns))
     token = uuid.uuid4().hex[:12]
-    parent = table.rstrip("/").rsplit("/", 1)[0]
-    name = table.rstrip("/").rsplit("/", 1)[1]
+    parent, name = table.rstrip("/").rsplit("/", 1)
     staged = f"{parent}/_merge-{name}-{token}"
     merged.write.mode("error").parquet(staged)
-    files.rename(spark, table, f"{parent}/_replaced-{name}-{token}")
-    files.rename(spark, staged, table)
+    _swap_in(spark, staged, table, token)
     return spark.read.parquet(table)
