@@ -149,3 +149,18 @@ def test_normalize_and_reconcile(spark, folder):
     for hour, counts in hours.items():
         for key in ["ok", "ignored", "invalid_json", "missing_field", "bad_number", "published"]:
             assert report[hour][key] == counts.get(key, 0)
+
+
+def test_send_latency_report_within_rank_error(spark, folder):
+    events = pq.read_table(f"{folder}/meter_events.parquet").to_pandas()
+    rows = events[events.metric == "event_production_latency_seconds"]
+    attempts = rows[rows.attempt_id.notna()].sort_values("event_ts").drop_duplicates(["attempt_id", "metric"])
+    observed = pd.concat([rows[rows.attempt_id.isna()], attempts])
+    got = {(r["stack"], r["instance"]): r for r in monitoring.send_latency_report(spark, folder).collect()}
+    assert len(got) == observed.groupby(["stack", "instance"]).ngroups
+    for (stack, instance), group in observed.groupby(["stack", "instance"]):
+        row = got[(stack, instance)]
+        assert row["observations"] == len(group)
+        for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            lo, hi = _rank_bounds(list(group.amount), q)
+            assert lo <= row[col] <= hi

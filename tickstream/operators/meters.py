@@ -82,3 +82,31 @@ def histogram_buckets(events: DataFrame, bounds: dict[str, list[float]] | None =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Relative rank error of percentile_approx is 1 / accuracy.
+QUANTILE_ACCURACY = 10_000
+
+
+def send_latency_report(events: DataFrame, metric: str = SEND_LATENCY) -> DataFrame:
+    """p50, p95 and p99 of individual send-latency observations per producer instance.
+
+    Uses the observations themselves (sketch-based, rank error 1 / 10,000)
+    rather than interpolating histogram buckets, so it also checks the
+    bucket bounds: a p99 beyond the last finite bound shows the buckets are
+    too coarse.
+    """
+    observed = counted_once(events, [metric])
+    q = F.percentile_approx("amount", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    out = observed.groupBy("stack", "instance").agg(
+        F.count(F.lit(1)).alias("observations"), q.alias("_q"), F.max("amount").alias("max_seconds")
+    )
+    return out.select(
+        "stack",
+        "instance",
+        "observations",
+        F.col("_q")[0].alias("p50"),
+        F.col("_q")[1].alias("p95"),
+        F.col("_q")[2].alias("p99"),
+        "max_seconds",
+    )

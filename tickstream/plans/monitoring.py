@@ -87,6 +87,10 @@ def histogram_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return meters.histogram_buckets(meter_events(spark, folder))
 
 
+def send_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return meters.send_latency_report(meter_events(spark, folder))
+
+
 def deployment_health(spark: SparkSession, folder: str) -> DataFrame:
     return health.deployment_health(metric_samples(spark, folder), probe_observations(spark, folder))
 
