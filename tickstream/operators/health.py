@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.bands import PANEL_BANDS, band, band_for_panel
+from tickstream.functions.time import interval_micros
 from tickstream.operators import telemetry as tm
 
 HEALTHY, DEGRADED, UNHEALTHY = "healthy", "degraded", "unhealthy"
@@ -33,25 +34,52 @@ def pipeline_status(produced, processed, delay_ms):
     )
 
 
+RATE_RANGE = "60 seconds"
+RECENT_RANGE = "5 minutes"
+
+
 def pipeline_metrics_at(samples: DataFrame, points: DataFrame) -> DataFrame:
-    """Per point (point_id, stack, t): produced and processed rates, latest delay, failures."""
-    produced = tm.summed_rate_at(samples, points, tm.PRODUCED).withColumnRenamed("rate", "events_per_second")
-    processed = tm.summed_rate_at(samples, points, tm.PROCESSED).withColumnRenamed(
-        "rate", "processed_per_second"
-    )
-    delay_series = tm.latest_in_range(samples, points, tm.DELAY_GAUGE, "5 minutes")
-    delay = delay_series.groupBy("point_id").agg(
-        (F.max_by("value", F.struct(F.col("_us"), F.col("value"))) * 1000.0).alias("processing_delay_ms")
+    """Per point (point_id, stack, t): produced and processed rates, latest delay, failures.
+
+    One pass over the samples of the four metrics: they meet the points in a
+    single equi-join on (stack, five-minute bucket), each point looking at its
+    own bucket and the one before. Per (point, series) the rows of the last
+    60 s give the rate (counter_rate's rule with t as the end) and the rows
+    of the last five minutes the latest value; per point the series are then
+    summed or the latest delay taken.
+    """
+    metrics = [tm.PRODUCED, tm.PROCESSED, tm.DELAY_GAUGE, tm.FAILED]
+    size = interval_micros(RECENT_RANGE)
+    rate_us = interval_micros(RATE_RANGE)
+    samples_inc = tm.with_increase(tm.clean_samples(samples).where(F.col("metric").isin(metrics)))
+    samples_inc = samples_inc.withColumn("_bucket", F.floor(F.col("_us") / F.lit(size)))
+    t_us = F.unix_micros(F.col("t"))
+    bucket = F.floor(t_us / F.lit(size))
+    probes = points.select("point_id", "stack", "t", F.explode(F.array(bucket, bucket - 1)).alias("_bucket"))
+    near = samples_inc.join(probes, ["stack", "_bucket"]).where(
+        (F.col("_us") > t_us - F.lit(size)) & (F.col("_us") <= t_us)
     )
-    failed = (
-        tm.latest_in_range(samples, points, tm.FAILED, "5 minutes")
-        .groupBy("point_id")
-        .agg(F.sum("value").alias("failed_events"))
+    recent = F.col("_us") > F.unix_micros(F.col("t")) - F.lit(rate_us)
+    inc = F.when(recent, F.col("_inc"))
+    us = F.when(recent, F.col("_us"))
+    per_series = near.groupBy("point_id", *tm.SERIES).agg(
+        F.count(us).alias("_n"),
+        (F.sum(inc) - F.min_by(inc, us)).alias("_rise"),
+        ((F.max(us) - F.min(us)) / 1_000_000.0).alias("_seconds"),
+        F.max("_us").alias("_last_us"),
+        F.max_by("value", "_us").alias("_last"),
+    ).withColumn("_rate", F.when(F.col("_n") >= 2, F.col("_rise") / F.col("_seconds")))
+    metric = F.col("metric")
+    delay_order = F.when(metric == tm.DELAY_GAUGE, F.struct(F.col("_last_us"), F.col("_last")))
+    per_point = per_series.groupBy("point_id").agg(
+        F.sum(F.when(metric == tm.PRODUCED, F.col("_rate"))).alias("events_per_second"),
+        F.sum(F.when(metric == tm.PROCESSED, F.col("_rate"))).alias("processed_per_second"),
+        (F.max_by(F.when(metric == tm.DELAY_GAUGE, F.col("_last")), delay_order) * 1000.0).alias(
+            "processing_delay_ms"
+        ),
+        F.sum(F.when(metric == tm.FAILED, F.col("_last"))).alias("failed_events"),
     )
-    out = points
-    for part in (produced, processed, delay, failed):
-        out = out.join(part, "point_id", "left")
-    return out
+    return points.join(per_point, "point_id", "left")
 
 
 def deployment_health(samples: DataFrame, probes: DataFrame) -> DataFrame:
@@ -173,14 +201,13 @@ def dashboard_panels(samples: DataFrame) -> DataFrame:
     """One row per deployment: the stat panels at the end of its data, with bands."""
     ends = samples.groupBy("stack").agg(F.max("ts").alias("t"))
     points = ends.select(F.col("stack").alias("point_id"), "stack", "t")
-    produced = tm.summed_rate_at(samples, points, tm.PRODUCED).select(
-        F.col("point_id").alias("stack"), (F.col("rate") * 60.0).alias("events_per_minute")
-    )
-    processed = tm.summed_rate_at(samples, points, tm.PROCESSED).select(
-        F.col("point_id").alias("stack"), (F.col("rate") * 60.0).alias("processed_per_minute")
+    rates = pipeline_metrics_at(samples, points).select(
+        F.col("point_id").alias("stack"),
+        (F.col("events_per_second") * 60.0).alias("events_per_minute"),
+        (F.col("processed_per_second") * 60.0).alias("processed_per_minute"),
     )
     values = panel_values(samples).groupBy("stack").pivot("panel", list(PANEL_BANDS)).agg(F.first("value"))
-    out = ends.select("stack").join(produced, "stack", "left").join(processed, "stack", "left").join(values, "stack", "left")
+    out = ends.select("stack").join(rates, "stack", "left").join(values, "stack", "left")
     return out.select(
         "stack",
         "events_per_minute",

@@ -143,57 +143,6 @@ def rate_summary(samples: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
-def series_rates_at(
-    samples: DataFrame,
-    points: DataFrame,
-    metric: str,
-    range_: str,
-    on: str = "stack",
-) -> DataFrame:
-    """Rate of every series of ``metric`` at each point, over (t - range, t].
-
-    ``points`` has point_id, ``on`` and t. Samples join points by an
-    equi-join on (``on``, range-sized time bucket): a point needs its own
-    bucket and the one before, so each point is duplicated once rather than
-    pairing every sample with every point.
-    """
-    size = interval_micros(range_)
-    inc = with_increase(clean_samples(samples).where(F.col("metric") == metric))
-    inc = inc.withColumn("_bucket", F.floor(F.col("_us") / F.lit(size)))
-    t_us = F.unix_micros(F.col("t"))
-    probes = points.select(
-        "point_id", on, F.col("t"), F.explode(F.array(F.floor(t_us / F.lit(size)), F.floor(t_us / F.lit(size)) - 1)).alias("_bucket")
-    )
-    pairs = inc.join(probes, [on, "_bucket"]).where(
-        (F.col("_us") > F.unix_micros(F.col("t")) - F.lit(size)) & (F.col("_us") <= F.unix_micros(F.col("t")))
-    )
-    n, rise, seconds = rate_from_group(F.col("_inc"), F.col("_us"))
-    return pairs.groupBy("point_id", *SERIES).agg(_rate(n, rise, seconds).alias("rate"))
-
-
-def summed_rate_at(samples: DataFrame, points: DataFrame, metric: str, range_: str = "60 seconds") -> DataFrame:
-    """point_id and the sum of the series' rates there; null when no series has a rate."""
-    rates = series_rates_at(samples, points, metric, range_)
-    return rates.groupBy("point_id").agg(F.sum("rate").alias("rate"))
-
-
-def latest_in_range(samples: DataFrame, points: DataFrame, metric: str, range_: str) -> DataFrame:
-    """Per point and series: the latest value in (t - range, t], the largest if several share that time."""
-    size = interval_micros(range_)
-    clean = clean_samples(samples).where(F.col("metric") == metric).withColumn("_us", F.unix_micros("ts"))
-    clean = clean.withColumn("_bucket", F.floor(F.col("_us") / F.lit(size)))
-    t_us = F.unix_micros(F.col("t"))
-    probes = points.select(
-        "point_id", "stack", "t", F.explode(F.array(F.floor(t_us / F.lit(size)), F.floor(t_us / F.lit(size)) - 1)).alias("_bucket")
-    )
-    pairs = clean.join(probes, ["stack", "_bucket"]).where(
-        (F.col("_us") > t_us - F.lit(size)) & (F.col("_us") <= t_us)
-    )
-    return pairs.groupBy("point_id", *SERIES).agg(
-        F.max("_us").alias("_us"), F.max_by("value", F.struct(F.col("_us"), F.col("value"))).alias("value")
-    )
-
-
 def rate_by_label(
     samples: DataFrame,
     metric: str = PRODUCED,
