@@ -41,21 +41,52 @@ def counted_once(events: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def event_counters(events: DataFrame, step: str = "15 seconds") -> DataFrame:
-    """Running total per (stack, instance, metric) at every step from its first to its last event."""
+    """Running total per (stack, instance, metric) at every step from its first to its last event.
+
+    One pass over the events. Amounts are summed per step, with an attempt
+    logged more than once counted once, at its earliest copy.
+    Each non-empty step is then widened to the steps before the next
+    non-empty one, and a running sum over the steps gives the totals.
+    """
     step_us = interval_micros(step)
-    counted = counted_once(events, COUNTER_METRICS)
-    at_step = F.ceil(F.unix_micros("event_ts") / F.lit(step_us)) * F.lit(step_us)
     series = ["stack", "instance", "metric"]
-    per_step = counted.groupBy(*series, at_step.alias("_step")).agg(F.sum("amount").alias("_amount"))
-    spans = per_step.groupBy(*series).agg(F.min("_step").alias("_first"), F.max("_step").alias("_last"))
-    grid = spans.select(
-        *series, F.explode(F.sequence("_first", "_last", F.lit(step_us))).alias("_step")
+    rows = events.where(F.col("metric").isin(COUNTER_METRICS))
+    attempt = F.col("attempt_id")
+    at_step = F.ceil(F.unix_micros("event_ts") / F.lit(step_us)) * F.lit(step_us)
+    # Events without an attempt id are summed per (series, step); an attempt is one group
+    # whatever its copies' times, placed by its earliest copy.
+    grouped = rows.groupBy(
+        F.when(attempt.isNull(), F.col("stack")).alias("_stack"),
+        F.when(attempt.isNull(), F.col("instance")).alias("_instance"),
+        "metric",
+        F.when(attempt.isNull(), at_step).alias("_at"),
+        "attempt_id",
+    ).agg(
+        F.sum("amount").alias("_sum"),
+        F.min_by(F.struct("event_ts", "stack", "instance", "amount"), "event_ts").alias("_first"),
+    )
+    first_step = F.ceil(F.unix_micros("_first.event_ts") / F.lit(step_us)) * F.lit(step_us)
+    by_attempt = grouped.select(
+        F.coalesce(F.col("_stack"), F.col("_first.stack")).alias("stack"),
+        F.coalesce(F.col("_instance"), F.col("_first.instance")).alias("instance"),
+        "metric",
+        F.coalesce(F.col("_at"), first_step).alias("_step"),
+        F.when(attempt.isNull(), F.col("_sum")).otherwise(F.col("_first.amount")).alias("_amount"),
+    )
+    per_step = by_attempt.groupBy(*series, "_step").agg(F.sum("_amount").alias("_amount"))
+    by_step = Window.partitionBy(*series).orderBy("_step")
+    following = F.lead("_step").over(by_step)
+    widened = per_step.withColumn("_until", F.coalesce(following - F.lit(step_us), F.col("_step"))).select(
+        *series,
+        "_step",
+        "_amount",
+        F.explode(F.sequence(F.col("_step"), F.col("_until"), F.lit(step_us))).alias("_ts"),
     )
-    filled = grid.join(per_step, [*series, "_step"], "left")
-    running = F.sum(F.coalesce(F.col("_amount"), F.lit(0.0))).over(
-        Window.partitionBy(*series).orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
+    amount = F.when(F.col("_ts") == F.col("_step"), F.col("_amount")).otherwise(F.lit(0.0))
+    running = F.sum(amount).over(
+        Window.partitionBy(*series).orderBy("_ts").rowsBetween(Window.unboundedPreceding, 0)
     )
-    return filled.select(*series, F.timestamp_micros("_step").alias("ts"), running.alias("total"))
+    return widened.select(*series, F.timestamp_micros("_ts").alias("ts"), running.alias("total"))
 
 
 def histogram_buckets(events: DataFrame, bounds: dict[str, list[float]] | None = None) -> DataFrame:
