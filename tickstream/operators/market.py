@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of, interval_micros
 from tickstream.operators import bars
+from tickstream.session import checkpointed
 
 # The ten exchange pairs the service watches.
 WATCHED_SYMBOLS = [
@@ -233,9 +234,12 @@ def approx_distinct_trades(trades: DataFrame, exact_below: int = 200, rsd: float
     those groups, so small counts carry no sketch error.
     """
     keyed = trades.withColumn("hour", hour_of(F.col("event_time")))
-    sketch = keyed.groupBy("symbol", "hour").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("trade_id", rsd).alias("_estimate"),
+    # One row per (symbol, hour), read by two branches below: materialized once.
+    sketch = checkpointed(
+        keyed.groupBy("symbol", "hour").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.approx_count_distinct("trade_id", rsd).alias("_estimate"),
+        )
     )
     small = sketch.where(F.col("_estimate") < exact_below).select("symbol", "hour")
     small_rows = keyed.join(
