@@ -280,3 +280,38 @@ def test_session_activity_splits_on_gaps(spark):
     out = bars.session_activity(trades(spark.createDataFrame(rows, SCHEMA))).orderBy("session_start").collect()
     got = [(r["session_start"].second + 60 * r["session_start"].minute, r["session_end"].minute * 60 + r["session_end"].second, r["trade_count"], r["active_seconds"]) for r in out]
     assert got == [(0, 180, 2, 60.0), (200, 370, 2, 50.0)]
+
+
+HEALTH_CASES = [
+    # produced/s, processed/s, delay ms, brokers, pipeline, status, strict_status
+    (100, 90, 5000, 1, "healthy", "healthy", "healthy"),
+    (100, 100, 5001, 1, "degraded", "degraded", "degraded"),
+    (100, 89, 10, 1, "degraded", "degraded", "degraded"),
+    (0, 100, 9000, 1, "unhealthy", "unhealthy", "unhealthy"),
+    (100, None, 10, 1, "unhealthy", "unhealthy", "unhealthy"),
+    (100, 100, None, 0, "healthy", "healthy", "degraded"),
+]
+
+
+@pytest.mark.parametrize("case", HEALTH_CASES)
+def test_overall_health_cases(spark, case):
+    produced, processed, delay_ms, brokers, pipeline, status, strict = case
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    samples = []
+    # made-up scrapes for the test: two counter samples 30 s apart give the per-second rate
+    for metric, rate in [("events_produced_total", produced), ("events_processed_total", processed)]:
+        if rate is not None:
+            samples.append((metric, "s1", "p", "i", None, t - dt.timedelta(seconds=45), 1000.0))
+            samples.append((metric, "s1", "p", "i", None, t - dt.timedelta(seconds=15), 1000.0 + rate * 30.0))
+    if delay_ms is not None:
+        samples.append(("stream_processing_delay_seconds", "s1", "c", "i", None, t - dt.timedelta(seconds=5), delay_ms / 1000.0))
+    sample_df = spark.createDataFrame(
+        samples, "metric string, stack string, job string, instance string, le double, ts timestamp, value double"
+    )
+    probes = spark.createDataFrame(
+        [(1, t, "s1", brokers, 1, 1, False, False, None, None, None)],
+        "probe_id long, ts timestamp, stack string, brokers int, topics int, running_apps int, "
+        "kafka_probe_failed boolean, spark_probe_failed boolean, batch_input long, batch_ms long, batch_status string",
+    )
+    row = health.overall_health(sample_df, probes).collect()[0]
+    assert (row["pipeline_status"], row["status"], row["strict_status"]) == (pipeline, status, strict)
