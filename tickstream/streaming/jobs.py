@@ -11,21 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.functions.time import bucket_start
 from tickstream.functions.trade_json import TRADE_FIELDS
 from tickstream.operators import arrival, bars
-from tickstream.operators.parse import trades
+from tickstream.operators.arrival import DEDUPED_COLUMNS
+from tickstream.operators.parse import parse_events, trades
+from tickstream.operators.topic import quarantine_rejects
 from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import wire_records
-from tickstream.streaming import consumer
-from tickstream.streaming.dedupe import DEDUPED, start_dedupe
+from tickstream.streaming import consumer, files
+from tickstream.streaming.dedupe import DEDUPED, first_arrivals, start_dedupe
 from tickstream.streaming.merge import merge_by_key
 from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
 from tickstream.streaming.progress import record_progress
 from tickstream.streaming.sinks import drain, parquet_stream_sink
-from tickstream.streaming.topic import landed_topic_stream
+from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_topic_stream
 
 
 class StreamRun:
@@ -39,7 +42,35 @@ class StreamRun:
         self.checkpoints = join_path(self.root, "checkpoints")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(join_path(self.output, name))
+        """A written output; an empty table of the output's schema when no micro-batch ever ran."""
+        path = join_path(self.output, name)
+        if files.exists(self.spark, path) and any(
+            n.endswith(".parquet") or "=" in n for n in files.list_names(self.spark, path)
+        ):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], output_schema(self.spark, name))
+
+
+def output_schema(spark: SparkSession, name: str) -> StructType:
+    """Schema of a streaming output, derived from its plan over empty input (no data read)."""
+    records = spark.createDataFrame([], LANDED_RECORD_SCHEMA).withColumn(
+        "timestamp", F.col("timestamp").cast("timestamp")
+    )
+    tagged = spark.createDataFrame([], consumer.tagged_schema(spark))
+    tables = {**consumer.CONSUMER_TABLES, **consumer.EXTRA_TABLES}
+    if name in tables:
+        return consumer.closed_windows(tagged, tables[name]).schema
+    builders = {
+        consumer.RAW_EVENTS: lambda: parse_events(records),
+        consumer.QUARANTINE: lambda: quarantine_rejects(records),
+        DEDUPED: lambda: first_arrivals(tagged).select(*DEDUPED_COLUMNS),
+        "wire_records": lambda: records,
+        "replayed_trade_metrics": lambda: bars.trade_metrics(trades(records)),
+        "trade_metrics_merged": lambda: bars.trade_metrics(trades(records)),
+    }
+    if name in builders:
+        return builders[name]().schema
+    raise KeyError(f"unknown streaming output: {name}")
 
 
 def run_consumer(
