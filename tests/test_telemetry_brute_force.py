@@ -115,3 +115,29 @@ def test_histogram_buckets(spark, folder):
     assert set(got) == set(want)
     for key, (cum, n, total) in want.items():
         assert got[key][:2] == (cum, n) and math.isclose(got[key][2], total, rel_tol=1e-9)
+
+
+def test_query_runs_with_restarts(spark, data_dir):
+    # sf0.1 holds crashed runs whose unfinished batches ran again under a new run id
+    folder = os.path.join(data_dir, "sf0.1")
+    polls = load(folder, "query_progress")
+    polls["bt"] = pd.to_datetime(polls.timestamp.str.replace("Z", ""))
+    polls["named"] = polls["name"].notna()
+    batches = polls.sort_values(["bt", "numInputRows", "named"]).groupby(["id", "runId", "batchId"]).tail(1)
+    runs = batches.groupby(["id", "runId"]).agg(
+        first=("batchId", "min"), last=("batchId", "max"), n=("batchId", "size"), started=("bt", "min")
+    ).reset_index()
+    want = {}
+    for run in runs.itertuples():
+        mine = batches[(batches.id == run.id) & (batches.runId == run.runId)]
+        earlier = runs[(runs.id == run.id) & (runs.started < run.started)].runId
+        other = set(batches[(batches.id == run.id) & batches.runId.isin(earlier)].batchId)
+        last = mine.sort_values("batchId").iloc[-1]
+        want[(run.id, run.runId)] = (run.first, run.last, run.n, len(set(mine.batchId) & other), last.exception is not None)
+    got = {
+        (r["id"], r["runId"]): (r["first_batch"], r["last_batch"], r["batches"], r["rerun_batches"], r["ended_with_error"])
+        for r in monitoring.query_runs(spark, folder).collect()
+    }
+    assert got == want
+    assert sum(v[3] for v in want.values()) > 0
+    assert monitoring.failed_batches(spark, folder).count() == int(batches.exception.notna().sum())
