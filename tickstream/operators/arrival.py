@@ -10,7 +10,9 @@ global sort. Records are cut into arrival slices (default one second); the
 maximum of each slice is rolled up per hour, and prefix maxima are taken
 over hours, then over slices within an hour, then over records within a
 slice. Each step is partitioned, and the only unpartitioned window runs
-over one row per hour of history.
+over one row per hour of history. The slice maxima come from a light pass
+that reads only each value's timestamp; that small table is checkpointed so
+the full decode of the records happens once.
 """
 
 from __future__ import annotations
