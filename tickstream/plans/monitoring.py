@@ -221,3 +221,36 @@ FAILED_BATCHES_SQL = BATCH_PROGRESS_SQL.replace(
 FAILED_BATCHES_SQL = (
     "SELECT name, id, \"runId\", \"batchId\", batch_time, exception FROM (" + FAILED_BATCHES_SQL + ")"
 )
+
+COUNTER_RATE_SQL = """
+WITH clean AS (
+  SELECT DISTINCT ON (metric, stack, job, instance, le, ts) metric, stack, job, instance, le, ts, value
+  FROM metric_samples
+  WHERE NOT isnan(value) AND regexp_matches(metric, '(_total|_count|_sum|_bucket)$')
+),
+rises AS (
+  SELECT *, CASE WHEN prev IS NULL THEN 0.0 WHEN value >= prev THEN value - prev ELSE value END AS rise
+  FROM (SELECT *, lag(value) OVER (PARTITION BY metric, stack, job, instance, le ORDER BY ts) AS prev FROM clean)
+),
+framed AS (
+  SELECT metric, stack, job, instance, le, ts,
+         count(*) OVER w AS n, sum(rise) OVER w - first_value(rise) OVER w AS total_rise,
+         epoch_us(ts) - epoch_us(first_value(ts) OVER w) AS span_us
+  FROM rises
+  WINDOW w AS (PARTITION BY metric, stack, job, instance, le ORDER BY ts
+               RANGE BETWEEN INTERVAL '59999999 microseconds' PRECEDING AND CURRENT ROW)
+)
+SELECT metric, stack, job, instance, le, ts,
+       CASE WHEN n >= 2 THEN total_rise / (span_us / 1e6) END AS rate,
+       CASE WHEN n >= 2 THEN total_rise / (span_us / 1e6) * 60 END AS rate_per_minute
+FROM framed
+"""
+
+RATE_SUMMARY_SQL = (
+    "SELECT metric, stack, job, instance, avg(rate) AS mean_rate, max(rate) AS max_rate, count(rate) AS samples "
+    "FROM (" + COUNTER_RATE_SQL + ") "
+    "WHERE metric LIKE '%\\_total' ESCAPE '\\' AND rate IS NOT NULL "
+    "AND ts >= (SELECT max(ts) FROM metric_samples) - INTERVAL '30 minutes' "
+    "AND ts <= (SELECT max(ts) FROM metric_samples) "
+    "GROUP BY metric, stack, job, instance"
+)
