@@ -242,3 +242,91 @@ LARGEST_TRADES_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY quantity DESC, trade_id ASC) AS rank "
     "FROM (" + DEDUPE_TRADES_SQL + ") WHERE quantity IS NOT NULL) WHERE rank <= 10"
 )
+
+_ALL_PARSED = TRADES_SQL.replace(
+    "trades AS (SELECT * FROM parsed WHERE event_time IS NOT NULL)", "trades AS (SELECT * FROM parsed)"
+)
+
+STALE_SYMBOLS_SQL = (
+    TRADES_SQL
+    + """
+SELECT symbol, prev AS gap_start, event_time AS gap_end, epoch_us(event_time - prev) / 1e6 AS gap_seconds
+FROM (
+  SELECT symbol, event_time, lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) AS prev
+  FROM (SELECT DISTINCT symbol, event_time FROM trades
+        WHERE symbol IN ('BTCUSDT', 'ETHUSDT', 'BNBUSDT', 'ADAUSDT', 'SOLUSDT',
+                         'XRPUSDT', 'DOTUSDT', 'DOGEUSDT', 'MATICUSDT', 'LINKUSDT'))
+)
+WHERE epoch_us(event_time - prev) > 300000000
+"""
+)
+
+TRADE_ID_GAPS_SQL = (
+    _ALL_PARSED
+    + """
+SELECT symbol, prev AS after_id, trade_id AS before_id, trade_id - prev - 1 AS missing
+FROM (
+  SELECT symbol, trade_id, lag(trade_id) OVER (PARTITION BY symbol ORDER BY trade_id) AS prev
+  FROM (SELECT DISTINCT symbol, trade_id FROM trades WHERE symbol IS NOT NULL AND trade_id IS NOT NULL)
+)
+WHERE trade_id - prev > 1
+"""
+)
+
+_SEEN_BEFORE = """
+seen AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrival_ts, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
+  FROM trades
+),
+tagged AS (
+  SELECT *, time_bucket(INTERVAL '1 minute', event_time, TIMESTAMP '1970-01-01') AS window_start,
+         seen_before - INTERVAL '1 minute' AS watermark
+  FROM seen
+)
+"""
+
+WATERMARK_TRADES_SQL = (
+    _ALL_PARSED
+    + ","
+    + _SEEN_BEFORE
+    + """
+SELECT topic, "partition", "offset", symbol, trade_id, event_time, window_start, watermark
+FROM tagged
+WHERE event_time IS NOT NULL AND window_start + INTERVAL '1 minute' <= watermark
+"""
+)
+
+LATE_ARRIVAL_PROFILE_SQL = (
+    _ALL_PARSED
+    + ","
+    + _SEEN_BEFORE
+    + """
+SELECT date_trunc('hour', arrival_ts) AS hour, count(*) AS trades,
+       count(*) FILTER (WHERE lag_s > 0) AS behind,
+       count(*) FILTER (WHERE lag_s > 60) AS behind_over_1m,
+       max(lag_s) FILTER (WHERE lag_s > 0) AS max_behind_seconds,
+       count(*) FILTER (WHERE window_start + INTERVAL '1 minute' <= watermark) AS dropped
+FROM (SELECT *, epoch_us(seen_before - event_time) / 1e6 AS lag_s FROM tagged WHERE event_time IS NOT NULL)
+GROUP BY ALL
+"""
+)
+
+DUPLICATE_DELIVERIES_SQL = (
+    _ALL_PARSED.replace("topic, \"partition\", \"offset\", \"timestamp\" AS arrival_ts,",
+                        "topic, \"partition\", \"offset\", \"timestamp\" AS arrival_ts, value,")
+    + """,
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY value ORDER BY arrival_ts, "partition", "offset") AS value_rank,
+         CASE WHEN trade_id IS NOT NULL THEN row_number() OVER (
+           PARTITION BY symbol, trade_id ORDER BY arrival_ts, "partition", "offset") END AS trade_rank
+  FROM trades WHERE symbol IS NOT NULL
+)
+SELECT symbol, date_trunc('hour', arrival_ts) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE value_rank = 1 AND coalesce(trade_rank, 1) = 1) AS first_deliveries,
+       count(*) FILTER (WHERE value_rank > 1) AS exact_repeats,
+       count(*) FILTER (WHERE value_rank = 1 AND trade_rank > 1) AS replays
+FROM ranked GROUP BY ALL
+"""
+)
