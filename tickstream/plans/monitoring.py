@@ -254,3 +254,39 @@ RATE_SUMMARY_SQL = (
     "AND ts <= (SELECT max(ts) FROM metric_samples) "
     "GROUP BY metric, stack, job, instance"
 )
+
+CLASSIFY_MESSAGES_SQL = r"""
+WITH frames AS (
+  SELECT message, received_at, connection,
+         coalesce(CASE WHEN json_valid(message) THEN json_type(message) = 'OBJECT' END, false) AS is_object
+  FROM feed_messages
+),
+typed AS (
+  SELECT *,
+         CASE WHEN is_object THEN json_exists(message, '$.data') END AS has_data,
+         CASE WHEN is_object THEN json_type(message, '$.data') = 'OBJECT' END AS data_object
+  FROM frames
+)
+SELECT message, received_at, connection,
+  CASE
+    WHEN NOT is_object THEN 'invalid_json'
+    WHEN NOT has_data THEN 'ignored'
+    WHEN NOT data_object
+      OR NOT (json_exists(message, '$.data.s') AND json_exists(message, '$.data.p')
+              AND json_exists(message, '$.data.q') AND json_exists(message, '$.data.T')
+              AND json_exists(message, '$.data.m') AND json_exists(message, '$.data.t')) THEN 'missing_field'
+    WHEN NOT (
+           json_type(message, '$.data.p') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+           OR (json_type(message, '$.data.p') = 'VARCHAR' AND (
+                 regexp_full_match(message ->> '$.data.p', '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                 OR regexp_full_match(lower(message ->> '$.data.p'), '\s*[+-]?(nan|inf|infinity)\s*'))))
+      OR NOT (
+           json_type(message, '$.data.q') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+           OR (json_type(message, '$.data.q') = 'VARCHAR' AND (
+                 regexp_full_match(message ->> '$.data.q', '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                 OR regexp_full_match(lower(message ->> '$.data.q'), '\s*[+-]?(nan|inf|infinity)\s*'))))
+      THEN 'bad_number'
+    ELSE 'ok'
+  END AS outcome
+FROM typed
+"""

@@ -330,3 +330,32 @@ SELECT symbol, date_trunc('hour', arrival_ts) AS hour, count(*) AS records,
 FROM ranked GROUP BY ALL
 """
 )
+
+QUARANTINE_REJECTS_SQL = r"""
+WITH raw AS (SELECT topic, "partition", "offset", key, value, try(decode(value)) AS v FROM wire_records),
+checked AS (
+  SELECT *,
+    CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN NOT coalesce(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' END, false) THEN 'invalid_json'
+      WHEN coalesce(json_type(v, '$.event_id'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.event_type'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.symbol'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.price'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.quantity'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.trade_time'), 'NULL') = 'NULL'
+        OR coalesce(json_type(v, '$.timestamp'), 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN json_type(v, '$.event_id') <> 'VARCHAR' OR json_type(v, '$.event_type') <> 'VARCHAR'
+        OR json_type(v, '$.symbol') <> 'VARCHAR' OR json_type(v, '$.timestamp') <> 'VARCHAR'
+        OR json_type(v, '$.price') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+        OR json_type(v, '$.quantity') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+        OR json_type(v, '$.trade_time') NOT IN ('BIGINT', 'UBIGINT')
+        OR coalesce(json_type(v, '$.trade_id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(v, '$.buyer_is_maker'), 'NULL') NOT IN ('NULL', 'BOOLEAN') THEN 'bad_type'
+      WHEN NOT regexp_full_match(v ->> '$.timestamp',
+             '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN 'bad_timestamp'
+    END AS reason
+  FROM raw
+)
+SELECT topic, "partition", "offset", try(decode(key)) AS key, v AS value, reason FROM checked WHERE reason IS NOT NULL
+"""
