@@ -290,3 +290,15 @@ SELECT message, received_at, connection,
   END AS outcome
 FROM typed
 """
+
+INGEST_RECONCILIATION_SQL = (
+    "SELECT date_trunc('hour', received_at) AS hour, count(*) AS total, "
+    "count(*) FILTER (WHERE outcome = 'ok') AS ok, count(*) FILTER (WHERE outcome = 'ignored') AS ignored, "
+    "count(*) FILTER (WHERE outcome = 'invalid_json') AS invalid_json, "
+    "count(*) FILTER (WHERE outcome = 'missing_field') AS missing_field, "
+    "count(*) FILTER (WHERE outcome = 'bad_number') AS bad_number, "
+    "count(*) FILTER (WHERE CASE WHEN outcome = 'ok' THEN upper(message ->> '$.data.s') END IN ("
+    "'BTCUSDT', 'ETHUSDT', 'BNBUSDT', 'ADAUSDT', 'SOLUSDT', 'XRPUSDT', 'DOTUSDT', 'DOGEUSDT', 'MATICUSDT', 'LINKUSDT'"
+    ")) AS published "
+    "FROM (" + CLASSIFY_MESSAGES_SQL + ") GROUP BY ALL"
+)
