@@ -302,3 +302,26 @@ INGEST_RECONCILIATION_SQL = (
     ")) AS published "
     "FROM (" + CLASSIFY_MESSAGES_SQL + ") GROUP BY ALL"
 )
+
+QUERY_RUNS_SQL = (
+    "WITH b AS (" + BATCH_PROGRESS_SQL + """),
+runs AS (
+  SELECT id, "runId", min(name) AS name, min("batchId") AS first_batch, max("batchId") AS last_batch,
+         count(*) AS batches, min(batch_time) AS started, max(batch_time) AS ended,
+         arg_max(failed, "batchId") AS ended_with_error
+  FROM b GROUP BY id, "runId"
+),
+reruns AS (
+  SELECT b1.id, b1."runId", count(DISTINCT b1."batchId") AS rerun_batches
+  FROM b b1
+  JOIN runs r1 ON b1.id = r1.id AND b1."runId" = r1."runId"
+  JOIN b b2 ON b1.id = b2.id AND b1."batchId" = b2."batchId" AND b1."runId" <> b2."runId"
+  JOIN runs r2 ON b2.id = r2.id AND b2."runId" = r2."runId"
+  WHERE r2.started < r1.started
+  GROUP BY b1.id, b1."runId"
+)
+SELECT name, runs.id, runs."runId", first_batch, last_batch, batches, started, ended,
+       coalesce(rerun_batches, 0) AS rerun_batches, ended_with_error
+FROM runs LEFT JOIN reruns ON runs.id = reruns.id AND runs."runId" = reruns."runId"
+"""
+)
