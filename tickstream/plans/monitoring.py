@@ -325,3 +325,41 @@ SELECT name, runs.id, runs."runId", first_batch, last_batch, batches, started, e
 FROM runs LEFT JOIN reruns ON runs.id = reruns.id AND runs."runId" = reruns."runId"
 """
 )
+
+HISTOGRAM_BUCKETS_SQL = """
+WITH wanted AS (
+  SELECT * FROM meter_events WHERE metric IN ('event_production_latency_seconds', 'batch_size_events')
+),
+observed AS (
+  SELECT stack, instance, metric, amount FROM wanted WHERE attempt_id IS NULL
+  UNION ALL
+  SELECT stack, instance, metric, amount FROM (
+    SELECT DISTINCT ON (attempt_id, metric) * FROM wanted WHERE attempt_id IS NOT NULL
+    ORDER BY attempt_id, metric, event_ts
+  )
+),
+bounds(metric, le) AS (
+  VALUES
+    ('event_production_latency_seconds', 0.005), ('event_production_latency_seconds', 0.01),
+    ('event_production_latency_seconds', 0.025), ('event_production_latency_seconds', 0.05),
+    ('event_production_latency_seconds', 0.075), ('event_production_latency_seconds', 0.1),
+    ('event_production_latency_seconds', 0.25), ('event_production_latency_seconds', 0.5),
+    ('event_production_latency_seconds', 0.75), ('event_production_latency_seconds', 1.0),
+    ('event_production_latency_seconds', 2.5), ('event_production_latency_seconds', 5.0),
+    ('event_production_latency_seconds', 7.5), ('event_production_latency_seconds', 10.0),
+    ('event_production_latency_seconds', 'Infinity'::DOUBLE),
+    ('batch_size_events', 100.0), ('batch_size_events', 500.0), ('batch_size_events', 1000.0),
+    ('batch_size_events', 2500.0), ('batch_size_events', 5000.0), ('batch_size_events', 10000.0),
+    ('batch_size_events', 'Infinity'::DOUBLE)
+),
+totals AS (
+  SELECT stack, instance, metric, count(*) AS observation_count, sum(amount) AS observation_sum
+  FROM observed GROUP BY ALL
+)
+SELECT t.stack, t.instance, t.metric, CAST(b.le AS DOUBLE) AS le,
+       (SELECT count(*) FROM observed o
+        WHERE o.stack = t.stack AND o.instance = t.instance AND o.metric = t.metric AND o.amount <= b.le
+       ) AS cumulative_count,
+       t.observation_count, t.observation_sum
+FROM totals t JOIN bounds b ON t.metric = b.metric
+"""
