@@ -363,3 +363,31 @@ SELECT t.stack, t.instance, t.metric, CAST(b.le AS DOUBLE) AS le,
        t.observation_count, t.observation_sum
 FROM totals t JOIN bounds b ON t.metric = b.metric
 """
+
+EVENT_COUNTERS_SQL = """
+WITH wanted AS (
+  SELECT * FROM meter_events
+  WHERE metric IN ('events_produced_total', 'events_failed_total', 'events_processed_total',
+                   'events_processing_errors_total')
+),
+counted AS (
+  SELECT stack, instance, metric, event_ts, amount FROM wanted WHERE attempt_id IS NULL
+  UNION ALL
+  SELECT stack, instance, metric, event_ts, amount FROM (
+    SELECT DISTINCT ON (attempt_id, metric) * FROM wanted WHERE attempt_id IS NOT NULL
+    ORDER BY attempt_id, metric, event_ts
+  )
+),
+stepped AS (
+  SELECT *, CAST(ceil(epoch_us(event_ts) / 15000000.0) AS BIGINT) * 15000000 AS step_us FROM counted
+),
+spans AS (SELECT stack, instance, metric, min(step_us) AS lo, max(step_us) AS hi FROM stepped GROUP BY ALL),
+grid AS (
+  SELECT stack, instance, metric, unnest(range(lo, hi + 15000000, 15000000)) AS step_us FROM spans
+),
+sums AS (SELECT stack, instance, metric, step_us, sum(amount) AS amount FROM stepped GROUP BY ALL)
+SELECT g.stack, g.instance, g.metric, make_timestamp(g.step_us) AS ts,
+       sum(coalesce(s.amount, 0)) OVER (PARTITION BY g.stack, g.instance, g.metric ORDER BY g.step_us
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+FROM grid g LEFT JOIN sums s USING (stack, instance, metric, step_us)
+"""
