@@ -69,18 +69,19 @@ def _star(links: DataFrame) -> DataFrame:
     return small.select(F.col("x.b").alias("a"), F.col("x.low").alias("b")).filter(F.col("a") != F.col("b")).distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("n"), F.lit(1).alias("up")), F.struct(F.col("b").alias("n"), F.lit(0).alias("up")))).alias("x"))
+    return ends.groupBy("x.n").agg(F.sum("x.up").alias("up"), F.count("*").alias("all")).filter("up > 0 AND all > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For every node that isn't its component's smallest: the node and that smallest node (``a``, ``b``).
 
     ``links``: pairs of numbers in columns a and b, in either order, repeated or not. Tasks first join what they hold;
-    the stars left are then merged over all tasks, written after each round, until a round changes nothing.
+    the stars left are then merged over all tasks, and written after each round, until only stars are left.
     """
     now = saved(links.select("a", "b").filter("a != b").mapInArrow(_contract, "a long, b long").distinct(), "links")
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before, after = None, mark(now)
-    while before != after:
-        if not after[0]:
-            break
+    while not _only_stars(now):
         now = saved(_star(now), "links")
-        before, after = after, mark(now)
     return now

@@ -26,23 +26,32 @@ BANDS, ROWS = 6, 3
 BLOCK = 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = {n: np.uint64(pow(int(_MIX), n, 1 << 64)) for n in range(SHINGLE)}
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of band keys for each line; all lines have at least ``SHINGLE`` characters."""
+def group_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all groups of ``SHINGLE`` neighbouring characters, and where each line's begin and end.
+
+    All lines have at least ``SHINGLE`` characters.
+    """
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
     ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
     hashes, n = codes, 1
     while n < SHINGLE:  # from groups of n characters to groups of 2n
-        hashes, n = hashes[:-n] * _MIX ** np.uint64(n) + hashes[n:], 2 * n
-    hashes = ((hashes ^ (hashes >> np.uint64(29))) * _MIX >> np.uint64(32)).astype(np.uint32)
+        hashes, n = hashes[:-n] * _POWERS[n] + hashes[n:], 2 * n
     # Between a line's last group and the next line's first are groups that belong to neither.
-    bounds = np.stack([np.r_[0, ends[:-1]], ends - SHINGLE + 1], axis=1).ravel()
+    return hashes, np.stack([np.r_[0, ends[:-1]], ends - SHINGLE + 1], axis=1)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of band keys for each line."""
+    hashes, bounds = group_hashes(lines)
+    hashes = ((hashes ^ (hashes >> np.uint64(29))) * _MIX >> np.uint64(32)).astype(np.uint32)
     factors = np.random.default_rng(1).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     keys = np.zeros((len(lines), BANDS), np.uint64)
     hashes = np.append(hashes, np.uint32(0))  # so that the last bound lies inside
     for i, factor in enumerate(factors):
-        least = np.minimum.reduceat(hashes * factor, bounds)[::2]
+        least = np.minimum.reduceat(hashes * factor, bounds.ravel())[::2]
         band = keys[:, i // ROWS]
         band += least + np.uint64(i)
         band *= _MIX
@@ -119,7 +128,8 @@ def candidate_groups(keyed: DataFrame) -> DataFrame:
 
 def similar_lines(lines: list[tuple[int, str]], least: float) -> Iterator[tuple[int, int]]:
     """Links that connect all lines with a Jaccard similarity of at least ``least``. What is linked isn't compared again."""
-    left = [(i, {t[k : k + SHINGLE] for k in range(len(t) - SHINGLE + 1)}) for i, t in lines]
+    hashes, bounds = group_hashes([t for _, t in lines])
+    left = [(i, set(hashes[a:b].tolist())) for (i, _), (a, b) in zip(lines, bounds.tolist(), strict=True)]
     while len(left) > 1:
         first, *left = left
         fresh = [first]
@@ -165,7 +175,7 @@ def line_links(docs: DataFrame, lines: DataFrame, least: float = 0.8) -> DataFra
         now = None
 
         def links() -> pa.RecordBatch:
-            found = list(similar_lines(held, least))
+            found = list(similar_lines(held, least)) if held else []
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
         for batch in batches:
