@@ -61,9 +61,18 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """The JSON object that a text is, read by ``schema``; null for any other text, such as an object with text after it.
+
+    The parser stops at the end of the first value. As an array's only element, the object must be all there is.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 def parse_trade(value_text: Column) -> Column:
     """Struct of the nine trade fields; all null when the text is not a JSON object."""
-    return F.from_json(value_text, TRADE_SCHEMA, JSON_OPTIONS)
+    return json_object(value_text, TRADE_SCHEMA.simpleString())
 
 
 STRING_FIELDS = ["event_id", "event_type", "symbol", "timestamp"]

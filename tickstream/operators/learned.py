@@ -108,6 +108,7 @@ def price_anomaly_alerts(
     alerts when its z-score exceeds the threshold and enough history exists.
     """
     returns = bars.price_returns(trades, bars.ONE_MINUTE).where(F.col("price_change_pct").isNotNull())
+    departure = F.col("price_change_pct") - F.col("baseline_mean_pct")
     history = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(-lookback_minutes, -1)
     scored = (
         returns.withColumn("baseline_mean_pct", F.avg("price_change_pct").over(history))
@@ -115,7 +116,11 @@ def price_anomaly_alerts(
         .withColumn("history_windows", F.count("price_change_pct").over(history))
         .withColumn(
             "zscore",
-            F.try_divide(F.col("price_change_pct") - F.col("baseline_mean_pct"), F.col("baseline_stddev_pct")),
+            # After a flat history any other return is infinitely many deviations away.
+            F.when(
+                F.col("baseline_stddev_pct") == 0,
+                F.when(departure == 0, 0.0).otherwise(F.signum(departure) * F.lit(float("inf"))),
+            ).otherwise(F.try_divide(departure, F.col("baseline_stddev_pct"))),
         )
     )
     alerts = scored.where(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of, interval_micros
 from tickstream.operators import bars
-from tickstream.session import checkpointed
 
 # The ten exchange pairs the service watches.
 WATCHED_SYMBOLS = [
@@ -226,36 +225,13 @@ def approx_price_quantiles(trades: DataFrame) -> DataFrame:
     return out.select("symbol", "hour", "trades", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def approx_distinct_trades(trades: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trades(trades: DataFrame) -> DataFrame:
     """Estimated distinct trade ids per symbol and hour next to the exact record count.
 
-    A HyperLogLog++ sketch gives the estimate. Groups whose estimate is small
-    are counted exactly instead, with a distinct aggregation restricted to
-    those groups, so small counts carry no sketch error.
+    One theta sketch per group: exact up to its 16,384 entries, within about 1% beyond.
     """
-    keyed = trades.withColumn("hour", hour_of(F.col("event_time")))
-    # One row per (symbol, hour), read by two branches below: materialized once.
-    sketch = checkpointed(
-        keyed.groupBy("symbol", "hour").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.approx_count_distinct("trade_id", rsd).alias("_estimate"),
-        )
-    )
-    small = sketch.where(F.col("_estimate") < exact_below).select("symbol", "hour")
-    small_rows = keyed.join(
-        small, (keyed["symbol"].eqNullSafe(small["symbol"])) & (keyed["hour"] == small["hour"]), "left_semi"
-    )
-    exact = (
-        small_rows.where(F.col("trade_id").isNotNull())
-        .select("symbol", "hour", "trade_id")
-        .distinct()
-        .groupBy("symbol", "hour")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(
-        exact, (sketch["symbol"].eqNullSafe(exact["symbol"])) & (sketch["hour"] == exact["hour"]), "left"
-    )
-    distinct = F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
-        F.col("_estimate")
-    )
-    return joined.select(sketch["symbol"], sketch["hour"], "records", distinct.cast("long").alias("distinct_trades"))
+    sketch = F.theta_sketch_agg("trade_id", 14)
+    return trades.groupBy("symbol", hour_of(F.col("event_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("distinct_trades"),
+    )
\ No newline at end of file

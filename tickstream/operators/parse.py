@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.trade_json import (
-    JSON_OPTIONS,
+    json_object,
     TRADE_FIELDS,
     instant_from_text,
     parse_trade,
@@ -60,8 +60,10 @@ def trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def trades_on_exchange_time(records: DataFrame) -> DataFrame:
     """Parsed rows timed by the exchange's trade_time (epoch ms) instead of the producer's clock."""
-    parsed = decode(records, with_key=False).where(F.col("trade_time").isNotNull())
-    return parsed.withColumn("event_time", F.timestamp_millis(F.col("trade_time")))
+    parsed = decode(records, with_key=False)
+    # Times beyond the year 9999, such as epoch nanoseconds, are no times.
+    in_range = F.abs(F.col("trade_time")) < 253_402_300_800_000
+    return parsed.withColumn("event_time", F.when(in_range, F.timestamp_millis(F.col("trade_time")))).where(F.col("event_time").isNotNull())
 
 
 def event_times(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -72,5 +74,5 @@ def event_times(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fraction of the cost, for passes that need nothing else.
     """
     keep = list(keep or [])
-    stamp = F.from_json(F.col("value").cast("string"), "timestamp string", JSON_OPTIONS)["timestamp"]
+    stamp = json_object(F.col("value").cast("string"), "struct<timestamp:string>")["timestamp"]
     return records.select(*keep, instant_from_text(stamp).alias("event_time"))

@@ -20,11 +20,9 @@ def batch_progress(progress: DataFrame, with_exception: bool = False) -> DataFra
     payload = ["name", "batch_time", "numInputRows", "durationMs", "exception"]
     # Latest poll wins, then the larger row count; among identical polls one that carries a name.
     order = F.struct(F.col("batch_time"), F.col("numInputRows"), F.col("name").isNotNull())
-    chosen = ranked.groupBy(*BATCH_KEY).agg(
-        F.max_by(F.struct(*payload), order).alias("_row"), F.max("name").alias("_any_name")
-    )
+    chosen = ranked.groupBy(*BATCH_KEY).agg(F.max_by(F.struct(*payload), order).alias("_row"))
     out = chosen.select(
-        F.coalesce(F.col("_row.name"), F.col("_any_name")).alias("name"),
+        F.col("_row.name").alias("name"),
         *BATCH_KEY,
         F.col("_row.batch_time").alias("batch_time"),
         F.coalesce(F.col("_row.numInputRows"), F.lit(0)).alias("input_rows"),

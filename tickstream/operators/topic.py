@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of
 from tickstream.functions.trade_json import (
-    JSON_OPTIONS,
+    json_object,
     REQUIRED_FIELDS,
     TRADE_FIELDS,
     instant_from_text,
@@ -54,7 +54,7 @@ def _value_text() -> Column:
 
 def key_set(value_text: Column) -> Column:
     """Sorted, comma-joined distinct top-level keys of a JSON object; '<invalid>' otherwise."""
-    keys = F.map_keys(F.from_json(value_text, "map<string,string>", JSON_OPTIONS))
+    keys = F.array_distinct(F.map_keys(json_object(value_text, "map<string,string>")))
     return F.coalesce(F.array_join(F.array_sort(keys), ","), F.lit(INVALID_KEY_SET))
 
 
@@ -76,7 +76,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     not read as an ISO-8601 instant). Values are never range-checked.
     """
     text = _value_text()
-    raw = F.from_json(text, "map<string,string>", JSON_OPTIONS)
+    raw = json_object(text, "map<string,string>")
     typed = parse_trade(text)
     staged = records.select(
         "*", F.inline(F.array(F.struct(raw.alias("_raw"), typed.alias("_t"), text.alias("_text"))))

@@ -167,11 +167,10 @@ WITH polls AS (
   SELECT *, CAST(strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AS batch_time FROM query_progress
 ),
 chosen AS (
-  SELECT id, "runId", "batchId", arg_max(polls, (batch_time, "numInputRows", name IS NOT NULL)) AS r,
-         max(name) AS any_name
+  SELECT id, "runId", "batchId", arg_max(polls, (batch_time, "numInputRows", name IS NOT NULL)) AS r
   FROM polls GROUP BY ALL
 )
-SELECT coalesce(r.name, any_name) AS name, id, "runId", "batchId", r.batch_time AS batch_time,
+SELECT r.name AS name, id, "runId", "batchId", r.batch_time AS batch_time,
        coalesce(r."numInputRows", 0) AS input_rows,
        r."durationMs"['triggerExecution'] / 1000.0 AS delay_seconds,
        r.exception IS NOT NULL AS failed

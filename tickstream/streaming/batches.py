@@ -52,6 +52,21 @@ def commit_batch(rows: DataFrame, table: str, batch_id: int) -> None:
         files.delete_own(spark, staged)
 
 
+def commit_folder(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Publish a micro-batch of any size at once: staged as many files, then renamed into the table as one folder.
+
+    The folder also marks the batch as done. Readers need ``recursiveFileLookup``, and the file system atomic renames.
+    """
+    spark = rows.sparkSession
+    target = join_path(table, f"b{batch_id:012d}")
+    if files.exists(spark, target):
+        return
+    staged = join_path(table, "_staging", f"{batch_id}-{uuid.uuid4().hex[:12]}")
+    rows.write.mode("error").parquet(staged)
+    if not files.rename(spark, staged, target):
+        raise RuntimeError(f"could not publish {staged} as {target}")
+
+
 def write_scalar(spark: SparkSession, folder: str, batch_id: int, value: int | None) -> None:
     """Keep one small number per batch (for example the largest event time so far).
 

@@ -32,7 +32,7 @@ from tickstream.operators.arrival import arrival_event_times, decode_with_arriva
 from tickstream.operators.parse import parse_events
 from tickstream.operators.topic import quarantine_rejects
 from tickstream.session import join_path
-from tickstream.streaming.batches import commit_batch, read_scalar_before, write_scalar
+from tickstream.streaming.batches import commit_folder, read_scalar_before, write_scalar
 from tickstream.streaming.sinks import DEFAULT_TRIGGER, parquet_stream_sink
 from tickstream.streaming.files import make_dirs
 from tickstream.streaming.topic import LANDED_RECORD_SCHEMA
@@ -86,10 +86,9 @@ class TradeTagger:
         tagged = seen.withColumn("watermark", shift(F.col("seen_before"), self.delay, sign=-1)).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         ).drop("seen_before")
-        # One file per micro-batch: a single rename makes the whole batch visible at
-        # once, so a windowed table never admits part of a batch and advances its
-        # watermark past trades still to come. The trigger limit bounds the file.
-        commit_batch(tagged.repartition(1), self.table, batch_id)
+        # One rename makes the whole batch visible at once, so a windowed table never admits
+        # part of a batch and advances its watermark past trades still to come.
+        commit_folder(tagged, self.table, batch_id)
         batch_max = arrival_event_times(batch).agg(F.max(F.unix_micros("event_time"))).first()[0]
         batch.unpersist()
         newest = max([v for v in (carried_us, batch_max) if v is not None], default=None)
@@ -126,7 +125,7 @@ def tagged_stream(spark: SparkSession, output_root: str) -> DataFrame:
     """The tagged trades as a file stream; the folder is created if the tagger has not written yet."""
     table = join_path(output_root, TAGGED)
     make_dirs(spark, table)
-    return spark.readStream.schema(tagged_schema(spark)).parquet(table)
+    return spark.readStream.schema(tagged_schema(spark)).option("recursiveFileLookup", "true").parquet(table)
 
 
 def tick(spark: SparkSession, output_root: str) -> None:

@@ -1,10 +1,10 @@
 """Streaming removal of repeated deliveries: the first arrival of each (symbol, trade_id).
 
 The tagged trades stream into a grouped ``min_by`` over arrival order in
-update mode; Spark's state store keeps one entry per key. Because arrivals
-only move forward, a key's first arrival never changes once seen, so the
-``foreachBatch`` writer keeps only keys whose first row came from tagging
-batches newer than any seen before, and each key is written exactly once.
+update mode; Spark's state store keeps one entry per key. The
+``foreachBatch`` writer keeps only keys of which no row came from a tagging
+batch seen before, so each key is written exactly once, even if a copy with
+an earlier broker time lands later.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ DEDUPED = "deduped_trades"
 
 def first_arrivals(tagged: DataFrame) -> DataFrame:
     rows = tagged.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    payload = [c for c in DEDUPED_COLUMNS if c not in ("symbol", "trade_id")] + ["batch_id"]
+    payload = [c for c in DEDUPED_COLUMNS if c not in ("symbol", "trade_id")]
     grouped = rows.groupBy("symbol", "trade_id").agg(
         F.min_by(F.struct(*payload), F.struct(*arrival_order())).alias("_first"),
+        F.min("batch_id").alias("_earliest_batch"),
         F.max("batch_id").alias("_latest_batch"),
     )
     return grouped.select(
         "symbol",
         "trade_id",
-        *[F.col(f"_first.{c}").alias(c) for c in payload if c != "batch_id"],
-        F.col("_first.batch_id").alias("_first_batch"),
+        *[F.col(f"_first.{c}").alias(c) for c in payload],
+        "_earliest_batch",
         "_latest_batch",
     )
 
@@ -45,7 +46,7 @@ class FirstArrivalWriter:
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         seen = read_scalar_before(spark, self.state, batch_id)
-        fresh = updated if seen is None else updated.where(F.col("_first_batch") > F.lit(seen))
+        fresh = updated if seen is None else updated.where(F.col("_earliest_batch") > F.lit(seen))
         commit_batch(fresh.select(*DEDUPED_COLUMNS), self.table, batch_id)
         latest = updated.agg(F.max("_latest_batch")).first()[0]
         newest = max([v for v in (seen, latest) if v is not None], default=None)

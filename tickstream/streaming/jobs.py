@@ -80,12 +80,13 @@ def run_consumer(
     run: StreamRun | None = None,
     raw: bool = True,
     max_files_per_trigger: int | None = None,
+    tag: bool = True,
 ) -> StreamRun:
     """Drain the consumer over landed topic records: raw archive, tagging, then windowed tables."""
     run = run or StreamRun(spark, "consumer")
     names = list(consumer.CONSUMER_TABLES) if tables is None else tables
     records = landed_topic_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    first = [consumer.start_tagger(records, run.output, run.checkpoints, available_now=True)]
+    first = [consumer.start_tagger(records, run.output, run.checkpoints, available_now=True)] if tag else []
     if raw:
         first.append(consumer.start_raw_archive(records, run.output, run.checkpoints, available_now=True))
     drain(first)
@@ -135,7 +136,7 @@ def vwap_bars_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_events_archive(spark: SparkSession, folder: str) -> DataFrame:
-    run = run_consumer(spark, folder, tables=[], raw=True)
+    run = run_consumer(spark, folder, tables=[], raw=True, tag=False)
     return run.table(consumer.RAW_EVENTS)
 
 
@@ -178,7 +179,7 @@ def replay_history_archive(spark: SparkSession, folder: str, length: str = "1 mi
     The replay reads the archive, not the topic, under its own checkpoint,
     with a one-minute watermark; windows close as the replay's watermark passes.
     """
-    run = run_consumer(spark, folder, tables=[], raw=True)
+    run = run_consumer(spark, folder, tables=[], raw=True, tag=False)
     archive = join_path(run.output, consumer.RAW_EVENTS)
     schema = run.table(consumer.RAW_EVENTS).schema
     replay = spark.readStream.schema(schema).parquet(archive).where(F.col("event_time").isNotNull())
@@ -262,6 +263,7 @@ def _wait_for_batches(query, batches: int, timeout_s: float = 120.0) -> None:
         if not query.isActive:
             return
         time.sleep(0.2)
+    raise TimeoutError(f"streaming query {query.name} ran fewer than {batches} batches in {timeout_s} s")
 
 
 def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batches: int = 1) -> DataFrame:
