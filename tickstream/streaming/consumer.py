@@ -1,6 +1,8 @@
 """The consumer: topic records to the raw archive and windowed trade tables.
 
-Two stages keep late-trade handling exact and independent of trigger sizes:
+Two stages handle late trades by arrival order. Micro-batches must follow broker
+time for that: when partitions are read at different paces, a trade can count as
+late because another partition's later trades came in an earlier micro-batch.
 
 1. ``TradeTagger`` (``foreachBatch``) parses each micro-batch and gives every
    record its watermark: the largest event time of all records that arrived
