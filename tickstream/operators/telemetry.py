@@ -131,13 +131,10 @@ def success_rate(samples: DataFrame) -> DataFrame:
 def rate_summary(samples: DataFrame, minutes: int = 30) -> DataFrame:
     """Mean and largest one-minute rate of each _total series over the last minutes of data."""
     end = samples.agg(F.max("ts")).first()[0]
-    rates = counter_rate(samples).where(F.col("metric").endswith("_total") & F.col("rate").isNotNull())
-    if end is None:
-        recent = rates.limit(0)
-    else:
-        recent = rates.where(
-            (F.col("ts") <= F.lit(end)) & (F.col("ts") >= F.lit(end) - F.make_dt_interval(mins=F.lit(minutes)))
-        )
+    since = F.lit(end).cast("timestamp") - F.make_dt_interval(mins=F.lit(minutes))
+    # A rate looks back one minute, so that no earlier sample matters.
+    needed = samples.where(F.col("metric").endswith("_total") & (F.col("ts") >= since - F.expr("INTERVAL 1 MINUTE")))
+    recent = counter_rate(needed).where(F.col("rate").isNotNull() & (F.col("ts") >= since))
     return recent.groupBy("metric", "stack", "job", "instance").agg(
         F.avg("rate").alias("mean_rate"), F.max("rate").alias("max_rate"), F.count("rate").alias("samples")
     )
