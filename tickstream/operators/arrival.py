@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of, interval_micros, seconds_between, shift
-from tickstream.operators.parse import decode, event_times, parse_events
+from tickstream.operators.parse import decode, event_times
 from tickstream.session import checkpointed
 
 ARRIVAL_COLUMNS = ["topic", "partition", "offset", "arrival_ts"]
@@ -239,8 +239,3 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_kind") == "exact", 1)).alias("exact_repeats"),
         F.count(F.when(F.col("_kind") == "replay", 1)).alias("replays"),
     )
-
-
-def archive_rows(records: DataFrame) -> DataFrame:
-    """parse_events with the arrival columns kept, for callers that need both."""
-    return parse_events(with_arrival(records), keep=ARRIVAL_COLUMNS)

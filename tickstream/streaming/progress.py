@@ -9,8 +9,6 @@ runs.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,8 +58,3 @@ def record_progress(spark: SparkSession, queries: list[StreamingQuery], output_r
         spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
             join_path(output_root, "query_progress")
         )
-
-
-def progress_json(query: StreamingQuery) -> str:
-    """The latest progress event of a query as JSON text, for logs."""
-    return json.dumps(query.lastProgress or {})
