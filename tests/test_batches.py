@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from tickstream.streaming.batches import batch_done, commit_batch
+from tickstream.streaming.batches import commit_folder, read_note_before, write_note
 
 
 def _rows(spark, n):
@@ -11,25 +11,23 @@ def _rows(spark, n):
 
 
 def _count(spark, table):
-    return spark.read.parquet(table).count()
+    return spark.read.option("recursiveFileLookup", "true").parquet(table).count()
 
 
 def test_rerun_of_done_batch_writes_nothing(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="commit-"), "t")
-    commit_batch(_rows(spark, 10), table, 0)
-    commit_batch(_rows(spark, 10), table, 0)
-    assert batch_done(spark, table, 0) and _count(spark, table) == 10
+    commit_folder(_rows(spark, 10), table, 0)
+    commit_folder(_rows(spark, 10), table, 0)
+    assert _count(spark, table) == 10
 
 
-def test_crash_after_staging_finishes_the_moves(spark):
+def test_crash_before_the_rename_writes_again(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="commit-"), "t")
     staged = os.path.join(table, "_staging", "0-earlier")
     _rows(spark, 10).write.parquet(staged)
-    parts = sorted(p for p in os.listdir(staged) if p.startswith("part-"))
-    # the earlier attempt moved one file before it stopped
-    os.rename(os.path.join(staged, parts[0]), os.path.join(table, "b000000000000-" + parts[0]))
-    commit_batch(_rows(spark, 10), table, 0)
+    commit_folder(_rows(spark, 10), table, 0)
     assert _count(spark, table) == 10
+    assert os.path.isdir(staged)  # left in place: this attempt did not make it
 
 
 def test_crash_during_staging_restages(spark):
@@ -37,6 +35,14 @@ def test_crash_during_staging_restages(spark):
     staged = os.path.join(table, "_staging", "0-earlier")
     _rows(spark, 10).write.parquet(staged)
     os.remove(os.path.join(staged, "_SUCCESS"))  # the earlier write never completed
-    commit_batch(_rows(spark, 10), table, 0)
+    commit_folder(_rows(spark, 10), table, 0)
     assert _count(spark, table) == 10
-    assert os.path.isdir(staged)  # left in place: this attempt did not make it
+    assert os.path.isdir(staged)
+
+
+def test_the_latest_finished_note_counts(spark):
+    notes = os.path.join(tempfile.mkdtemp(prefix="notes-"), "n")
+    assert read_note_before(spark, notes, 0) is None
+    write_note(spark, notes, 0, {"n": 1})
+    write_note(spark, notes, 3, {"n": 2})
+    assert read_note_before(spark, notes, 3) == {"n": 1} and read_note_before(spark, notes, 4) == {"n": 2}

@@ -1,21 +1,42 @@
-"""Upsert by key into a Parquet table: replace, insert, keep, and idempotent on rerun."""
+"""Upsert by key into a Parquet table: replace, insert, keep, idempotent on rerun, and open to further appends."""
 
 import os
 import tempfile
 
-from tickstream.streaming.merge import merge_by_key
+from tests.landed import land
+from tickstream.plans.trade_history import trade_metrics
+from tickstream.streaming import jobs
+from tickstream.streaming.merge import merge_by_key, read_merged
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: (t[0], t[1] or ""))
 
 
 def test_merge_replaces_inserts_and_keeps(spark):
     folder = tempfile.mkdtemp(prefix="merge-")
     table = os.path.join(folder, "bars")
     spark.createDataFrame([(1, "A", 10), (2, "A", 20), (1, None, 5)], "w int, s string, n int").write.parquet(table)
+    files = sorted(os.listdir(table))
     updates = spark.createDataFrame([(2, "A", 21), (3, "B", 30), (1, None, 6)], "w int, s string, n int")
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=lambda t: (t[0], t[1] or ""))
 
     first = rows(merge_by_key(spark, table, updates, ["w", "s"]))
     assert first == sorted([(1, "A", 10), (2, "A", 21), (3, "B", 30), (1, None, 6)], key=lambda t: (t[0], t[1] or ""))
     second = rows(merge_by_key(spark, table, updates, ["w", "s"]))
     assert second == first
-    assert any(name.startswith("_replaced-bars-") for name in os.listdir(folder))
+    assert sorted(os.listdir(table)) == files
+    assert [n for n in os.listdir(f"{table}_corrections") if n.startswith("b")] == ["b000000000000"]
+    again = spark.createDataFrame([(2, "A", 22)], "w int, s string, n int")
+    assert (2, "A", 22) in rows(merge_by_key(spark, table, again, ["w", "s"]))
+
+
+def test_the_stream_goes_on_after_a_merge(spark):
+    # Made-up trades: minute 0 gets one more when its window has closed.
+    folder = land([[(0, 5), (0, 65), (0, 200), (0, 10)]])
+    run = jobs.StreamRun(spark, "merge-test")
+    minutes = lambda df: sorted((r["window_start"].minute, r["trade_count"]) for r in df.collect())
+    assert minutes(jobs.upsert_late_window_corrections(spark, folder, run)) == [(0, 2), (1, 1)]
+    land([[(0, 500)]], folder, first_offset=100)
+    assert minutes(jobs.upsert_late_window_corrections(spark, folder, run)) == [(0, 2), (1, 1), (3, 1)]
+    merged = read_merged(spark, os.path.join(run.output, "trade_metrics"), ["window_start", "symbol"])
+    assert merged.exceptAll(trade_metrics(spark, folder)).isEmpty()

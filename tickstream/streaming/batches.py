@@ -1,17 +1,14 @@
 """Idempotent micro-batch output for ``foreachBatch`` functions.
 
-A micro-batch may run again after a failure. Its rows are first written to
-a staging folder of its own, ``<table>/_staging/<batch id>-<attempt>``; once
-that write succeeded, the files are moved into the table under names that
-start with the batch id, and a marker records the batch as done. A rerun
-skips a done batch, finishes the moves from a completely staged attempt,
-and otherwise stages the rows again. Readers of the table (file streams
-included) ignore ``_``-prefixed folders. An attempt removes only the staging
-folder it made itself.
+A micro-batch may run again after a failure. Its rows are first written to a staging folder of the attempt, and then
+renamed into the table as one folder named for the batch. The folder marks the batch as done, so that a rerun writes
+nothing. Readers ignore staging, since its name starts with an underscore. Renames of folders must be atomic, as they are
+on HDFS and local disks.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +17,8 @@ from tickstream.session import join_path
 from tickstream.streaming import files
 
 
-def batch_done(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return files.exists(spark, join_path(table, "_done", str(batch_id)))
-
-
-def _completed_attempt(spark: SparkSession, staging_root: str, batch_id: int) -> str | None:
-    for name in sorted(files.list_names(spark, staging_root)):
-        if name.startswith(f"{batch_id}-") and files.exists(spark, join_path(staging_root, name, "_SUCCESS")):
-            return join_path(staging_root, name)
-    return None
-
-
-def commit_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    spark = rows.sparkSession
-    if batch_done(spark, table, batch_id):
-        return
-    staging_root = join_path(table, "_staging")
-    staged = _completed_attempt(spark, staging_root, batch_id)
-    made_now = staged is None
-    if made_now:
-        staged = join_path(staging_root, f"{batch_id}-{uuid.uuid4().hex[:12]}")
-        rows.write.mode("error").parquet(staged)
-    prefix = f"b{batch_id:012d}-"
-    for name in files.list_names(spark, staged):
-        if name.startswith("_") or name.startswith("."):
-            continue
-        files.rename(spark, join_path(staged, name), join_path(table, prefix + name))
-    files.make_dirs(spark, join_path(table, "_done"))
-    files.touch(spark, join_path(table, "_done", str(batch_id)))
-    if made_now:
-        files.delete_own(spark, staged)
-
-
 def commit_folder(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Publish a micro-batch of any size at once: staged as many files, then renamed into the table as one folder.
-
-    The folder also marks the batch as done. Readers need ``recursiveFileLookup``, and the file system atomic renames.
-    """
+    """Publish a micro-batch of any size at once. Readers of the table need ``recursiveFileLookup``."""
     spark = rows.sparkSession
     target = join_path(table, f"b{batch_id:012d}")
     if files.exists(spark, target):
@@ -67,40 +29,27 @@ def commit_folder(rows: DataFrame, table: str, batch_id: int) -> None:
         raise RuntimeError(f"could not publish {staged} as {target}")
 
 
-def write_scalar(spark: SparkSession, folder: str, batch_id: int, value: int | None) -> None:
-    """Keep one small number per batch (for example the largest event time so far).
-
-    Each attempt writes its own folder under the batch id, so nothing is overwritten.
-    """
+def write_note(spark: SparkSession, folder: str, batch_id: int, note: dict) -> None:
+    """Keep a few numbers of a batch. Each attempt writes its own folder, so that nothing is overwritten."""
     path = join_path(folder, str(batch_id), uuid.uuid4().hex[:12])
-    spark.createDataFrame([(value,)], "value long").coalesce(1).write.mode("error").json(path)
+    spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.mode("error").text(path)
 
 
-def _read_batch_scalar(spark: SparkSession, folder: str, batch_id: int) -> tuple[bool, int | None]:
+def read_note(spark: SparkSession, folder: str, batch_id: int) -> dict | None:
+    """The note of a batch; None if no attempt finished one."""
     batch_folder = join_path(folder, str(batch_id))
     for attempt in sorted(files.list_names(spark, batch_folder)):
         path = join_path(batch_folder, attempt)
         if files.exists(spark, join_path(path, "_SUCCESS")):
-            row = spark.read.schema("value long").json(path).first()
-            return True, None if row is None else row["value"]
-    return False, None
-
+            return json.loads(spark.read.text(path).first()["value"])
+    return None
 
-def read_scalar_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """The number kept by the latest completed batch before ``batch_id``; None if there is none.
 
-    Batch ids normally follow one another, so the previous id is tried first;
-    the folder is listed only when that batch kept nothing.
-    """
-    if batch_id > 0:
-        found, value = _read_batch_scalar(spark, folder, batch_id - 1)
-        if found:
-            return value
-    earlier = sorted(
-        (int(n) for n in files.list_names(spark, folder) if n.isdigit() and int(n) < batch_id - 1), reverse=True
-    )
-    for previous in earlier:
-        found, value = _read_batch_scalar(spark, folder, previous)
-        if found:
-            return value
-    return None
+def read_note_before(spark: SparkSession, folder: str, batch_id: int) -> dict | None:
+    """The note of the latest batch before ``batch_id`` that has one."""
+    note = read_note(spark, folder, batch_id - 1) if batch_id > 0 else None
+    if note is None:  # ids normally follow one another; only otherwise is the folder listed
+        earlier = [int(n) for n in files.list_names(spark, folder) if n.isdigit() and int(n) < batch_id - 1]
+        found = (read_note(spark, folder, i) for i in sorted(earlier, reverse=True))
+        note = next((n for n in found if n is not None), None)
+    return note

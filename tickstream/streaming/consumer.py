@@ -1,14 +1,13 @@
 """The consumer: topic records to the raw archive and windowed trade tables.
 
-Two stages handle late trades by arrival order. Micro-batches must follow broker
-time for that: when partitions are read at different paces, a trade can count as
-late because another partition's later trades came in an earlier micro-batch.
+Two stages handle late trades by arrival order.
 
 1. ``TradeTagger`` (``foreachBatch``) parses each micro-batch and gives every
    record its watermark: the largest event time of all records that arrived
-   before it, minus the delay. The largest event time of earlier batches is
-   carried between batches in a one-number state file. Tagged rows are
-   committed idempotently to the ``tagged_trades`` table.
+   before it, minus the delay. Partitions may be read at different paces: while
+   one is behind, the others' later records wait for it. The largest event time
+   so far is carried between batches in a small note. Tagged rows are committed
+   idempotently to the ``tagged_trades`` table.
 2. Each windowed table streams the tagged table, leaves out trades whose
    window had already closed at their watermark, and aggregates with Spark's
    own event-time watermark and state store in append mode. A kept trade's
@@ -23,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,10 +33,10 @@ from tickstream.operators.arrival import arrival_event_times, decode_with_arriva
 from tickstream.operators.parse import parse_events
 from tickstream.operators.topic import quarantine_rejects
 from tickstream.session import join_path
-from tickstream.streaming.batches import commit_folder, read_scalar_before, write_scalar
+from tickstream.streaming.batches import commit_folder, read_note, read_note_before, write_note
 from tickstream.streaming.sinks import DEFAULT_TRIGGER, parquet_stream_sink
 from tickstream.streaming.files import make_dirs
-from tickstream.streaming.topic import LANDED_RECORD_SCHEMA
+from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, partition_name
 
 TAGGED = "tagged_trades"
 RAW_EVENTS = "raw_events"
@@ -69,32 +68,63 @@ EXTRA_TABLES = {
 
 
 class TradeTagger:
-    """``foreachBatch`` function of stage 1: parse, give each record its watermark, commit."""
+    """``foreachBatch`` function of stage 1: parse, give each record its watermark, commit.
 
-    def __init__(self, table: str, state: str, delay: str = DEFAULT_DELAY):
+    ``ends`` has the last offset of each partition that is still being read back. While one of them is behind, records
+    that arrived after what is read of it wait in a table of their own, each written there once at most.
+    """
+
+    def __init__(self, table: str, state: str, delay: str = DEFAULT_DELAY, ends: dict[str, int] | None = None):
         self.table = table
-        self.state = state
+        self.waiting = join_path(state, "waiting")
+        self.notes = join_path(state, "notes")
         self.delay = delay
+        self.ends = ends or {}
+
+    def _decide(self, batch: DataFrame, waiting: DataFrame, earlier: dict) -> dict:
+        """Up to which arrival time records are ready (``until``), and the largest event time among all of them."""
+        newest = batch.groupBy(partition_name().alias("p")).agg(F.max("offset").alias("offset"), F.max(arrival_us()).alias("at"))
+        read = earlier["read"] | {r["p"]: (r["offset"], r["at"] or 0) for r in newest.collect()}
+        behind = [read.get(p, (-1, 0))[1] for p, end in self.ends.items() if read.get(p, (-1, 0))[0] < end]
+        last = max((at for _, at in read.values()), default=0)
+        until = max(earlier["until"], min(behind) if behind else last + 1)
+        times = arrival_event_times(batch.unionByName(waiting).where(arrival_us() < until))
+        seen = [earlier["event_us"], times.agg(F.max(F.unix_micros("event_time"))).first()[0]]
+        return {
+            "read": read, "until": until, "waits": last >= until, "event_us": max((v for v in seen if v is not None), default=None)
+        }
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried_us = read_scalar_before(spark, self.state, batch_id)
-        carried = None if carried_us is None else F.timestamp_micros(F.lit(carried_us))
-        # A micro-batch is bounded by the trigger limit; keeping it avoids reading
-        # the source twice (slice maxima, then the tagged rows).
+        start = {"read": {}, "until": 0, "waits": False, "event_us": None}
+        earlier = read_note_before(spark, self.notes, batch_id) or start
+        # A micro-batch is bounded by the trigger limit; keeping it avoids reading the source twice.
         batch = batch.persist()
-        parsed = decode_with_arrival(batch)
-        seen = with_seen_before(parsed, carried=carried, materialize=False)
-        tagged = seen.withColumn("watermark", shift(F.col("seen_before"), self.delay, sign=-1)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        ).drop("seen_before")
+        waiting = batch.limit(0)
+        if earlier["waits"]:
+            held = spark.read.schema(batch.schema.add("batch_id", "long")).option("recursiveFileLookup", "true").parquet(self.waiting)
+            waiting = held.where((F.col("batch_id") < batch_id) & (arrival_us() >= earlier["until"])).drop("batch_id")
+        # Decided once and kept, so that a rerun divides the records in the same way.
+        note = read_note(spark, self.notes, batch_id)
+        if note is None:
+            note = self._decide(batch, waiting, earlier)
+            write_note(spark, self.notes, batch_id, note)
+        numbered = F.lit(batch_id).cast("long")
+        if note["waits"]:
+            commit_folder(batch.where(arrival_us() >= note["until"]).withColumn("batch_id", numbered), self.waiting, batch_id)
+        ready = batch.unionByName(waiting).where(arrival_us() < note["until"])
+        carried = None if earlier["event_us"] is None else F.timestamp_micros(F.lit(earlier["event_us"]))
+        seen = with_seen_before(decode_with_arrival(ready), carried=carried, materialize=False)
+        tagged = seen.withColumn("watermark", shift(F.col("seen_before"), self.delay, sign=-1))
         # One rename makes the whole batch visible at once, so a windowed table never admits
         # part of a batch and advances its watermark past trades still to come.
-        commit_folder(tagged, self.table, batch_id)
-        batch_max = arrival_event_times(batch).agg(F.max(F.unix_micros("event_time"))).first()[0]
+        commit_folder(tagged.withColumn("batch_id", numbered).drop("seen_before"), self.table, batch_id)
         batch.unpersist()
-        newest = max([v for v in (carried_us, batch_max) if v is not None], default=None)
-        write_scalar(spark, self.state, batch_id, newest)
+
+
+def arrival_us() -> Column:
+    """A topic record's broker time in microseconds; 0 without one."""
+    return F.coalesce(F.unix_micros("timestamp"), F.lit(0))
 
 
 def tagged_schema(spark: SparkSession) -> StructType:
@@ -111,9 +141,14 @@ def start_tagger(
     delay: str = DEFAULT_DELAY,
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
+    ends: dict[str, int] | None = None,
 ) -> StreamingQuery:
+    """Tag the topic's records. ``ends``: offsets up to which partitions are read back, and wait for one another.
+
+    Beyond them the topic is read live, and micro-batches are taken to follow broker time.
+    """
     table = join_path(output_root, TAGGED)
-    tagger = TradeTagger(table, join_path(checkpoint_root, TAGGED, "_max_event_time"), delay)
+    tagger = TradeTagger(table, join_path(checkpoint_root, TAGGED, "state"), delay, ends)
     writer = (
         records.writeStream.queryName(TAGGED)
         .foreachBatch(tagger)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.arrival import DEDUPED_COLUMNS, arrival_order
 from tickstream.session import join_path
-from tickstream.streaming.batches import commit_batch, read_scalar_before, write_scalar
+from tickstream.streaming.batches import commit_folder, read_note_before, write_note
 from tickstream.streaming.sinks import DEFAULT_TRIGGER
 
 DEDUPED = "deduped_trades"
@@ -45,12 +45,12 @@ class FirstArrivalWriter:
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        seen = read_scalar_before(spark, self.state, batch_id)
+        seen = (read_note_before(spark, self.state, batch_id) or {}).get("latest")
         fresh = updated if seen is None else updated.where(F.col("_earliest_batch") > F.lit(seen))
-        commit_batch(fresh.select(*DEDUPED_COLUMNS), self.table, batch_id)
+        commit_folder(fresh.select(*DEDUPED_COLUMNS), self.table, batch_id)
         latest = updated.agg(F.max("_latest_batch")).first()[0]
         newest = max([v for v in (seen, latest) if v is not None], default=None)
-        write_scalar(spark, self.state, batch_id, newest)
+        write_note(spark, self.state, batch_id, {"latest": newest})
 
 
 def start_dedupe(

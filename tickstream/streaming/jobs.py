@@ -21,14 +21,14 @@ from tickstream.operators.parse import parse_events, trades
 from tickstream.operators.topic import quarantine_rejects
 from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
-from tickstream.sources.tables import wire_records
+from tickstream.sources.tables import feed_messages, wire_records
 from tickstream.streaming import consumer, files
 from tickstream.streaming.dedupe import DEDUPED, first_arrivals, start_dedupe
 from tickstream.streaming.merge import merge_by_key
-from tickstream.streaming.producer import PUBLISHED, feed_stream, start_producer
-from tickstream.streaming.progress import record_progress
+from tickstream.streaming.producer import METER_SCHEMA, PRODUCER_METERS, PUBLISHED, feed_stream, sends_by_connection, start_producer
+from tickstream.streaming.progress import ProgressLog
 from tickstream.streaming.sinks import drain, parquet_stream_sink
-from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_topic_stream
+from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_ends, landed_topic_stream
 
 
 class StreamRun:
@@ -44,10 +44,10 @@ class StreamRun:
     def table(self, name: str) -> DataFrame:
         """A written output; an empty table of the output's schema when no micro-batch ever ran."""
         path = join_path(self.output, name)
-        if files.exists(self.spark, path) and any(
-            n.endswith(".parquet") or "=" in n for n in files.list_names(self.spark, path)
-        ):
-            return self.spark.read.parquet(path)
+        written = [n for n in files.list_names(self.spark, path) if not n.startswith("_")]
+        if written:
+            by_batch = not any("=" in n for n in written)
+            return self.spark.read.option("recursiveFileLookup", by_batch).parquet(path)
         return self.spark.createDataFrame([], output_schema(self.spark, name))
 
 
@@ -65,6 +65,7 @@ def output_schema(spark: SparkSession, name: str) -> StructType:
         consumer.QUARANTINE: lambda: quarantine_rejects(records),
         DEDUPED: lambda: first_arrivals(tagged).select(*DEDUPED_COLUMNS),
         "wire_records": lambda: records,
+        PRODUCER_METERS: lambda: spark.createDataFrame([], METER_SCHEMA),
         "replayed_trade_metrics": lambda: bars.trade_metrics(trades(records)),
         "trade_metrics_merged": lambda: bars.trade_metrics(trades(records)),
     }
@@ -86,15 +87,18 @@ def run_consumer(
     run = run or StreamRun(spark, "consumer")
     names = list(consumer.CONSUMER_TABLES) if tables is None else tables
     records = landed_topic_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    first = [consumer.start_tagger(records, run.output, run.checkpoints, available_now=True)] if tag else []
-    if raw:
-        first.append(consumer.start_raw_archive(records, run.output, run.checkpoints, available_now=True))
-    drain(first)
-    second = []
-    if names:
-        second = consumer.start_windowed_tables(spark, names, run.output, run.checkpoints, available_now=True)
-        drain(second)
-    record_progress(spark, first + second, run.output)
+    with ProgressLog(spark, run.output) as log:
+        queries = []
+        if tag:
+            ends = landed_ends(spark, folder)
+            queries.append(consumer.start_tagger(records, run.output, run.checkpoints, available_now=True, ends=ends))
+        if raw:
+            queries.append(consumer.start_raw_archive(records, run.output, run.checkpoints, available_now=True))
+        drain(queries)
+        if names:
+            queries += consumer.start_windowed_tables(spark, names, run.output, run.checkpoints, available_now=True)
+            drain(queries)
+        log.write(queries)
     return run
 
 
@@ -214,14 +218,15 @@ def reconcile_stream_with_batch(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("dropped") > 0)
 
 
-def upsert_late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_late_window_corrections(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Merge windows touched by late trades back into the streamed one-minute trade_metrics table.
 
     Touched windows are recomputed from all their trades and replace or add
     rows by (window_start, symbol) in the streamed table; other rows are
-    unchanged. Merging again gives the same table.
+    unchanged. Merging again gives the same table, and the stream can go on:
+    another call with the same ``run`` takes in what has landed since.
     """
-    run = run_consumer(spark, folder, tables=["trade_metrics"], raw=False)
+    run = run_consumer(spark, folder, tables=["trade_metrics"], raw=False, run=run)
     records = wire_records(spark, folder)
     touched = arrival.watermark_trades(records).select(
         F.col("window_start").alias("_ws"), F.col("symbol").alias("_sym")
@@ -250,6 +255,13 @@ def publish_wire_records(spark: SparkSession, folder: str) -> DataFrame:
     return run.table(PUBLISHED).select("key", "value", "partition")
 
 
+def producer_send_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the producer and report, for each exchange connection, what it sent and failed to send, and how long it took."""
+    run = StreamRun(spark, "producer")
+    drain([start_producer(feed_stream(spark, folder), run.output, run.checkpoints, available_now=True)])
+    return sends_by_connection(run.table(PRODUCER_METERS), feed_messages(spark, folder))
+
+
 def _wait_for_batches(query, batches: int, timeout_s: float = 120.0) -> None:
     import time
 
@@ -274,11 +286,14 @@ def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batc
     """
     run = StreamRun(spark, "resume")
     names = list(consumer.CONSUMER_TABLES)
+    ends = landed_ends(spark, folder)
 
     def first_stage(available_now: bool):
         records = landed_topic_stream(spark, folder, max_files_per_trigger=1)
         return [
-            consumer.start_tagger(records, run.output, run.checkpoints, trigger="1 second", available_now=available_now),
+            consumer.start_tagger(
+                records, run.output, run.checkpoints, trigger="1 second", available_now=available_now, ends=ends
+            ),
             consumer.start_raw_archive(records, run.output, run.checkpoints, trigger="1 second", available_now=available_now),
         ]
 

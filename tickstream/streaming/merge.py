@@ -1,26 +1,21 @@
-"""Replace a Parquet table, or rows of it by key, writing beside it and swapping folders.
+"""Replace a whole Parquet table, or correct rows of it by key.
 
-Plain Parquet has no row-level update, so the merged table is written to a
-new folder next to the table, then the folders are swapped by rename. The
-replaced version is kept under ``_replaced-<token>`` for audit or rollback.
-Run it while no stream is appending to the table.
+A replaced table is written beside the old one, then the folders are swapped by rename; the old version is kept under
+``_replaced-<token>`` for audit or rollback.
+
+Corrections leave the table's own files alone, so that a stream may go on appending to it. They are written to
+``<table>_corrections``, one numbered folder for each merge, and the latest row of a key counts when both are read.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.streaming import files
-
-
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for key in keys:
-        part = left[key].eqNullSafe(right[key])
-        cond = part if cond is None else cond & part
-    return cond
+from tickstream.streaming.batches import commit_folder
 
 
 def _swap_in(spark: SparkSession, staged: str, table: str, token: str) -> None:
@@ -43,20 +38,29 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     _swap_in(spark, staged, table, token)
 
 
+def read_merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The table with its corrections: one row per key."""
+    rows = spark.read.parquet(table)
+    if not files.exists(spark, f"{table}_corrections"):
+        return rows
+    corrections = spark.read.option("recursiveFileLookup", "true").parquet(f"{table}_corrections")
+    every = rows.withColumn("_merge", F.lit(-1)).unionByName(corrections)
+    values = [c for c in rows.columns if c not in keys]
+    latest = every.groupBy(*keys).agg(F.max_by(F.struct(*values), "_merge").alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in rows.columns])
+
+
 def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``table`` by ``keys``; returns the table read back.
+    """Upsert ``updates`` into the Parquet table at ``table`` by ``keys``; returns the table with all its corrections.
 
-    Rows whose key appears in ``updates`` are replaced, new keys are
-    inserted, and every other row is kept. Merging the same updates again
-    leaves the table as it is.
+    A row with a key of ``updates`` is replaced, new keys are inserted, and every other row is kept. Only rows that
+    change something are written, so that merging the same updates again leaves everything as it is.
     """
-    current = spark.read.parquet(table)
-    columns = current.columns
-    kept = current.join(updates.select(*keys), _key_match(current, updates, keys), "left_anti")
-    merged = kept.select(*columns).unionByName(updates.select(*columns))
-    token = uuid.uuid4().hex[:12]
-    parent, name = table.rstrip("/").rsplit("/", 1)
-    staged = f"{parent}/_merge-{name}-{token}"
-    merged.write.mode("error").parquet(staged)
-    _swap_in(spark, staged, table, token)
-    return spark.read.parquet(table)
+    current = read_merged(spark, table, keys)
+    changed = updates.select(*current.columns).exceptAll(current).persist()
+    if not changed.isEmpty():
+        merges = [int(n[1:]) for n in files.list_names(spark, f"{table}_corrections") if n.startswith("b")]
+        number = max(merges, default=-1) + 1
+        commit_folder(changed.withColumn("_merge", F.lit(number)), f"{table}_corrections", number)
+    changed.unpersist()
+    return read_merged(spark, table, keys)

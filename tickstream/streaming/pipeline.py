@@ -3,7 +3,7 @@
 ``start_consumer`` starts the raw archive, the tagger and the windowed
 tables on processing-time triggers; they run side by side, the windowed
 tables reading the tagged trades as they land. Each tagged micro-batch
-lands as one file, in order, so the windowed tables admit whole batches in
+lands as one folder, in order, so the windowed tables admit whole batches in
 arrival order and their watermark never passes a trade still to come. ``watch`` polls the queries
 from the driver's main thread, appends new progress events to the progress
 table, and raises as soon as a query fails, so a failing output is reported
@@ -13,13 +13,13 @@ rather than hidden.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.session import join_path
 from tickstream.streaming import consumer
-from tickstream.streaming.progress import PROGRESS_SCHEMA, progress_rows
+from tickstream.streaming.progress import ProgressLog
 from tickstream.streaming.sinks import DEFAULT_TRIGGER
 
 
@@ -31,12 +31,16 @@ def start_consumer(
     tables: list[str] | None = None,
     trigger: str = DEFAULT_TRIGGER,
     by_event_date: bool = False,
+    ends: dict[str, int] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the raw archive, the tagger and the windowed tables; returns the running queries."""
+    """Start the raw archive, the tagger and the windowed tables; returns the running queries.
+
+    ``ends``: offsets up to which the topic's partitions are read back (see ``start_tagger``).
+    """
     names = list(consumer.CONSUMER_TABLES) if tables is None else tables
     queries = [
         consumer.start_raw_archive(records, output_root, checkpoint_root, trigger, by_event_date=by_event_date),
-        consumer.start_tagger(records, output_root, checkpoint_root, trigger=trigger),
+        consumer.start_tagger(records, output_root, checkpoint_root, trigger=trigger, ends=ends),
     ]
     if names:
         queries.extend(consumer.start_windowed_tables(spark, names, output_root, checkpoint_root, trigger=trigger))
@@ -44,28 +48,17 @@ def start_consumer(
 
 
 def watch(
-    spark: SparkSession,
+    log: ProgressLog,
     queries: list[StreamingQuery],
-    output_root: str,
     interval_seconds: float = 30.0,
-    until=None,
+    until: Callable[[], bool] | None = None,
 ) -> None:
     """Record new progress events every interval while any query is active; raise on a failure.
 
-    ``until`` is an optional callable; watching stops when it returns true.
+    ``log`` must have been listening since the queries were started. Watching stops when ``until`` returns true.
     """
-    seen: set[tuple] = set()
-    path = join_path(output_root, "query_progress")
     while True:
-        fresh = []
-        for query in queries:
-            for row in progress_rows(query):
-                key = (row[1], row[2], row[3])
-                if key not in seen:
-                    seen.add(key)
-                    fresh.append(row)
-        if fresh:
-            spark.createDataFrame(fresh, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(path)
+        log.write(queries)
         failed = [q for q in queries if not q.isActive and q.exception() is not None]
         if failed:
             raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")

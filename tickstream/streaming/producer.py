@@ -12,6 +12,9 @@ Parquet topic records, which is how the consumer's tests read the topic.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from tickstream.operators.feed import normalize_trades, record_key, trade_json, watched_only, with_outcome
 from tickstream.session import join_path, use_utc
-from tickstream.streaming.batches import commit_batch
+from tickstream.streaming.batches import commit_folder
 from tickstream.streaming.sinks import DEFAULT_TRIGGER
 from tickstream.streaming.topic import landed_stream
 
@@ -28,6 +31,9 @@ PUBLISHED = "published_trades"
 REJECTED = "rejected_frames"
 TOPIC = "topic_records"
 PRODUCER_METERS = "producer_meters"
+METER_SCHEMA = "event_ts timestamp, stack string, instance string, metric string, amount double, attempt_id long"
+PRODUCED_EVENTS, FAILED_EVENTS = "events_produced_total", "events_failed_total"
+SEND_LATENCY = "event_production_latency_seconds"
 
 # Landed frames store the landing time as a wall-clock (UTC) timestamp.
 FEED_SCHEMA = StructType(
@@ -79,9 +85,9 @@ def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) ->
 class ProduceBatch:
     """``foreachBatch`` function: classify, keep rejects, normalize, select, encode, publish, count.
 
-    Meters are written in the shape of the meter-events table (event_ts,
-    stack, instance, metric, amount, attempt_id): one produced or failed
-    count per batch and the batch's publish time as a latency observation.
+    Every event is metered by itself, in the shape of the meter-events table (event_ts, stack, instance, metric, amount,
+    attempt_id), with the connection it came from as the instance. A rejected frame counts as failed once. A trade counts
+    as failed, with its latency, at each attempt to send it that fails, and as produced when one succeeds.
     """
 
     def __init__(
@@ -90,56 +96,58 @@ class ProduceBatch:
         bootstrap_servers: str | None = None,
         topic: str = "market-trades",
         stack: str = "local",
-        instance: str = "producer",
+        partitions: int = TOPIC_PARTITIONS,
     ):
         self.output_root = output_root
         self.bootstrap_servers = bootstrap_servers
         self.topic = topic
         self.stack = stack
-        self.instance = instance
+        self.partitions = partitions
 
-    def __call__(self, frames: DataFrame, batch_id: int) -> None:
-        import time
+    def _meters(self, events: DataFrame, amounts: dict[str, float]) -> DataFrame:
+        attempt = F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
+        metrics = [F.struct(F.lit(m).alias("metric"), F.lit(float(x)).alias("amount")) for m, x in amounts.items()]
+        rows = events.select(F.col("connection").alias("instance"), attempt.alias("attempt_id"), F.explode(F.array(*metrics)).alias("m"))
+        return rows.select(
+            F.current_timestamp().alias("event_ts"), F.lit(self.stack).alias("stack"), "instance", "m.metric", "m.amount", "attempt_id"
+        )
 
-        spark = frames.sparkSession
+    def __call__(self, frames: DataFrame, batch_id: int) -> None:
         frames = frames.persist()
         classified = with_outcome(frames)
         rejects = classified.where(F.col("outcome") != "ok").select("message", "received_at", "connection", "outcome")
-        commit_batch(rejects, join_path(self.output_root, REJECTED), batch_id)
-        keyed = keyed_for_topic(watched_only(normalize_trades(frames))).persist()
+        commit_folder(rejects, join_path(self.output_root, REJECTED), batch_id)
+        keyed = keyed_for_topic(watched_only(normalize_trades(frames, keep=("connection",))), self.partitions).persist()
+        meters = join_path(self.output_root, PRODUCER_METERS)
         started = time.time()
-        failed = 0
         try:
             if self.bootstrap_servers:
                 publish_to_kafka(keyed, self.bootstrap_servers, self.topic)
-            commit_batch(keyed, join_path(self.output_root, PUBLISHED), batch_id)
+            commit_folder(keyed, join_path(self.output_root, PUBLISHED), batch_id)
         except Exception:
-            failed = 1
+            failed = self._meters(keyed, {FAILED_EVENTS: 1, SEND_LATENCY: time.time() - started})
+            failed.write.mode("error").parquet(join_path(meters, f"failed-{uuid.uuid4().hex[:12]}"))
             raise
-        finally:
-            elapsed = time.time() - started
-            sent = keyed.count() if not failed else 0
-            meters = [
-                ("events_produced_total", float(sent)),
-                ("events_failed_total", float(failed)),
-                ("event_production_latency_seconds", elapsed),
-            ]
-            rows = [(self.stack, self.instance, metric, amount) for metric, amount in meters]
-            meter_rows = spark.createDataFrame(rows, "stack string, instance string, metric string, amount double")
-            commit_batch(
-                meter_rows.select(
-                    F.current_timestamp().alias("event_ts"),
-                    "stack",
-                    "instance",
-                    "metric",
-                    "amount",
-                    F.lit(None).cast("long").alias("attempt_id"),
-                ),
-                join_path(self.output_root, PRODUCER_METERS),
-                batch_id,
-            )
-            keyed.unpersist()
-            frames.unpersist()
+        sent = self._meters(keyed, {PRODUCED_EVENTS: 1, SEND_LATENCY: time.time() - started})
+        invalid = self._meters(rejects.where(F.col("outcome") != "ignored"), {FAILED_EVENTS: 1})
+        commit_folder(sent.unionByName(invalid), meters, batch_id)
+        keyed.unpersist()
+        frames.unpersist()
+
+
+def sends_by_connection(meters: DataFrame, frames: DataFrame) -> DataFrame:
+    """For every connection of the frames: events produced and failed, and how many sends took how long in all."""
+    of = lambda metric: F.when(F.col("metric") == metric, F.col("amount"))
+    sums = meters.groupBy("instance").agg(
+        F.sum(of(PRODUCED_EVENTS)).alias("produced"),
+        F.sum(of(FAILED_EVENTS)).alias("failed"),
+        F.count(of(SEND_LATENCY)).alias("timed_sends"),
+        F.sum(of(SEND_LATENCY)).alias("latency_seconds"),
+    )
+    connections = frames.select("connection").distinct()
+    joined = connections.join(sums, F.col("connection").eqNullSafe(F.col("instance")), "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("produced", "failed", "timed_sends")]
+    return joined.select("connection", *counts, F.coalesce("latency_seconds", F.lit(0.0)).alias("latency_seconds"))
 
 
 def start_producer(
@@ -149,10 +157,12 @@ def start_producer(
     bootstrap_servers: str | None = None,
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
+    partitions: int = TOPIC_PARTITIONS,
 ) -> StreamingQuery:
+    """Start publishing. ``partitions``: how many the topic has; each of them is written in order by one task."""
     writer = (
         frames.writeStream.queryName("producer")
-        .foreachBatch(ProduceBatch(output_root, bootstrap_servers))
+        .foreachBatch(ProduceBatch(output_root, bootstrap_servers, partitions=partitions))
         .option("checkpointLocation", join_path(checkpoint_root, "producer"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -18,6 +19,7 @@ from tickstream.session import join_path, use_utc
 from tickstream.streaming.files import is_dir
 
 DEFAULT_MAX_RECORDS_PER_TRIGGER = 10_000
+DEFAULT_MAX_BYTES_PER_TRIGGER = 10 << 30
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 # Landed topic records store the broker time as a wall-clock (UTC) timestamp.
@@ -34,22 +36,39 @@ LANDED_RECORD_SCHEMA = StructType(
 )
 
 
+def _landed(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    """The ``<name>.parquet`` folder when it is one, else the ``<name>*.parquet`` files directly in ``folder``."""
+    table = join_path(folder, f"{name}.parquet")
+    if is_dir(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
 def landed_stream(
     spark: SparkSession,
     folder: str,
     name: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = DEFAULT_MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
-    """File stream of a landed table: the ``<name>.parquet`` folder when it is one, else the
-    ``<name>*.parquet`` files directly in ``folder``."""
+    """File stream of a landed table, paced by files if a number of them is given, else by their size."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = join_path(folder, f"{name}.parquet")
-    if is_dir(spark, table):
-        return reader.parquet(table)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return _landed(spark, reader, folder, name)
+
+
+def landed_ends(spark: SparkSession, folder: str, name: str = "wire_records") -> dict[str, int]:
+    """The last landed offset of each of the topic's partitions, named ``topic/partition``."""
+    ends = _landed(spark, spark.read.schema(LANDED_RECORD_SCHEMA), folder, name).groupBy(partition_name().alias("p"))
+    return {r["p"]: r["end"] for r in ends.agg(F.max("offset").alias("end")).collect()}
+
+
+def partition_name() -> Column:
+    return F.concat_ws("/", "topic", F.col("partition").cast("string"))
 
 
 def kafka_topic_stream(
@@ -82,8 +101,8 @@ def landed_topic_stream(
     """Stream landed topic records (``<folder>/<name>*.parquet``) with the topic source's columns.
 
     A file is the smallest unit a file source admits, so pacing is by files
-    rather than by records. Files are admitted in modification-time order,
-    so landed files must be written in arrival order.
+    or bytes rather than by records. Files are admitted in modification-time
+    order; those of one partition must be written in offset order.
     """
     use_utc(spark)
     stream = landed_stream(spark, folder, name, LANDED_RECORD_SCHEMA, max_files_per_trigger)
