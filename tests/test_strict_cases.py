@@ -38,6 +38,12 @@ def test_text_after_the_object_is_no_trade(spark):
     assert [r["outcome"] for r in classify_messages(frames).orderBy("message").collect()] == ["invalid_json", "ignored"]
 
 
+def test_types_are_those_of_the_value_itself(spark):
+    values = ['{"symbol":123,"raw":{"symbol":"X"}}', '{"price":NaN,"raw":{"price":"1"}}', '{"symbol":"123","price":"NaN"}']
+    rows = {r["offset"]: (r["symbol"], str(r["price"])) for r in parse_events(records(spark, *values), keep=["offset"]).collect()}
+    assert rows == {0: (None, "None"), 1: (None, "nan"), 2: ("123", "None")}
+
+
 def test_repeated_keys_are_listed_once(spark):
     assert [r["key_set"] for r in schema_drift(records(spark, '{"b":1,"a":1,"a":2}')).collect()] == ["a,b"]
 

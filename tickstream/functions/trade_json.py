@@ -78,12 +78,15 @@ def parse_trade(value_text: Column) -> Column:
 STRING_FIELDS = ["event_id", "event_type", "symbol", "timestamp"]
 
 # Parsed text that a non-string JSON value (number, boolean, object, array) would also produce.
-LITERAL_LOOKING = r"^(-?[0-9]|true$|false$|\{|\[)"
+LITERAL_LOOKING = r'^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$|true$|false$|"?[+-]?(NaN|INF|Infinity)"?$|\{|\[)'
 
 
 def _quoted_in(value_text: Column, field: str) -> Column:
-    """True when the value text writes ``field`` as a JSON string."""
-    return value_text.rlike(f'"{field}"\\s*:\\s*"')
+    """True when the value's own ``field``, not one of a nested object, is a JSON string."""
+    strict = F.regexp_replace(value_text, r":\s*[+-]?(NaN|INF|Infinity)\s*(?=[,}\]])", ":0")
+    own = F.try_variant_get(F.try_parse_json(strict), f"$.{field}", "variant")
+    # Text with repeated keys has no variant; there the first sight of the key decides.
+    return F.coalesce(F.schema_of_variant(own) == "STRING", value_text.rlike(f'"{field}"\\s*:\\s*"'))
 
 
 def string_field(parsed: Column, value_text: Column, field: str) -> Column:

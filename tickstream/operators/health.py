@@ -8,8 +8,6 @@ but play no part.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,17 +176,31 @@ def health_snapshot(details: DataFrame) -> DataFrame:
     )
 
 
+def stat_values(samples: DataFrame) -> DataFrame:
+    """Per stack the values behind its stat panels, from one pass over each series' latest sample."""
+    metric = F.col("metric")
+    wanted = tm.clean_samples(samples).where(metric.isin([tm.DELAY_GAUGE, *tm.TOTAL_METRICS]))
+    delay = F.when(metric == tm.DELAY_GAUGE, F.struct("ts", "value"))
+    total = lambda name: F.sum(F.when(metric == name, F.col("value")))
+    return (
+        tm.latest_per_series(wanted)
+        .groupBy("stack")
+        .agg(
+            (F.max(delay)["value"] * 1000.0).alias("delay_ms"),
+            total(tm.PRODUCED).alias("produced_total"),
+            total(tm.PROCESSED).alias("processed_total"),
+            total(tm.FAILED).alias("failed_total"),
+        )
+        .withColumn("success_pct", F.try_divide(F.col("processed_total") * 100.0, F.col("produced_total")))
+    )
+
+
 def panel_values(samples: DataFrame) -> DataFrame:
     """Per stack and panel the value behind a stat panel, for stacks having its source row."""
-    gauge = tm.latest_gauge(samples).groupBy("stack").agg(
-        F.max_by("value_ms", F.struct("ts", "value_ms")).alias("value")
-    ).withColumn("panel", F.lit("delay_ms"))
-    totals = tm.counter_totals(samples).select(
-        "stack", F.concat(F.regexp_replace("metric", "^events_|_total$", ""), F.lit("_total")).alias("panel"),
-        F.col("total").alias("value"),
-    )
-    success = tm.success_rate(samples).select("stack", F.lit("success_pct").alias("panel"), F.col("success_pct").alias("value"))
-    return reduce(DataFrame.unionByName, [gauge.select("stack", "panel", "value"), totals, success])
+    panels = F.array(*[F.struct(F.lit(p).alias("panel"), F.col(p).alias("value")) for p in PANEL_BANDS])
+    counted = F.col("produced_total").isNotNull() | F.col("processed_total").isNotNull()
+    rows = stat_values(samples).select("stack", counted.alias("_counted"), F.inline(panels))
+    return rows.where(F.col("value").isNotNull() | ((F.col("panel") == "success_pct") & F.col("_counted"))).drop("_counted")
 
 
 def threshold_bands(samples: DataFrame) -> DataFrame:
@@ -206,8 +218,7 @@ def dashboard_panels(samples: DataFrame) -> DataFrame:
         (F.col("events_per_second") * 60.0).alias("events_per_minute"),
         (F.col("processed_per_second") * 60.0).alias("processed_per_minute"),
     )
-    values = panel_values(samples).groupBy("stack").pivot("panel", list(PANEL_BANDS)).agg(F.first("value"))
-    out = ends.select("stack").join(rates, "stack", "left").join(values, "stack", "left")
+    out = ends.select("stack").join(rates, "stack", "left").join(stat_values(samples), "stack", "left")
     return out.select(
         "stack",
         "events_per_minute",

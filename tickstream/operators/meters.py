@@ -93,26 +93,16 @@ def histogram_buckets(events: DataFrame, bounds: dict[str, list[float]] | None =
     """Cumulative bucket counts, observation count and sum per (stack, instance, metric, le)."""
     bounds = bounds or HISTOGRAM_BOUNDS
     observed = counted_once(events, list(bounds))
-    parts = []
-    for metric, les in bounds.items():
-        rows = observed.where(F.col("metric") == metric)
-        agg = rows.groupBy("stack", "instance", "metric").agg(
-            *[F.count(F.when(F.col("amount") <= F.lit(le), 1)).alias(f"_c{i}") for i, le in enumerate(les)],
-            F.count(F.lit(1)).alias("observation_count"),
-            F.sum("amount").alias("observation_sum"),
-        )
-        buckets = F.array(
-            *[F.struct(F.lit(le).cast("double").alias("le"), F.col(f"_c{i}").alias("cumulative_count")) for i, le in enumerate(les)]
-        )
-        parts.append(
-            agg.select(
-                "stack", "instance", "metric", F.inline(buckets), "observation_count", "observation_sum"
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    les = F.create_map(*[x for m, b in bounds.items() for x in (F.lit(m), F.array(*[F.lit(float(le)) for le in b]))])
+    longest = max(map(len, bounds.values()))
+    rows = observed.withColumn("_les", F.try_element_at(les, F.col("metric")))
+    agg = rows.groupBy("stack", "instance", "metric", "_les").agg(
+        F.array(*[F.count_if(F.col("amount") <= F.get("_les", F.lit(i))) for i in range(longest)]).alias("_counts"),
+        F.count(F.lit(1)).alias("observation_count"),
+        F.sum("amount").alias("observation_sum"),
+    )
+    buckets = F.transform("_les", lambda le, i: F.struct(le.alias("le"), F.get("_counts", i).alias("cumulative_count")))
+    return agg.select("stack", "instance", "metric", F.inline(buckets), "observation_count", "observation_sum")
 
 
 # Relative rank error of percentile_approx is 1 / accuracy.

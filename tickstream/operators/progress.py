@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import interval_micros
+from tickstream.operators.meters import BATCH_SIZE, HISTOGRAM_BOUNDS
 from tickstream.operators.prefix import running
+from tickstream.operators.telemetry import DELAY_GAUGE, PROCESSED, PROCESSING_ERRORS
 
 DEFAULT_CAP_RECORDS = 10_000
 DEFAULT_TRIGGER_SECONDS = 30
@@ -51,16 +53,13 @@ def query_runs(progress: DataFrame) -> DataFrame:
         F.max("batch_time").alias("ended"),
         F.max_by("failed", "batchId").alias("ended_with_error"),
     )
-    starts = runs.select("id", "runId", "started")
-    mine = batches.select("id", "runId", "batchId").join(starts, ["id", "runId"])
-    other = mine.select(
-        "id", "batchId", F.col("runId").alias("_other_run"), F.col("started").alias("_other_started")
-    )
+    mine = batches.select("id", "runId", "batchId").join(runs.select("id", "runId", "started"), ["id", "runId"])
+    first = F.min("started").over(Window.partitionBy("id", "batchId"))
     reruns = (
-        mine.join(other, ["id", "batchId"])
-        .where((F.col("_other_run") != F.col("runId")) & (F.col("_other_started") < F.col("started")))
+        mine.withColumn("_first", first)
+        .where(F.col("_first") < F.col("started"))
         .groupBy("id", "runId")
-        .agg(F.count_distinct("batchId").alias("rerun_batches"))
+        .agg(F.count(F.lit(1)).alias("rerun_batches"))
     )
     return runs.join(reruns, ["id", "runId"], "left").select(
         "name",
@@ -94,6 +93,54 @@ def processing_throughput(
     )
 
 
+def consumer_metrics(progress: DataFrame, step: str = "15 seconds", job: str = "consumer") -> DataFrame:
+    """The consumer's counters, delay gauge and batch-size histogram, sampled at every step from its batches.
+
+    Each run is an instance whose series start from 0. A batch counts from the first step at or after its end. Batches
+    are summed per step, and a running sum over a run's steps gives the counters.
+    """
+    size = interval_micros(step)
+    end = F.unix_micros("batch_time") + F.coalesce(F.round(F.col("delay_seconds") * 1_000_000), F.lit(0)).cast("long")
+    batches = batch_progress(progress).where(F.col("batch_time").isNotNull()).withColumn("_end", end)
+    sized = {f"_le{i}": F.count_if(F.col("input_rows") <= le) for i, le in enumerate(HISTOGRAM_BOUNDS[BATCH_SIZE])}
+    counters = sized | {
+        "_count": F.count(F.lit(1)),
+        "_sum": F.sum("input_rows"),
+        "_errors": F.count_if("failed"),
+        "_processed": F.coalesce(F.sum(F.when(~F.col("failed"), F.col("input_rows"))), F.lit(0)),
+    }
+    timed = F.when(F.col("delay_seconds").isNotNull(), F.struct("_end", "batchId"))
+    per_step = batches.groupBy("runId", (F.ceil(F.col("_end") / size) * size).alias("_step")).agg(
+        *[c.alias(name) for name, c in counters.items()],
+        F.max_by("delay_seconds", timed).alias("_delay"),
+        F.max(F.coalesce(F.col("name") == "raw_events", F.lit(False))).alias("_raw"),
+    )
+    run = Window.partitionBy("runId")
+    so_far = run.orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_step.select(
+        "runId",
+        "_step",
+        *[F.sum(name).over(so_far).cast("double").alias(name) for name in counters],
+        F.last("_delay", ignorenulls=True).over(so_far).alias("_delay"),
+        F.max("_raw").over(run).alias("_raw"),
+        F.coalesce(F.lead("_step").over(run.orderBy("_step")) - size, F.col("_step")).alias("_until"),
+    )
+    sample = lambda metric, value, le=None: F.struct(
+        F.lit(metric).alias("metric"), F.lit(le).cast("double").alias("le"), value.alias("value")
+    )
+    series = [sample(f"{BATCH_SIZE}_bucket", F.col(f"_le{i}"), le) for i, le in enumerate(HISTOGRAM_BOUNDS[BATCH_SIZE])] + [
+        sample(f"{BATCH_SIZE}_count", F.col("_count")),
+        sample(f"{BATCH_SIZE}_sum", F.col("_sum")),
+        sample(PROCESSING_ERRORS, F.col("_errors")),
+        # All queries read the same records; the raw archive's runs speak for them.
+        sample(PROCESSED, F.when(F.col("_raw"), F.col("_processed"))),
+        sample(DELAY_GAUGE, F.col("_delay")),
+    ]
+    steps = totals.withColumn("_ts", F.explode(F.sequence("_step", "_until", F.lit(size))))
+    rows = steps.select(F.col("runId").alias("instance"), "_ts", F.inline(F.array(*series))).where(F.col("value").isNotNull())
+    return rows.select("metric", F.lit(job).alias("job"), "instance", "le", F.timestamp_micros("_ts").alias("ts"), "value")
+
+
 def backlog_at_ceiling(
     records: DataFrame,
     cap_records: int = DEFAULT_CAP_RECORDS,

@@ -45,12 +45,14 @@ def with_increase(clean: DataFrame) -> DataFrame:
     """Add _us (ts in microseconds) and _inc: the rise since the series' previous sample.
 
     A fall is a counter reset, so the rise is the new value itself. The
-    first sample of a series has rise 0.
+    first sample of a series has rise 0. A null value is a time without a
+    sample, and has no rise.
     """
     by_time = Window.partitionBy(*SERIES).orderBy("_us")
-    prev = F.lag("value").over(by_time)
+    prev = F.last("value", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     inc = (
-        F.when(prev.isNull(), F.lit(0.0))
+        F.when(F.col("value").isNull(), F.lit(None))
+        .when(prev.isNull(), F.lit(0.0))
         .when(F.col("value") >= prev, F.col("value") - prev)
         .otherwise(F.col("value"))
     )
@@ -78,11 +80,17 @@ def counter_rate(samples: DataFrame, range_: str = "60 seconds", metrics: list[s
     clean = clean_samples(samples).where(is_counter(F.col("metric")))
     if metrics:
         clean = clean.where(F.col("metric").isin(metrics))
+    return trailing_rates(clean, range_)
+
+
+def trailing_rates(clean: DataFrame, range_: str) -> DataFrame:
+    """The rate at every row's time; rows with a null value ask for a rate and add no sample."""
     inc = with_increase(clean)
     frame = Window.partitionBy(*SERIES).orderBy("_us").rangeBetween(-(interval_micros(range_) - 1), 0)
-    n = F.count(F.lit(1)).over(frame)
-    rise = F.sum("_inc").over(frame) - F.first("_inc").over(frame)
-    seconds = (F.max("_us").over(frame) - F.min("_us").over(frame)) / 1_000_000.0
+    sampled = F.when(F.col("value").isNotNull(), F.col("_us"))
+    n = F.count("value").over(frame)
+    rise = F.sum("_inc").over(frame) - F.first("_inc", ignorenulls=True).over(frame)
+    seconds = (F.max(sampled).over(frame) - F.min(sampled).over(frame)) / 1_000_000.0
     rate = _rate(n, rise, seconds)
     return inc.select(*SERIES, "ts", rate.alias("rate"), (rate * 60.0).alias("rate_per_minute"))
 
@@ -216,7 +224,13 @@ def histogram_quantiles(
     buckets of one scrape form a small array whose length is the number of
     bounds.
     """
-    rates = counter_rate(samples, range_, metrics=[metric])
+    # A bucket without a reading at a scrape still has a rate there, from its readings before.
+    readings = F.map_from_entries(F.collect_list(F.struct("le", "value")))
+    clean = clean_samples(samples).where((F.col("metric") == metric) & F.col("le").isNotNull())
+    scrapes = clean.groupBy("metric", *TARGET, "ts").agg(readings.alias("_readings"))
+    known = F.collect_set(F.array_sort(F.map_keys("_readings"))).over(Window.partitionBy(*TARGET))
+    every = scrapes.withColumn("_known", known).withColumn("le", F.explode(F.array_distinct(F.flatten("_known"))))
+    rates = trailing_rates(every.withColumn("value", F.try_element_at("_readings", "le")), range_)
     per_scrape = rates.groupBy(*TARGET, "ts").agg(
         F.array_sort(F.collect_list(F.struct(F.col("le"), F.col("rate")))).alias("_buckets"),
         F.max_by("rate", "le").alias("_total"),
