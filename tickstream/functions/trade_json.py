@@ -81,12 +81,18 @@ STRING_FIELDS = ["event_id", "event_type", "symbol", "timestamp"]
 LITERAL_LOOKING = r'^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$|true$|false$|"?[+-]?(NaN|INF|Infinity)"?$|\{|\[)'
 
 
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _json_parts(depth: int) -> str:
+    """Pattern of what an object holds: its strings, and nested objects up to a depth, are passed over whole."""
+    nested = r"|\{(?:" + _json_parts(depth - 1) + r")*+\}" if depth else ""
+    return r'[^{}"]++|' + _JSON_STRING + nested
+
+
 def _quoted_in(value_text: Column, field: str) -> Column:
     """True when the value's own ``field``, not one of a nested object, is a JSON string."""
-    strict = F.regexp_replace(value_text, r":\s*[+-]?(NaN|INF|Infinity)\s*(?=[,}\]])", ":0")
-    own = F.try_variant_get(F.try_parse_json(strict), f"$.{field}", "variant")
-    # Text with repeated keys has no variant; there the first sight of the key decides.
-    return F.coalesce(F.schema_of_variant(own) == "STRING", value_text.rlike(f'"{field}"\\s*:\\s*"'))
+    return value_text.rlike(r"^\s*\{(?:" + _json_parts(5) + rf')*?"{field}"\s*:\s*"')
 
 
 def string_field(parsed: Column, value_text: Column, field: str) -> Column:
