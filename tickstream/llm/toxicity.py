@@ -104,7 +104,7 @@ class LexiconAutomaton:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon weights, near spellings that are ordinary words, and the logistic model's coefficients."""
+    """Lexicon weights, ordinary words that only a mistake would make an entry, and the logistic model's coefficients."""
 
     entries: dict[str, float]
     ordinary: frozenset[str]
@@ -180,6 +180,11 @@ def _count_stems(word_sets: DataFrame, wanted: frozenset[str] | None = None) ->
     return word_sets.select("words").mapInArrow(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
+def _has(entries: dict[str, float], word: str) -> bool:
+    """Whether the word, or a beginning of it, is an entry as it is written."""
+    return word in entries or any(word[:n] + "*" in entries for n in BEGINNINGS)
+
+
 def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
     """The words and beginnings that mark toxic texts, with weights up to 1."""
     entries = {}
@@ -239,7 +244,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most_label
         def near_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton, seen = LexiconAutomaton(entries), set()
             for batch in batches:
-                seen |= {w for ws in batch.column("words").to_pylist() for w in ws if w not in entries and automaton.weight(w)}
+                words = {w for ws in batch.column("words").to_pylist() for w in ws} - seen
+                seen |= {w for w in words if automaton.weight(w) and not _has(entries, w)}
             yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(seen), pa.string())})
 
         ordinary = frozenset(r["word"] for r in clean_sets.select("words").mapInArrow(near_spellings, "word string").distinct().collect())
