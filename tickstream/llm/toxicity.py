@@ -29,6 +29,9 @@ LEAST_EVIDENCE, LEAST_SHARE = 30.0, 0.8
 BEGINNINGS = range(4, 9)
 #: Terms of at least so many letters are also found with one mistake, which then counts in part.
 LEAST_FUZZY, MISTAKE = 5, 0.6
+#: Texts are near copies if this share of the minima of their words' hashes agree. Those that agree in a whole band of
+#: minima are compared: at a similarity of 0.85 that happens with a probability of 99.4 %.
+MINIMA, BAND, LEAST_ALIKE = 128, 8, 0.75
 #: Words on each side of a find in which quotation marks must open and close around it.
 WINDOW = 8
 OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
@@ -180,6 +183,34 @@ def _count_stems(word_sets: DataFrame, wanted: frozenset[str] | None = None) ->
     return word_sets.select("words").mapInArrow(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
+_FACTORS = np.random.default_rng(1).integers(1, 1 << 63, MINIMA, dtype=np.uint64) | np.uint64(1)
+
+
+def word_minima(words: list[str]) -> np.ndarray:
+    """The smallest hash of the words under each of ``MINIMA`` hash functions."""
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return np.array([(hashes * f).min(initial=~np.uint64(0)) >> np.uint64(32) for f in _FACTORS], np.uint32)
+
+
+def without_near_copies(minima: np.ndarray) -> list[int]:
+    """The first row of each connected group of near copies. ``minima``: a row for each text."""
+    above = list(range(len(minima)))
+
+    def root(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    for start in range(0, MINIMA, BAND):
+        first: dict[bytes, int] = {}
+        for i, key in enumerate(minima[:, start : start + BAND]):
+            j = first.setdefault(key.tobytes(), i)
+            a, b = sorted((root(i), root(j)))
+            if a != b and (minima[i] == minima[j]).mean() >= LEAST_ALIKE:
+                above[b] = a
+    return [i for i, over in enumerate(above) if i == over]
+
+
 def _has(entries: dict[str, float], word: str) -> bool:
     """Whether the word, or a beginning of it, is an entry as it is written."""
     return word in entries or any(word[:n] + "*" in entries for n in BEGINNINGS)
@@ -210,7 +241,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most_label
     """Fit a model on labelled texts (``labels``: doc_id, toxic 0/1) for which ``train``, over doc_id, holds.
 
     At most about ``most_labelled`` rows are used, chosen by a hash. Labels other than 0 and 1 are left out. Near copies
-    count once towards the lexicon, so that words of one much-copied text don't enter it.
+    of one label count once towards the lexicon, so that words of one much-copied text don't enter it.
     """
     known = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & train).dropDuplicates(["doc_id"])
     n = max(1, known.count())
@@ -220,16 +251,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most_label
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = [sorted(set(_LETTERS.findall(t.lower()))) for t in batch.column("text").to_pylist()]
-            least = [min((xxh64_intdigest(w) >> 1 for w in ws), default=0) for ws in words]
+            names = np.array([xxh64_intdigest(" ".join(ws)) for ws in words], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").cast(pa.int32()), pa.array(least, pa.int64()), pa.array(words, pa.list_(pa.string()))],
-                names=["toxic", "least", "words"],
+                [
+                    batch.column("toxic").cast(pa.int32()), pa.array(names),
+                    pa.array([word_minima(ws).tobytes() for ws in words], pa.binary()), pa.array(words, pa.list_(pa.string())),
+                ],
+                names=["toxic", "name", "minima", "words"],
             )
 
-    # Near copies mostly share the word with the smallest hash.
-    sets = saved(
-        sample.mapInArrow(word_sets, "toxic int, least long, words array<string>").dropDuplicates(["toxic", "least"]), "labelled-words"
-    )
+    sets = sample.mapInArrow(word_sets, "toxic int, name long, minima binary, words array<string>")
+    sets = saved(sets.dropDuplicates(["toxic", "name"]), "labelled-words")
+    once = []
+    for toxic in (0, 1):
+        rows = sorted(sets.filter(F.col("toxic") == toxic).select("name", "minima").collect())
+        minima = np.frombuffer(b"".join(r["minima"] for r in rows), np.uint32).reshape(-1, MINIMA)
+        once += [(toxic, rows[i]["name"]) for i in without_near_copies(minima)]
+    sets = sets.join(docs.sparkSession.createDataFrame(once, "toxic int, name long"), ["toxic", "name"], "left_semi")
     sizes = {r["toxic"]: r["count"] for r in sets.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     entries: dict[str, float] = {}
