@@ -39,6 +39,13 @@ OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
 MOST_KEPT = 500_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Two runs of letters with a single digit or symbol between, which may stand for a letter or be one too many.
+_BROKEN = re.compile(r"(?<![^\W\d_])(?=([^\W\d_]+(?:[^\w\s]|[\d_])[^\W\d_]+))")
+
+
+def spellings(text: str) -> list[str]:
+    """What may be a term in a text: its runs of letters, and those that one digit or symbol parts, as a whole."""
+    return _LETTERS.findall(text) + _BROKEN.findall(text)
 
 
 class LexiconAutomaton:
@@ -123,7 +130,7 @@ class Reader:
         self.harmful: dict[str, float] = {}
 
     def _weight(self, word: str) -> float:
-        parts = [p for p in _LETTERS.findall(word) if p not in self.model.ordinary]
+        parts = [p for p in spellings(word) if p not in self.model.ordinary]
         return max(map(self.automaton.weight, parts), default=0.0)
 
     def features(self, text: str) -> tuple[float, float, float]:
@@ -217,7 +224,10 @@ def _has(entries: dict[str, float], word: str) -> bool:
 
 
 def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """The words and beginnings that mark toxic texts, with weights up to 1."""
+    """The words and beginnings that mark toxic texts, with weights up to 1.
+
+    Words under a beginning stay, since only whole words are also found with a mistake.
+    """
     entries = {}
     rate = n_toxic / (n_toxic + n_clean)
     for stem, a in toxic.items():
@@ -233,7 +243,8 @@ def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n
                 del entries[stem]  # a longer entry says the same
             else:
                 for s in below:
-                    del entries[s]
+                    if s.endswith("*"):
+                        del entries[s]
     return entries
 
 
@@ -280,13 +291,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most_label
         entries = choose_entries(toxic, clean, n_toxic, n_clean)
 
         def near_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton, seen = LexiconAutomaton(entries), set()
-            for batch in batches:
-                words = {w for ws in batch.column("words").to_pylist() for w in ws} - seen
-                seen |= {w for w in words if automaton.weight(w) and not _has(entries, w)}
-            yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(seen), pa.string())})
-
-        ordinary = frozenset(r["word"] for r in clean_sets.select("words").mapInArrow(near_spellings, "word string").distinct().collect())
+            automaton, met, near = LexiconAutomaton(entries), set(), set()
+            for batch in slices(batches, "text"):
+                words = {w for t in batch.column("text").to_pylist() for w in spellings(t.lower())} - met
+                met = words if len(met) > MOST_KEPT else met | words
+                near |= {w for w in words if automaton.weight(w) and not _has(entries, w)}
+            yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(near), pa.string())})
+
+        clean_texts = sample.filter("toxic = 0").select("text")
+        ordinary = frozenset(r["word"] for r in clean_texts.mapInArrow(near_spellings, "word string").distinct().collect())
 
     untrained = ToxicityModel(entries, ordinary, (0.0,) * 4)
 
