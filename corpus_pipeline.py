@@ -8,7 +8,7 @@ their columns unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.decontaminate import benchmark_hits, contamination
@@ -31,16 +31,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _name() -> Column:
+    """A document's doc_id, or for one without it a number made from its text, of at least 2^62."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = near_copy_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The first document of each group of near copies; documents without a doc_id come last."""
+    without_id = docs.filter("doc_id IS NULL").dropDuplicates(["text"])
+    docs = docs.filter("doc_id IS NOT NULL").unionByName(without_id)
+    groups = near_copy_groups(docs.select(_name().alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("first"))
+    return docs.join(first, _name() == F.col("first"), "left_semi")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that aren't contaminated by the folder's ``benchmark``."""
-    found = contamination(benchmark_hits(docs, read(spark, folder, "benchmark")))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that aren't contaminated by the folder's ``benchmark``, with or without a doc_id."""
+    found = contamination(benchmark_hits(docs.select(_name().alias("doc_id"), "text"), read(spark, folder, "benchmark")))
+    hit = found.filter("contaminated").select(F.col("doc_id").alias("hit"))
+    return docs.join(hit, _name() == F.col("hit"), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
