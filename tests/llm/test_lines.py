@@ -8,9 +8,9 @@ from tickstream.llm.lines import drop_repeated_lines, similar_lines
 
 
 def similarity(a, b):
-    if a == b or min(len(a), len(b)) < 8:
+    if a == b or min(len(a), len(b)) < 4:
         return float(a == b)
-    x, y = ({t[i : i + 8] for i in range(len(t) - 7)} for t in (a, b))
+    x, y = ({t[i : i + 4] for i in range(len(t) - 3)} for t in (a, b))
     return len(x & y) / len(x | y)
 
 
@@ -59,5 +59,11 @@ def test_links_reach_over_several_steps():
     assert list(similar_lines([chain[0], chain[7]], 0.8)) == []
 
 
+def test_one_changed_character_in_a_short_line(spark):
+    line = "Subscribe to our newsletter for weekly offers"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("weekly", "weekly,")), (3, "Something else")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -19,9 +19,9 @@ from tickstream.llm.components import connected_components
 from tickstream.llm.shared import read, saved, slices
 
 #: Characters in a group; a power of two.
-SHINGLE = 8
-#: Lines of a similarity of 0.8 agree in at least one of 6 bands of 3 with a probability of 98.6 %, at 0.9 of 99.96 %.
-BANDS, ROWS = 6, 3
+SHINGLE = 4
+#: Lines of a similarity of 0.8 agree in at least one of 15 bands of 6 with a probability of 99.0 %, at 0.9 of 99.99 %.
+BANDS, ROWS = 15, 6
 #: Candidates of one band are compared in blocks of so many lines, each block with each.
 BLOCK = 2000
 
@@ -195,7 +195,7 @@ def drop_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without the lines that equal, or resemble by at least ``least``, a line that stays.
 
     ``docs``: doc_id, text and any other columns, which stay as they are but for ``text``; n_lines and n_removed are added
-    (and replace columns of that name). Similarity is that of the sets of 8-character groups; shorter lines must be equal.
+    (and replace columns of that name). Similarity is that of the sets of 4-character groups; shorter lines must be equal.
     Of a component of linked lines, the line of the smallest doc_id, first in its text, stays. Blank lines always stay.
     Null texts stay null, with 0 lines. Rows with one doc_id are the same document: none removes the other's lines. Rows
     without a doc_id keep all lines.
