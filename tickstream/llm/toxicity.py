@@ -32,9 +32,12 @@ LEAST_FUZZY, MISTAKE = 5, 0.6
 #: Texts are near copies if this share of the minima of their words' hashes agree. Those that agree in a whole band of
 #: minima are compared: at a similarity of 0.85 that happens with a probability of 99.4 %.
 MINIMA, BAND, LEAST_ALIKE = 128, 8, 0.75
-#: Words on each side of a find in which quotation marks must open and close around it.
+#: Words on each side of a find in which a quotation around it must begin and end.
 WINDOW = 8
-OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
+#: Opening quotation marks, and what closes each.
+QUOTATION_MARKS = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "'": "'"}
+#: Words that begin with an apostrophe, which opens nothing.
+ELISIONS = {"tis", "twas", "twere", "em", "cause", "til", "till", "bout", "round", "n"}
 #: A worker forgets the words it has met when they are so many.
 MOST_KEPT = 500_000
 
@@ -48,6 +51,23 @@ def spellings(text: str) -> list[str]:
     return _LETTERS.findall(text) + _BROKEN.findall(text)
 
 
+def quotations(words: list[str]) -> list[tuple[int, int]]:
+    """The first and last word of every quotation whose opening mark has a closing one.
+
+    An apostrophe that ends a word in s, with no punctuation, is read as a plural's, not as a closing mark.
+    """
+    found, opened = [], {}
+    for at, word in enumerate(words):
+        start, end = word.lstrip("([{"), word.rstrip(".,;:!?)]}…")
+        if start[:1] in QUOTATION_MARKS and start.strip("'‘’.,;:!?") not in ELISIONS:
+            opened[start[0]] = at
+        plural = end == word and end[-2:] in ("s'", "s’")
+        for mark in [m for m in opened if end and end[-1] in QUOTATION_MARKS[m] and not plural]:
+            if opened[mark] < at or len(start) > 1:
+                found.append((opened.pop(mark), at))
+    return found
+
+
 class LexiconAutomaton:
     """The trie of a lexicon read with at most one mistake, made deterministic as words are read.
 
@@ -146,10 +166,12 @@ class Reader:
         if len(self.harmless) > MOST_KEPT:
             self.harmless.clear()
         direct = quoted = 0.0
+        within: set[int] = set()
+        for first, last in quotations(words) if found else ():
+            within.update(range(max(first, last - WINDOW), min(last, first + WINDOW) + 1))
         for at, word in enumerate(words) if found else ():
             if word in found:
-                before, after = words[max(0, at - WINDOW) : at + 1], words[at : at + WINDOW + 1]
-                if any(w[0] in OPENING for w in before) and any(w.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for w in after):
+                if at in within:
                     quoted += self.harmful[word]
                 else:
                     direct += self.harmful[word]
