@@ -48,12 +48,15 @@ def group_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     All lines have at least ``SHINGLE`` characters.
     """
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     hashes, n = codes, 1
     while n < SHINGLE:  # from groups of n characters to groups of 2n
         hashes, n = hashes[:-n] * _POWERS[n] + hashes[n:], 2 * n
     # Between a line's last group and the next line's first are groups that belong to neither.
-    return hashes, np.stack([np.r_[0, ends[:-1]], ends - SHINGLE + 1], axis=1)
+    bounds = np.repeat(np.cumsum(lengths), 2).reshape(-1, 2)
+    bounds[:, 0] -= lengths
+    bounds[:, 1] -= SHINGLE - 1
+    return hashes, bounds
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -227,10 +230,23 @@ def candidate_groups(signed: DataFrame, n_lines: int) -> DataFrame:
     return dealt.mapInArrow(each, "group long, line long").distinct()
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
+def _in_both(a: np.ndarray, b: np.ndarray) -> int:
+    """How many numbers two sorted arrays share, each holding none twice."""
+    both = np.sort(np.concatenate((a, b)), kind="stable")  # merges the two sorted halves
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
 def similar_lines(lines: list[tuple[int, str]], least: float) -> Iterator[tuple[int, int]]:
     """Links that connect all lines with a Jaccard similarity of at least ``least``. What is linked isn't compared again."""
     hashes, bounds = group_hashes([t for _, t in lines])
-    left = [(i, set(hashes[a:b].tolist())) for (i, _), (a, b) in zip(lines, bounds.tolist(), strict=True)]
+    left = [(i, _distinct(hashes[a:b])) for (i, _), (a, b) in zip(lines, bounds.tolist(), strict=True)]
     while len(left) > 1:
         first, *left = left
         fresh = [first]
@@ -239,7 +255,7 @@ def similar_lines(lines: list[tuple[int, str]], least: float) -> Iterator[tuple[
             apart = []
             for other in left:
                 n, m = len(groups), len(other[1])
-                common = len(groups & other[1]) if min(n, m) >= least * max(n, m) else 0
+                common = _in_both(groups, other[1]) if min(n, m) >= least * max(n, m) else 0
                 if common >= least * (n + m - common):
                     fresh.append(other)
                     yield other[0], first[0]
