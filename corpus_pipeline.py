@@ -21,14 +21,17 @@ from tickstream.llm.toxicity import drop_toxic, held_out, learn_toxicity
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text isn't toxic, by a model of the folder's ``labels``."""
+    """Documents whose text isn't toxic, by a model of the folder's ``labels``. Null and empty texts stay."""
     return drop_toxic(docs, learn_toxicity(docs, read(spark, folder, "labels"), ~held_out(F.col("doc_id"))))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with one line left of each group of equal or similar lines."""
-    kept = drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, with one line left of each group of equal or similar lines. ``n_chars``, if given, is counted anew.
+
+    An empty table gives an empty one; null texts and documents without a doc_id stay as they are.
+    """
+    kept = drop_repeated_lines(docs, counts=False)
+    return kept.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
 
 
 def _name() -> Column:
@@ -37,24 +40,34 @@ def _name() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), made)
 
 
+def _only(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """Documents joined by ``_name`` to the one column of ``names``; other columns may have any name."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _name().alias("name"))
+    return rows.join(names.toDF("name"), "name", how).select("row.*")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies; documents without a doc_id come last."""
+    """The first document of each group of near copies, by doc_id; documents without a doc_id come last.
+
+    Texts without words are copies of each other. Rows that repeat a doc_id stay or go together.
+    """
     without_id = docs.filter("doc_id IS NULL").dropDuplicates(["text"])
     docs = docs.filter("doc_id IS NOT NULL").unionByName(without_id)
     groups = near_copy_groups(docs.select(_name().alias("doc_id"), "text"))
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("first"))
-    return docs.join(first, _name() == F.col("first"), "left_semi")
+    return _only(docs, groups.filter("doc_id = component_id").select("doc_id"), "left_semi")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that aren't contaminated by the folder's ``benchmark``, with or without a doc_id."""
+    """Documents that aren't contaminated by the folder's ``benchmark``, with or without a doc_id.
+
+    Null and empty texts stay. An empty benchmark lets every document stay.
+    """
     found = contamination(benchmark_hits(docs.select(_name().alias("doc_id"), "text"), read(spark, folder, "benchmark")))
-    hit = found.filter("contaminated").select(F.col("doc_id").alias("hit"))
-    return docs.join(hit, _name() == F.col("hit"), "left_anti")
+    return _only(docs, found.filter("contaminated").select("doc_id"), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces in sequences of 1,024 tokens."""
+    """The documents' pieces in sequences of 1,024 tokens. Repeated rows are packed each; a null text is one end token."""
     return pack_documents(docs, default_tokenizer())
 
 
