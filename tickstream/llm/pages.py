@@ -174,8 +174,8 @@ class Node:
     above: Node | None = None
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, least: int = 2) -> Node:
-    """A decision tree that splits, while labels differ, where both sides are purest; each side keeps ``least`` rows."""
+def grow_tree(features: np.ndarray, labels: np.ndarray) -> Node:
+    """A decision tree that splits, while labels differ, where both sides are purest."""
     node, best = Node(bool(labels.mean() > 0.5)), np.inf
     if labels.all() or not labels.any():
         return node
@@ -184,13 +184,12 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, least: int = 2) -> Node:
         values = np.unique(column)
         for limit in (values[1:] + values[:-1]) / 2:
             below = column < limit
-            if least <= below.sum() <= len(labels) - least:
-                left = impurity(labels[below]) + impurity(labels[~below])
-                if left < best - 1e-9:
-                    node.feature, node.limit, best = feature, limit, left
+            left = impurity(labels[below]) + impurity(labels[~below])
+            if left < best - 1e-9:
+                node.feature, node.limit, best = feature, limit, left
     if node.feature is not None:
         below = features[:, node.feature] < node.limit
-        node.below, node.above = grow_tree(features[below], labels[below], least), grow_tree(features[~below], labels[~below], least)
+        node.below, node.above = grow_tree(features[below], labels[below]), grow_tree(features[~below], labels[~below])
     return node
 
 
