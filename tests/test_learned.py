@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from tickstream.operators import learned
 from tickstream.operators.parse import trades
@@ -62,3 +63,9 @@ def test_anomaly_flags_an_injected_jump(spark):
     alerts = learned.price_anomaly_alerts(_records(spark, rows)).collect()
     assert [a["window_start"].minute + 60 * a["window_start"].hour for a in alerts] == [70]
     assert alerts[0]["direction"] == "up" and alerts[0]["zscore"] > 4
+
+
+def test_trades_without_a_symbol_are_forecast_too(spark):
+    given = _records(spark, [record(k, "X", 60 * k, 10.0, 1.0, False) for k in range(4)])
+    got = learned.arrival_rate_forecast(given.withColumn("symbol", F.nullif("symbol", F.lit("X"))), horizon_hours=24).where("hour(forecast_hour) = 0").collect()
+    assert [r["expected_trades"] for r in got] == [4.0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.feed import classify_messages
 from tickstream.operators.learned import price_anomaly_alerts
-from tickstream.operators.market import approx_distinct_trades
+from tickstream.operators.market import approx_distinct_trades, trade_id_gaps
 from tickstream.operators.parse import parse_events, trades_on_exchange_time
 from tickstream.operators.progress import batch_progress
 from tickstream.operators.topic import schema_drift
@@ -31,6 +31,9 @@ def test_text_after_the_object_is_no_trade(spark):
     rows = parse_events(records(spark, *values)).orderBy("event_id").select("symbol", "event_time").collect()
     assert [r["symbol"] for r in rows].count("X") == 2
     assert sum(r["event_time"] is not None for r in rows) == 2
+    closes = [good + "] trailing", good + "],[3]", good + "]", good[:-1] + ',"raw":[{"a":[1]}]}']
+    rows = parse_events(records(spark, *closes), keep=["offset"]).where("symbol IS NOT NULL").collect()
+    assert [r["offset"] for r in rows] == [3]
     frames = spark.createDataFrame(
         [('{"data":{"s":"X"}} tail', "2026-05-04", "c"), ('{"result":null,"id":1}', "2026-05-04", "c")],
         "message string, received_at string, connection string",
@@ -38,6 +41,20 @@ def test_text_after_the_object_is_no_trade(spark):
     assert [r["outcome"] for r in classify_messages(frames).orderBy("message").collect()] == ["invalid_json", "ignored"]
 
 
+def test_a_timestamp_with_a_line_break_is_none(spark):
+    good = TRADE % 1777852800000
+    rows = parse_events(records(spark, good, good.replace("+00:00", "+00:00\\n"))).collect()
+    assert sorted(r["event_time"] is None for r in rows) == [False, True]
+
+
+def test_far_apart_trade_ids(spark):
+    ids = spark.createDataFrame([("X", i) for i in (-9 * 10**18, 3, 5, 9 * 10**18)], "symbol string, trade_id long")
+    got = {(r["after_id"], r["before_id"]): r["missing"] for r in trade_id_gaps(ids).collect()}
+    assert got == {(-9 * 10**18, 3): 9 * 10**18 + 2, (3, 5): 1, (5, 9 * 10**18): 9 * 10**18 - 6}
+    ends = spark.createDataFrame([("X", i) for i in (-9 * 10**18, 9 * 10**18)], "symbol string, trade_id long")
+    assert [r["missing"] for r in trade_id_gaps(ends).collect()] == [None]
+
+
 def test_types_are_those_of_the_value_itself(spark):
     values = ['{"symbol":123,"raw":{"symbol":"X"}}', '{"price":NaN,"raw":{"price":"1"}}', '{"symbol":"123","price":"NaN"}']
     rows = {r["offset"]: (r["symbol"], str(r["price"])) for r in parse_events(records(spark, *values), keep=["offset"]).collect()}

@@ -55,7 +55,7 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 NUMERIC_FIELDS = ["price", "quantity"]
 
 # ISO-8601 date-time with an optional fraction of up to six digits and an offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 # The producer's clock as text: microseconds and an explicit UTC offset.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -64,10 +64,12 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 def json_object(text: Column, schema: str) -> Column:
     """The JSON object that a text is, read by ``schema``; null for any other text, such as an object with text after it.
 
-    The parser stops at the end of the first value. As an array's only element, the object must be all there is.
+    The parser stops at the end of the first value. As an array's only element, the object must be all there is. A text
+    that closes the array itself is found out by one more element put after it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, parsed[0])
+    elements = lambda end: F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<{schema}>", JSON_OPTIONS)
+    parsed = elements("]")
+    return F.when((F.size(parsed) == 1) & (~text.contains("]") | (F.size(elements(",null]")) == 2)), parsed[0])
 
 
 def parse_trade(value_text: Column) -> Column:

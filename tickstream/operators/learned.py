@@ -54,8 +54,8 @@ def arrival_rate_forecast(
     )
     how_seen = hours.groupBy(_hour_of_week(F.col("hour")).alias("how")).agg(F.count(F.lit(1)).alias("how_occurrences"))
     hod_seen = hours.groupBy(F.hour("hour").alias("hod")).agg(F.count(F.lit(1)).alias("hod_occurrences"))
-    by_how = hourly.groupBy("symbol", _hour_of_week(F.col("hour")).alias("how")).agg(F.sum("trades").alias("how_trades"))
-    by_hod = hourly.groupBy("symbol", F.hour("hour").alias("hod")).agg(F.sum("trades").alias("hod_trades"))
+    by_how = hourly.groupBy(F.col("symbol").alias("how_symbol"), _hour_of_week(F.col("hour")).alias("how")).agg(F.sum("trades").alias("how_trades"))
+    by_hod = hourly.groupBy(F.col("symbol").alias("hod_symbol"), F.hour("hour").alias("hod")).agg(F.sum("trades").alias("hod_trades"))
     future = (
         hourly.select("symbol")
         .distinct()
@@ -73,8 +73,10 @@ def arrival_rate_forecast(
         .withColumn("hod", F.hour("forecast_hour"))
     )
     joined = (
-        future.join(by_how, ["symbol", "how"], "left")
-        .join(by_hod, ["symbol", "hod"], "left")
+        future.join(by_how, F.col("symbol").eqNullSafe(F.col("how_symbol")) & (future["how"] == by_how["how"]), "left")
+        .drop(by_how["how"])
+        .join(by_hod, F.col("symbol").eqNullSafe(F.col("hod_symbol")) & (future["hod"] == by_hod["hod"]), "left")
+        .drop(by_hod["hod"])
         .join(how_seen, "how", "left")
         .join(hod_seen, "hod", "left")
     )

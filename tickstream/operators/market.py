@@ -171,15 +171,19 @@ def stale_symbols(trades: DataFrame, gap: str = "5 minutes", symbols: list[str]
 
 
 def trade_id_gaps(parsed: DataFrame, bucket_ids: int = 1 << 20) -> DataFrame:
-    """Exchange trade ids missing between consecutive received ids of each symbol."""
+    """Exchange trade ids missing between consecutive received ids of each symbol.
+
+    ``missing`` is null where their number doesn't fit into 64 bits.
+    """
     trade_id = F.col("trade_id")
     pairs = _consecutive_gaps(parsed.where(F.col("symbol").isNotNull()), "symbol", trade_id, bucket_ids)
-    gaps = pairs.where(F.col("cur") - F.col("prev") > 1)
+    step = F.try_subtract("cur", "prev")
+    gaps = pairs.where(step.isNull() | (step > 1))
     return gaps.select(
         "symbol",
         F.col("prev").alias("after_id"),
         F.col("cur").alias("before_id"),
-        (F.col("cur") - F.col("prev") - 1).alias("missing"),
+        (step - 1).alias("missing"),
     )
 
 

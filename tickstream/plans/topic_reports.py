@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstream.operators import arrival, learned, market, progress, topic
+from tickstream.operators import arrival, learned, market, offsets, progress, topic
 from tickstream.operators.parse import decode, trades
 from tickstream.plans.trade_history import CLOSE_SQL, TRADES_SQL
-from tickstream.sources.tables import wire_records
+from tickstream.sources.tables import offset_commits, wire_records
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +22,14 @@ def topic_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return topic.topic_offsets(_records(spark, folder))
 
 
+def archive_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.archive_delay(_records(spark, folder), offset_commits(spark, folder))
+
+
+def consumer_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.consumer_lag(_records(spark, folder), offset_commits(spark, folder))
+
+
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     return topic.partition_load(_records(spark, folder))
 

@@ -19,6 +19,7 @@ QUERY_PROGRESS = "query_progress"
 METRIC_SAMPLES = "metric_samples"
 METER_EVENTS = "meter_events"
 PROBE_OBSERVATIONS = "probe_observations"
+OFFSET_COMMITS = "offset_commits"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -68,3 +69,8 @@ def meter_events(spark: SparkSession, folder: str) -> DataFrame:
 def probe_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor probes of broker and Spark per deployment."""
     return read_table(spark, folder, PROBE_OBSERVATIONS)
+
+
+def offset_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions the streaming queries committed: committed_at, query, topic, partition, committed_offset."""
+    return read_table(spark, folder, OFFSET_COMMITS)
