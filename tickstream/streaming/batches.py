@@ -17,14 +17,17 @@ from tickstream.session import join_path
 from tickstream.streaming import files
 
 
-def commit_folder(rows: DataFrame, table: str, batch_id: int, form: str = "parquet") -> None:
-    """Publish a micro-batch of any size at once. Readers of the table need ``recursiveFileLookup``."""
+def commit_folder(rows: DataFrame, table: str, batch_id: int, form: str = "parquet", **options: int) -> None:
+    """Publish a micro-batch of any size at once. Readers of the table need ``recursiveFileLookup``.
+
+    ``options`` are those of the writer for the format.
+    """
     spark = rows.sparkSession
     target = join_path(table, f"b{batch_id:012d}")
     if files.exists(spark, target):
         return
     staged = join_path(table, "_staging", f"{batch_id}-{uuid.uuid4().hex[:12]}")
-    rows.write.mode("error").format(form).save(staged)
+    rows.write.mode("error").format(form).options(**options).save(staged)
     if not files.rename(spark, staged, target):
         raise RuntimeError(f"could not publish {staged} as {target}")
 

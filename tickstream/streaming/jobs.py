@@ -24,11 +24,13 @@ from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import feed_messages, wire_records
 from tickstream.streaming import consumer, files
 from tickstream.streaming.dedupe import DEDUPED, first_arrivals, start_dedupe
+from tickstream.streaming.latest import LATEST_PRICES, read_latest_prices, start_latest_prices
 from tickstream.streaming.merge import merge_by_key
+from tickstream.streaming.ordered import ordered_stream, write_in_order
 from tickstream.streaming.producer import METER_SCHEMA, PRODUCER_METERS, PUBLISHED, feed_stream, sends_by_connection, start_producer
 from tickstream.streaming.progress import ProgressLog
 from tickstream.streaming.sinks import drain, parquet_stream_sink
-from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_ends, landed_topic_stream
+from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_ends, landed_topic_stream, paced_topic_stream
 
 
 class StreamRun:
@@ -156,18 +158,26 @@ def consume_trade_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_wire_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic from its first offset into a Parquet folder and return every record."""
+    """Stream the topic from its first offset, 10,000 records a trigger, into a Parquet folder; return every record."""
     run = StreamRun(spark, "read-topic")
-    query = parquet_stream_sink(
-        landed_topic_stream(spark, folder), "wire_records", run.output, run.checkpoints, available_now=True
-    )
-    drain([query])
+    records = paced_topic_stream(spark, folder, join_path(run.root, "landed"))
+    drain([parquet_stream_sink(records, "wire_records", run.output, run.checkpoints, available_now=True)])
     return run.table("wire_records")
 
 
 def parquet_stream_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """The topic written unchanged through the named Parquet sink, read back after draining."""
-    return read_wire_records(spark, folder)
+    run = StreamRun(spark, "sink")
+    drain([parquet_stream_sink(landed_topic_stream(spark, folder), "wire_records", run.output, run.checkpoints, available_now=True)])
+    return run.table("wire_records")
+
+
+def latest_price_table(spark: SparkSession, folder: str, run: StreamRun | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the table of current prices over the whole topic; another call with the same ``run`` goes on from there."""
+    run = run or StreamRun(spark, "latest-prices")
+    records = landed_topic_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    drain([start_latest_prices(records, run.output, run.checkpoints, available_now=True)])
+    return read_latest_prices(spark, join_path(run.output, LATEST_PRICES))
 
 
 def dedupe_trade_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -177,16 +187,19 @@ def dedupe_trade_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return run.table(DEDUPED)
 
 
-def replay_history_archive(spark: SparkSession, folder: str, length: str = "1 minute") -> DataFrame:
+def replay_history_archive(
+    spark: SparkSession, folder: str, length: str = "1 minute", run: StreamRun | None = None, rows_per_trigger: int = 100_000
+) -> DataFrame:
     """Build the raw archive from the topic, then replay it as a stream to recompute one-minute metrics.
 
-    The replay reads the archive, not the topic, under its own checkpoint,
-    with a one-minute watermark; windows close as the replay's watermark passes.
+    The replay reads the archive, not the topic, under its own checkpoint. Trades come in order of event time,
+    ``rows_per_trigger`` at a time, so that none is late under the one-minute watermark.
     """
-    run = run_consumer(spark, folder, tables=[], raw=True, tag=False)
-    archive = join_path(run.output, consumer.RAW_EVENTS)
-    schema = run.table(consumer.RAW_EVENTS).schema
-    replay = spark.readStream.schema(schema).parquet(archive).where(F.col("event_time").isNotNull())
+    run = run_consumer(spark, folder, tables=[], raw=True, tag=False, run=run)
+    history = run.table(consumer.RAW_EVENTS).where(F.col("event_time").isNotNull())
+    history = history.select("symbol", "price", "quantity", "event_time")
+    write_in_order(history, "event_time", join_path(run.root, "replay"), rows_per_trigger)
+    replay = ordered_stream(history, join_path(run.root, "replay"))
     metrics = bars.trade_metrics(replay.withWatermark("event_time", consumer.DEFAULT_DELAY), length)
     drain([parquet_stream_sink(metrics, "replayed_trade_metrics", run.output, run.checkpoints, available_now=True)])
     return run.table("replayed_trade_metrics")

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 from tickstream.session import join_path, use_utc
 from tickstream.streaming.files import is_dir
+from tickstream.streaming.ordered import ordered_stream, write_in_order
 
 DEFAULT_MAX_RECORDS_PER_TRIGGER = 10_000
 DEFAULT_MAX_BYTES_PER_TRIGGER = 10 << 30
@@ -101,9 +102,28 @@ def landed_topic_stream(
     """Stream landed topic records (``<folder>/<name>*.parquet``) with the topic source's columns.
 
     A file is the smallest unit a file source admits, so pacing is by files
-    or bytes rather than by records. Files are admitted in modification-time
+    or bytes rather than by records; ``paced_topic_stream`` paces by records. Files are admitted in modification-time
     order; those of one partition must be written in offset order.
     """
     use_utc(spark)
     stream = landed_stream(spark, folder, name, LANDED_RECORD_SCHEMA, max_files_per_trigger)
     return stream.select(*[F.col(c).cast("timestamp").alias(c) if c == "timestamp" else F.col(c) for c in RECORD_COLUMNS])
+
+
+def paced_topic_stream(
+    spark: SparkSession, folder: str, staging: str, name: str = "wire_records", max_records_per_trigger: int = DEFAULT_MAX_RECORDS_PER_TRIGGER
+) -> DataFrame:
+    """Stream landed topic records in order of arrival, at most ``max_records_per_trigger`` at each trigger.
+
+    Records are first copied to ``staging``, in files of that length. Calling it again with the same folders adds what has
+    landed since, which a query on its old checkpoint then reads. Within a partition, later records have higher offsets.
+    """
+    use_utc(spark)
+    landed = _landed(spark, spark.read.schema(LANDED_RECORD_SCHEMA), folder, name).select(*RECORD_COLUMNS)
+    landed = landed.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    if is_dir(spark, staging):
+        there = spark.read.schema(landed.schema).option("recursiveFileLookup", "true").parquet(staging)
+        ends = there.groupBy("topic", "partition").agg(F.max("offset").alias("end"))
+        landed = landed.join(ends, ["topic", "partition"], "left").where("end IS NULL OR offset > end").select(*RECORD_COLUMNS)
+    write_in_order(landed, "timestamp", staging, max_records_per_trigger)
+    return ordered_stream(landed, staging)
