@@ -70,22 +70,35 @@ EXTRA_TABLES = {
 class TradeTagger:
     """``foreachBatch`` function of stage 1: parse, give each record its watermark, commit.
 
-    ``ends`` has the last offset of each partition that is still being read back. While one of them is behind, records
-    that arrived after what is read of it wait in a table of their own, each written there once at most.
+    Partitions may be read at different paces. While one is behind, records that arrived after what is read of it wait in a
+    table of their own, each written there once at most. A partition is behind until it reaches its offset in ``ends``, if
+    that is given. Of a live topic no ends are known, but the source's ``limit`` of records per trigger tells as much: it
+    shares the limit among the partitions that have records left, so that a micro-batch below the limit has left none, and
+    one at the limit may have left some in each partition that it holds. If the topic falls silent just after a full
+    micro-batch, the waiting records follow with the next one.
     """
 
-    def __init__(self, table: str, state: str, delay: str = DEFAULT_DELAY, ends: dict[str, int] | None = None):
+    def __init__(
+        self, table: str, state: str, delay: str = DEFAULT_DELAY, ends: dict[str, int] | None = None, limit: int | None = None
+    ):
         self.table = table
         self.waiting = join_path(state, "waiting")
         self.notes = join_path(state, "notes")
         self.delay = delay
         self.ends = ends or {}
+        self.limit = limit
 
     def _decide(self, batch: DataFrame, waiting: DataFrame, earlier: dict) -> dict:
         """Up to which arrival time records are ready (``until``), and the largest event time among all of them."""
-        newest = batch.groupBy(partition_name().alias("p")).agg(F.max("offset").alias("offset"), F.max(arrival_us()).alias("at"))
-        read = earlier["read"] | {r["p"]: (r["offset"], r["at"] or 0) for r in newest.collect()}
+        newest = batch.groupBy(partition_name().alias("p")).agg(
+            F.max("offset").alias("offset"), F.max(arrival_us()).alias("at"), F.count("*").alias("n")
+        )
+        newest = newest.collect()
+        read = earlier["read"] | {r["p"]: (r["offset"], r["at"] or 0) for r in newest}
         behind = [read.get(p, (-1, 0))[1] for p, end in self.ends.items() if read.get(p, (-1, 0))[0] < end]
+        # Shares are rounded down, by less than one record for each partition.
+        if self.limit and sum(r["n"] for r in newest) > self.limit - len(newest):
+            behind += [r["at"] or 0 for r in newest]
         last = max((at for _, at in read.values()), default=0)
         until = max(earlier["until"], min(behind) if behind else last + 1)
         times = arrival_event_times(batch.unionByName(waiting).where(arrival_us() < until))
@@ -142,13 +155,15 @@ def start_tagger(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     ends: dict[str, int] | None = None,
+    limit: int | None = None,
 ) -> StreamingQuery:
-    """Tag the topic's records. ``ends``: offsets up to which partitions are read back, and wait for one another.
+    """Tag the topic's records. While partitions are read back, they wait for one another (see ``TradeTagger``).
 
-    Beyond them the topic is read live, and micro-batches are taken to follow broker time.
+    ``ends``: offsets up to which they are read back, as known for a landed topic. ``limit``: the most records that a live
+    topic's source takes at each trigger. With neither, micro-batches are taken to follow broker time.
     """
     table = join_path(output_root, TAGGED)
-    tagger = TradeTagger(table, join_path(checkpoint_root, TAGGED, "state"), delay, ends)
+    tagger = TradeTagger(table, join_path(checkpoint_root, TAGGED, "state"), delay, ends, limit)
     writer = (
         records.writeStream.queryName(TAGGED)
         .foreachBatch(tagger)

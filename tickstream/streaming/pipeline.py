@@ -32,15 +32,17 @@ def start_consumer(
     trigger: str = DEFAULT_TRIGGER,
     by_event_date: bool = False,
     ends: dict[str, int] | None = None,
+    limit: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the raw archive, the tagger and the windowed tables; returns the running queries.
 
-    ``ends``: offsets up to which the topic's partitions are read back (see ``start_tagger``).
+    ``ends``: offsets up to which the topic's partitions are read back; ``limit``: the most records per trigger of a live
+    topic's source (see ``start_tagger``).
     """
     names = list(consumer.CONSUMER_TABLES) if tables is None else tables
     queries = [
         consumer.start_raw_archive(records, output_root, checkpoint_root, trigger, by_event_date=by_event_date),
-        consumer.start_tagger(records, output_root, checkpoint_root, trigger=trigger, ends=ends),
+        consumer.start_tagger(records, output_root, checkpoint_root, trigger=trigger, ends=ends, limit=limit),
     ]
     if names:
         queries.extend(consumer.start_windowed_tables(spark, names, output_root, checkpoint_root, trigger=trigger))
