@@ -1,72 +1,81 @@
-"""Streaming removal of repeated deliveries: the first arrival of each (symbol, trade_id).
+"""Streaming removal of repeated deliveries: the first arrival of each (symbol, trade_id), for ever.
 
-The tagged trades stream into a grouped ``min_by`` over arrival order in
-update mode; Spark's state store keeps one entry per key. The
-``foreachBatch`` writer keeps only keys of which no row came from a tagging
-batch seen before, so each key is written exactly once, even if a copy with
-an earlier broker time lands later.
+No watermark bounds "ever seen", and an entry for every trade would grow without end. Exchange ids of a symbol rise one by
+one, but for lost messages. The ids seen are therefore kept as ranges in Spark's state store, in blocks of neighbouring
+ids: a block costs one range and another for each gap in it. The tagged trades come in order of arrival, so that the first
+row met of an id is its first arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType, TimestampType
 
-from tickstream.operators.arrival import DEDUPED_COLUMNS, arrival_order
-from tickstream.session import join_path
-from tickstream.streaming.batches import commit_folder, read_note_before, write_note
-from tickstream.streaming.sinks import DEFAULT_TRIGGER
+from tickstream.operators.arrival import DEDUPED_COLUMNS
+from tickstream.streaming.sinks import DEFAULT_TRIGGER, parquet_stream_sink
 
 DEDUPED = "deduped_trades"
+#: Ids in a block are those that agree in all bits above these.
+BLOCK_BITS = 20
+SEEN = "firsts array<long>, lasts array<long>"
 
 
-def first_arrivals(tagged: DataFrame) -> DataFrame:
-    rows = tagged.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    payload = [c for c in DEDUPED_COLUMNS if c not in ("symbol", "trade_id")]
-    grouped = rows.groupBy("symbol", "trade_id").agg(
-        F.min_by(F.struct(*payload), F.struct(*arrival_order())).alias("_first"),
-        F.min("batch_id").alias("_earliest_batch"),
-        F.max("batch_id").alias("_latest_batch"),
-    )
-    return grouped.select(
-        "symbol",
-        "trade_id",
-        *[F.col(f"_first.{c}").alias(c) for c in payload],
-        "_earliest_batch",
-        "_latest_batch",
-    )
+def unseen(ids: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Which of the ids lie in none of the ranges. Ranges are sorted and apart."""
+    at = np.searchsorted(firsts, ids, side="right") - 1
+    return (at < 0) | (ids > lasts[np.maximum(at, 0)]) if len(firsts) else np.ones(len(ids), bool)
 
 
-class FirstArrivalWriter:
-    def __init__(self, table: str, state: str):
-        self.table = table
-        self.state = state
+def with_ids(ids: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges with more ids, none of which they hold yet; neighbours become one range."""
+    firsts, lasts = np.sort(np.concatenate([firsts, ids])), np.sort(np.concatenate([lasts, ids]))
+    apart = lasts[:-1] != firsts[1:] - 1
+    return firsts[np.r_[True, apart]], lasts[np.r_[apart, True]]
 
-    def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        seen = (read_note_before(spark, self.state, batch_id) or {}).get("latest")
-        fresh = updated if seen is None else updated.where(F.col("_earliest_batch") > F.lit(seen))
-        commit_folder(fresh.select(*DEDUPED_COLUMNS), self.table, batch_id)
-        latest = updated.agg(F.max("_latest_batch")).first()[0]
-        newest = max([v for v in (seen, latest) if v is not None], default=None)
-        write_note(spark, self.state, batch_id, {"latest": newest})
+
+def _first_in_block(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(parts)).sort_values(["arrived", "partition", "offset"]).drop_duplicates("trade_id")
+    firsts, lasts = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    fresh = unseen(rows["trade_id"].to_numpy(), firsts, lasts)
+    if fresh.any():
+        firsts, lasts = with_ids(rows["trade_id"].to_numpy()[fresh], firsts, lasts)
+        state.update((firsts.tolist(), lasts.tolist()))
+        yield rows[fresh].drop(columns=["block", "arrived"])
+
+
+def first_arrivals(tagged: DataFrame) -> DataFrame:
+    """The first of the stream's rows for each symbol and trade_id; rows without either are left out."""
+    types = StructType([tagged.schema[c] for c in DEDUPED_COLUMNS])
+    exact = ["symbol", "trade_id", "partition", "offset"]
+    # Other values pass Python as text, in which nulls and numbers of any size stay what they are.
+    text = lambda c: (F.unix_micros(c) if isinstance(types[c].dataType, TimestampType) else F.col(c)).cast("string").alias(c)
+
+    def value(c: str) -> Column:
+        if isinstance(types[c].dataType, TimestampType):
+            return F.timestamp_micros(F.col(c).cast("long")).alias(c)
+        return F.col(c).cast(types[c].dataType).alias(c)
+
+    rows = tagged.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()).select(
+        F.shiftright("trade_id", BLOCK_BITS).alias("block"),
+        F.coalesce(F.unix_micros("arrival_ts"), F.lit(0)).alias("arrived"),
+        *[F.col(c) if c in exact else text(c) for c in DEDUPED_COLUMNS],
+    )
+    output = StructType([f for f in rows.schema if f.name in DEDUPED_COLUMNS])
+    first = rows.groupBy("symbol", "block").applyInPandasWithState(
+        _first_in_block, output, SEEN, "append", GroupStateTimeout.NoTimeout
+    )
+    return first.select(*[value(c) for c in DEDUPED_COLUMNS])
 
 
 def start_dedupe(
-    tagged: DataFrame,
-    output_root: str,
-    checkpoint_root: str,
-    trigger: str = DEFAULT_TRIGGER,
-    available_now: bool = False,
+    tagged: DataFrame, output_root: str, checkpoint_root: str, trigger: str = DEFAULT_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
-    table = join_path(output_root, DEDUPED)
-    writer = (
-        first_arrivals(tagged)
-        .writeStream.queryName(DEDUPED)
-        .outputMode("update")
-        .foreachBatch(FirstArrivalWriter(table, join_path(checkpoint_root, DEDUPED, "_tagging_batches")))
-        .option("checkpointLocation", join_path(checkpoint_root, DEDUPED, "query"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    """Append the first arrivals to ``<output_root>/deduped_trades``, each once."""
+    return parquet_stream_sink(first_arrivals(tagged), DEDUPED, output_root, checkpoint_root, trigger, available_now)

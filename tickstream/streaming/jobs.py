@@ -23,7 +23,7 @@ from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import feed_messages, wire_records
 from tickstream.streaming import consumer, files
-from tickstream.streaming.dedupe import DEDUPED, first_arrivals, start_dedupe
+from tickstream.streaming.dedupe import DEDUPED, start_dedupe
 from tickstream.streaming.latest import LATEST_PRICES, read_latest_prices, start_latest_prices
 from tickstream.streaming.merge import merge_by_key
 from tickstream.streaming.ordered import ordered_stream, write_in_order
@@ -65,7 +65,7 @@ def output_schema(spark: SparkSession, name: str) -> StructType:
     builders = {
         consumer.RAW_EVENTS: lambda: parse_events(records),
         consumer.QUARANTINE: lambda: quarantine_rejects(records),
-        DEDUPED: lambda: first_arrivals(tagged).select(*DEDUPED_COLUMNS),
+        DEDUPED: lambda: tagged.select(*DEDUPED_COLUMNS),
         "wire_records": lambda: records,
         PRODUCER_METERS: lambda: spark.createDataFrame([], METER_SCHEMA),
         "replayed_trade_metrics": lambda: bars.trade_metrics(trades(records)),
