@@ -21,7 +21,7 @@ ONE_MINUTE = "1 minute"
 FIVE_MINUTES = "5 minutes"
 
 
-def _windowed(trades: DataFrame, length: str, keys: list[str], aggs: list[Column]) -> DataFrame:
+def windowed(trades: DataFrame, length: str, keys: list[str], aggs: list[Column]) -> DataFrame:
     grouped = trades.groupBy(F.window("event_time", length).alias("w"), *keys).agg(*aggs)
     return grouped.select(
         F.col("w.start").alias("window_start"),
@@ -32,7 +32,7 @@ def _windowed(trades: DataFrame, length: str, keys: list[str], aggs: list[Column
 
 def trade_metrics(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
     """trade_count (null prices included), total_volume, avg_price, low_price, high_price."""
-    return _windowed(
+    return windowed(
         trades,
         length,
         ["symbol"],
@@ -48,7 +48,7 @@ def trade_metrics(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
 
 def price_changes(trades: DataFrame, length: str = FIVE_MINUTES) -> DataFrame:
     """The legacy candle table: open is the lowest price and close the mean price."""
-    return _windowed(
+    return windowed(
         trades,
         length,
         ["symbol"],
@@ -65,7 +65,7 @@ def price_changes(trades: DataFrame, length: str = FIVE_MINUTES) -> DataFrame:
 
 def buy_sell_pressure(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
     """count and volume per aggressor flag; a null flag is its own group."""
-    return _windowed(
+    return windowed(
         trades,
         length,
         ["symbol", "buyer_is_maker"],
@@ -75,7 +75,7 @@ def buy_sell_pressure(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
 
 def ohlc_candles(trades: DataFrame, length: str = FIVE_MINUTES) -> DataFrame:
     """True candles: open and close from the first and last priced trade."""
-    return _windowed(
+    return windowed(
         trades,
         length,
         ["symbol"],
@@ -92,7 +92,7 @@ def ohlc_candles(trades: DataFrame, length: str = FIVE_MINUTES) -> DataFrame:
 
 def price_returns(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
     """open, close, close - open and its percentage of open (null for a null or zero open)."""
-    bars = _windowed(
+    bars = windowed(
         trades,
         length,
         ["symbol"],
@@ -116,41 +116,29 @@ def big_price_moves(trades: DataFrame, threshold_pct: float = 2.0, length: str =
     )
 
 
-def net_pressure(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
-    """Aggressive buy (flag false), sell (true) and unknown (null) volume, and their imbalance."""
-    side = F.col("buyer_is_maker")
-    qty = F.coalesce(F.col("quantity"), F.lit(0.0))
+def side_volumes() -> list[Column]:
+    """Quantity of aggressive buys (flag false), sells (true) and trades of an unknown side (null)."""
+    side, quantity = F.col("buyer_is_maker"), F.coalesce(F.col("quantity"), F.lit(0.0))
+    sides = {"buy_volume": side == F.lit(False), "sell_volume": side == F.lit(True), "unknown_volume": side.isNull()}
+    return [F.sum(F.when(cond, quantity).otherwise(F.lit(0.0))).alias(name) for name, cond in sides.items()]
 
-    def side_volume(cond: Column) -> Column:
-        return F.sum(F.when(cond, qty).otherwise(F.lit(0.0)))
 
-    bars = _windowed(
-        trades,
-        length,
-        ["symbol"],
-        [
-            side_volume(side == F.lit(False)).alias("buy_volume"),
-            side_volume(side == F.lit(True)).alias("sell_volume"),
-            side_volume(side.isNull()).alias("unknown_volume"),
-            F.count(F.lit(1)).alias("trade_count"),
-        ],
-    )
+def imbalance() -> Column:
+    """(buys - sells) / (buys + sells), from -1 to 1; null without either."""
     buy, sell = F.col("buy_volume"), F.col("sell_volume")
-    return bars.select(
-        "window_start",
-        "window_end",
-        "symbol",
-        "buy_volume",
-        "sell_volume",
-        "unknown_volume",
-        F.try_divide(buy - sell, buy + sell).alias("imbalance"),
-        "trade_count",
-    )
+    return F.try_divide(buy - sell, buy + sell)
+
+
+def net_pressure(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
+    """Aggressive buy, sell and unknown-side volume, and their imbalance."""
+    bars = windowed(trades, length, ["symbol"], [*side_volumes(), F.count(F.lit(1)).alias("trade_count")])
+    volumes = ["buy_volume", "sell_volume", "unknown_volume"]
+    return bars.select("window_start", "window_end", "symbol", *volumes, imbalance().alias("imbalance"), "trade_count")
 
 
 def vwap_bars(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
     """Volume-weighted average price, traded quantity and trade count."""
-    return _windowed(
+    return windowed(
         trades,
         length,
         ["symbol"],
@@ -160,7 +148,7 @@ def vwap_bars(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
 
 def price_volatility(trades: DataFrame, length: str = FIVE_MINUTES) -> DataFrame:
     """Sample standard deviation of prices, their mean, and the deviation as a percentage of the mean."""
-    bars = _windowed(
+    bars = windowed(
         trades,
         length,
         ["symbol"],

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstream.operators import arrival, learned, market, offsets, progress, topic
+from tickstream.operators import arrival, feed, learned, market, offsets, partitioning, progress, signals, topic
 from tickstream.operators.parse import decode, trades
 from tickstream.plans.trade_history import CLOSE_SQL, TRADES_SQL
-from tickstream.sources.tables import offset_commits, wire_records
+from tickstream.sources.tables import feed_messages, offset_commits, wire_records
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +30,27 @@ def consumer_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(_records(spark, folder), offset_commits(spark, folder))
 
 
+def plan_topic_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return partitioning.plan_topic_partitions(_records(spark, folder))
+
+
+def compare_exchange_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's trades against those of the exchange feed as landed."""
+    return signals.compare_exchange_prices(decode(_records(spark, folder)), feed.normalize_trades(feed_messages(spark, folder)))
+
+
+def backtest_pressure_signal(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.backtest_pressure_signal(_trades(spark, folder))
+
+
+def backtest_rsi_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.backtest_rsi_strategy(_trades(spark, folder))
+
+
+def price_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.price_correlations(_trades(spark, folder))
+
+
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     return topic.partition_load(_records(spark, folder))
 

@@ -23,12 +23,14 @@ from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import feed_messages, wire_records
 from tickstream.streaming import consumer, files
+from tickstream.streaming.compact import compact_by_date
 from tickstream.streaming.dedupe import DEDUPED, start_dedupe
 from tickstream.streaming.latest import LATEST_PRICES, read_latest_prices, start_latest_prices
 from tickstream.streaming.merge import merge_by_key
 from tickstream.streaming.ordered import ordered_stream, write_in_order
 from tickstream.streaming.producer import METER_SCHEMA, PRODUCER_METERS, PUBLISHED, feed_stream, sends_by_connection, start_producer
 from tickstream.streaming.progress import ProgressLog
+from tickstream.streaming.repair import repair_quarantine
 from tickstream.streaming.sinks import drain, parquet_stream_sink
 from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_ends, landed_topic_stream, paced_topic_stream
 
@@ -328,9 +330,21 @@ def resume_consumer_after_stop(spark: SparkSession, folder: str, stop_after_batc
     return out
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
+def compact_trade_archive(spark: SparkSession, folder: str, run: StreamRun | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append new topic records to the raw archive, then take them into its copy by event date; returns that copy."""
+    run = run_consumer(spark, folder, tables=[], tag=False, run=run, max_files_per_trigger=max_files_per_trigger)
+    return compact_by_date(join_path(run.output, consumer.RAW_EVENTS), run.table(consumer.RAW_EVENTS))
+
+
+def repair_quarantined_trades(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Bring the quarantine table up to date, then move what can be repaired into the table of repaired trades."""
+    run = run or StreamRun(spark, "repair")
+    return repair_quarantine(quarantine_table(spark, folder, run), run.output)
+
+
+def quarantine_table(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Stream the topic through the reject checks into the quarantine table and read it back."""
-    run = StreamRun(spark, "quarantine")
+    run = run or StreamRun(spark, "quarantine")
     records = landed_topic_stream(spark, folder)
     drain([consumer.start_quarantine(records, run.output, run.checkpoints, available_now=True)])
     return run.table(consumer.QUARANTINE)
