@@ -24,12 +24,33 @@ def library():
 def test_ids_equal_the_library(name):
     path = tokens.default_tokenizer(name)
     texts = odd_texts(4000)
-    encoder = tokens.TextEncoder(tokens.tokenizer_bytes(path), frequent=("lin", "The"))
+    encoder = tokens.TextEncoder(tokens.tokenizer_bytes(path))
     want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [x.tolist() for x in encoder.encode(texts)] == want
     assert encoder.counts(texts) == [len(x) for x in want]
 
 
+def test_frequent_pieces_are_looked_up(monkeypatch, library):
+    texts = odd_texts(2000, seed=3)
+    content = tokens.tokenizer_bytes(tokens.default_tokenizer())
+    pieces = ["lin", "The", "a", "é字", "1!"]
+    lengths = tokens.TextEncoder(content).piece_lengths(pieces)
+    assert lengths.tolist() == [len(library.encode(" " + p, add_special_tokens=False).ids) for p in pieces]
+    monkeypatch.setattr(tokens, "MOST_KEPT", 50)  # the worker's cache starts anew, the table stays
+    counter, encoded = tokens.TokenCounter(content, dict(zip(pieces, lengths.tolist(), strict=True))), []
+    whole = counter.fast.encode_ordinary
+    monkeypatch.setattr(type(counter.fast), "encode_ordinary", lambda self, text: encoded.append(text) or whole(text))
+    assert [n for t in texts for n in counter.counts([t])] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert encoded and not any(f" {p} " in f"{text} " for p in ("lin", "The") for text in encoded if text.count(" ") == len(text.split()))
+
+
+def test_the_table_holds_the_most_frequent(spark):
+    docs = spark.createDataFrame([(i, "x common " * 3 + f"rare{i}") for i in range(50)], "doc_id long, text string")
+    content = tokens.tokenizer_bytes(tokens.default_tokenizer())
+    assert tokens.frequent_lengths(docs, content) == {"common": 1, "x": 1}
+    assert len(tokens.frequent_lengths(docs, content, most=1)) == 1
+
+
 def test_a_full_table_starts_anew(monkeypatch, library):
     monkeypatch.setattr(tokens, "MOST_KEPT", 5)
     encoder = tokens.TextEncoder(tokens.tokenizer_bytes(tokens.default_tokenizer()))
@@ -82,6 +103,13 @@ def test_packing_loses_nothing(docs, library, monkeypatch):
     assert max(filled.values()) <= room
 
 
+def test_repeated_rows_are_packed_each(spark):
+    docs = spark.createDataFrame([(1, "the same text")] * 3 + [(None, None)] * 2, "doc_id long, text string")
+    rows = packing.pack_documents(docs, tokens.default_tokenizer(), room=9).collect()
+    assert sorted((r["doc_id"] or 0, r["length"]) for r in rows) == [(0, 1)] * 2 + [(1, 4)] * 3
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 5
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(3)
     lengths = np.array([rng.randint(1, 40) for _ in range(500)])
