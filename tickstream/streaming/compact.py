@@ -1,70 +1,30 @@
 """Rewrites the many small files of a streamed table into few, grouped by date.
 
-The stream's own folder is left as it is, so that its query goes on appending there. Beside it, ``<table>_by_date`` has
-for each date one or more versions, of which the newest that a finished run lists counts. A run reads only the stream's
-files that no run has taken in yet, and rewrites only dates that these have rows of. Its list of files and versions is
-published by one rename: before it, readers see the table as it was, and after it, all of the run's changes.
+The stream's own folder is left as it is, so that its query goes on appending there. Beside it, ``<table>_by_date`` holds
+the same rows by date. A run reads only the stream's files that no run has taken in yet, and rewrites only the dates that
+these have rows of.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField
 
-from tickstream.session import join_path
-from tickstream.streaming import files
-from tickstream.streaming.batches import commit_folder
+from tickstream.streaming.parts import PartedTable, with_part
 
-#: Rows in a file, about.
-ROWS_PER_FILE = 5_000_000
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-LOG = "run long, file string, date string"
 
-
-def _log(spark: SparkSession, root: str) -> DataFrame:
-    """What finished runs took in (``file``), and the dates that they wrote (``date``)."""
-    folder = join_path(root, "_runs")
-    if not files.list_names(spark, folder):
-        return spark.createDataFrame([], LOG)
-    return spark.read.schema(LOG).option("recursiveFileLookup", "true").parquet(folder)
-
-
-def _read(spark: SparkSession, root: str, schema: StructType, dates: list[str] | None = None) -> DataFrame:
-    """The newest version of each date, or of some dates."""
-    newest = _log(spark, root).where("date IS NOT NULL").groupBy("date").agg(F.max("run").alias("run")).collect()
-    paths = [join_path(root, f"event_date={r['date']}", f"run={r['run']}") for r in newest if dates is None or r["date"] in dates]
-    columns = schema.fieldNames()
-    if not paths:
-        return spark.createDataFrame([], schema)
-    full = StructType([*schema.fields]).add("run", "long")
-    return spark.read.schema(full).option("basePath", root).parquet(*paths).select(*columns)
-
-
-def compact_by_date(table: str, history: DataFrame, time: str = "event_time", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_by_date(table: str, history: DataFrame, time: str = "event_time", rows_per_file: int = 5_000_000) -> DataFrame:
     """Take new rows of the streamed table at ``table`` into its copy by date, and return that copy.
 
     ``history`` is the table as Spark reads it. The copy has one column more, event_date: the UTC date of ``time``, null
     without one. No row is dropped or merged, repeated ones included. A second run without new rows changes nothing.
     """
-    spark, root = history.sparkSession, f"{table.rstrip('/')}_by_date"
-    schema = StructType([*history.schema.fields]).add("event_date", "date")
-    done = {r["file"] for r in _log(spark, root).where("file IS NOT NULL").select("file").collect()}
-    fresh_files = sorted(set(history.inputFiles()) - done)
+    spark = history.sparkSession
+    copy = PartedTable(spark, f"{table.rstrip('/')}_by_date", with_part(history.schema, StructField("event_date", DateType())), "event_date")
+    fresh_files = sorted(set(history.inputFiles()) - copy.taken())
     if fresh_files:
         fresh = spark.read.schema(history.schema).parquet(*fresh_files).withColumn("event_date", F.to_date(time))
-        name = F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DATE))
-        dates = [r[0] for r in fresh.select(name).distinct().collect()]
-        rows = fresh.unionByName(_read(spark, root, schema, dates))
-        # A date's rows are dealt into as many files as they need.
-        sizes = rows.groupBy(name.alias("date")).agg(F.ceil(F.count("*") / rows_per_file).alias("n_files"))
-        dealt = rows.join(sizes, name == F.col("date")).withColumn("part", F.pmod(F.xxhash64(*history.columns), F.col("n_files")))
-        runs = [int(n[1:]) for n in files.list_names(spark, join_path(root, "_runs")) if n.startswith("b")]
-        # A run that was stopped may have left files under its number, which no log will ever list.
-        used = [int(v[4:]) for d in dates for v in files.list_names(spark, join_path(root, f"event_date={d}")) if v.startswith("run=")]
-        run = max([*runs, *used], default=-1) + 1
-        dealt = dealt.withColumn("run", F.lit(run)).repartition("date", "part").sortWithinPartitions("date", time)
-        dealt.select(*schema.fieldNames(), "run").write.mode("append").partitionBy("event_date", "run").parquet(root)
-        log = [(run, f, None) for f in fresh_files] + [(run, None, d) for d in dates]
-        commit_folder(spark.createDataFrame(log, LOG).coalesce(1), join_path(root, "_runs"), run)
-    return _read(spark, root, schema)
+        dates = copy.part_names(fresh)
+        copy.replace(fresh.unionByName(copy.read(dates)), dates, fresh_files, time, rows_per_file)
+    return copy.read()

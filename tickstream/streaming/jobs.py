@@ -23,13 +23,16 @@ from tickstream.plans.trade_history import trade_metrics
 from tickstream.session import join_path, run_dir, use_utc
 from tickstream.sources.tables import feed_messages, wire_records
 from tickstream.streaming import consumer, files
+from tickstream.streaming.batches import commit_folder
 from tickstream.streaming.compact import compact_by_date
 from tickstream.streaming.dedupe import DEDUPED, start_dedupe
+from tickstream.streaming.exactly_once import read_exact_metrics, start_exact_metrics
 from tickstream.streaming.latest import LATEST_PRICES, read_latest_prices, start_latest_prices
 from tickstream.streaming.merge import merge_by_key
 from tickstream.streaming.ordered import ordered_stream, write_in_order
-from tickstream.streaming.producer import METER_SCHEMA, PRODUCER_METERS, PUBLISHED, feed_stream, sends_by_connection, start_producer
+from tickstream.streaming.producer import METER_SCHEMA, PRODUCER_METERS, PUBLISHED, feed_stream, keyed_for_topic, sends_by_connection, start_producer
 from tickstream.streaming.progress import ProgressLog
+from tickstream.streaming.recovery import lost_trades
 from tickstream.streaming.repair import repair_quarantine
 from tickstream.streaming.sinks import drain, parquet_stream_sink
 from tickstream.streaming.topic import LANDED_RECORD_SCHEMA, landed_ends, landed_topic_stream, paced_topic_stream
@@ -342,6 +345,33 @@ def repair_quarantined_trades(spark: SparkSession, folder: str, run: StreamRun |
     return repair_quarantine(quarantine_table(spark, folder, run), run.output)
 
 
+def exactly_once_trade_metrics(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep one-minute metrics in which every trade counts once; another call with the same ``run`` goes on from there."""
+    run = run_consumer(spark, folder, tables=[], raw=False, run=run, max_files_per_trigger=max_files_per_trigger)
+    tagged = consumer.tagged_stream(spark, run.output)
+    drain([start_exact_metrics(tagged, run.output, run.checkpoints, available_now=True)])
+    return read_exact_metrics(tagged, run.output)
+
+
+def recover_lost_trades(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Publish the watched trades that landed but aren't in the topic; returns those published.
+
+    The topic is what the folder holds and what earlier calls with the same ``run`` published, so that another call
+    publishes nothing again.
+    """
+    run = run or StreamRun(spark, "recovery")
+    published = join_path(run.output, PUBLISHED)
+    earlier = [n for n in files.list_names(spark, published) if n.startswith("b")]
+    topic = wire_records(spark, folder).select("value")
+    if earlier:
+        topic = topic.unionByName(run.table(PUBLISHED).select("value"))
+    number = len(earlier)
+    commit_folder(keyed_for_topic(lost_trades(feed_messages(spark, folder), topic)), published, number)
+    return spark.read.parquet(join_path(published, f"b{number:012d}")).select(*TRADE_FIELDS)
+
+
 def quarantine_table(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Stream the topic through the reject checks into the quarantine table and read it back."""
     run = run or StreamRun(spark, "quarantine")
