@@ -61,15 +61,25 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-def json_object(text: Column, schema: str) -> Column:
-    """The JSON object that a text is, read by ``schema``; null for any other text, such as an object with text after it.
+def json_elements(text: Column, schema: str) -> Column:
+    """What ``only_object`` needs of a text. Behind a Generate, the text is parsed once for all later uses."""
+    elements = lambda end: F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<{schema}>", JSON_OPTIONS)
+    # A text that closes the array itself is found out by one more element put after it.
+    alone = ~text.contains("]") | (F.size(elements(",null]")) == 2)
+    return F.struct(elements("]").alias("all"), alone.alias("alone"))
+
+
+def only_object(elements: Column) -> Column:
+    """The JSON object that a text is; null for any other text, such as an object with text after it.
 
-    The parser stops at the end of the first value. As an array's only element, the object must be all there is. A text
-    that closes the array itself is found out by one more element put after it.
+    The parser stops at the end of the first value. As an array's only element, the object must be all there is.
     """
-    elements = lambda end: F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<{schema}>", JSON_OPTIONS)
-    parsed = elements("]")
-    return F.when((F.size(parsed) == 1) & (~text.contains("]") | (F.size(elements(",null]")) == 2)), parsed[0])
+    return F.when(elements["alone"] & (F.size(elements["all"]) == 1), elements["all"][0])
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """The JSON object that a text is, read by ``schema``; null for any other text."""
+    return only_object(json_elements(text, schema))
 
 
 def parse_trade(value_text: Column) -> Column:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.trade_json import (
-    json_object,
     TRADE_FIELDS,
+    TRADE_SCHEMA,
     instant_from_text,
-    parse_trade,
+    json_elements,
+    only_object,
     typed_field,
 )
 
@@ -32,14 +33,15 @@ def decode(records: DataFrame, keep: list[str] | None = None, with_key: bool = T
     if with_key:
         fields.append(F.col("key").cast("string").alias("key"))
     text = F.col("value").cast("string")
-    fields.append(parse_trade(text).alias("_t"))
+    fields.append(json_elements(text, TRADE_SCHEMA.simpleString()).alias("_parsed"))
     # The text rides along for the rare fields whose JSON type needs a second look.
     fields.append(text.alias("_text"))
     decoded = records.select(F.inline(F.array(F.struct(*fields))))
+    trade = only_object(F.col("_parsed"))
     typed = decoded.select(
         *keep,
         *(["key"] if with_key else []),
-        *[typed_field(F.col("_t"), F.col("_text"), f).alias(f) for f in TRADE_FIELDS],
+        *[typed_field(trade, F.col("_text"), f).alias(f) for f in TRADE_FIELDS],
     )
     return typed.withColumn("event_time", instant_from_text(F.col("timestamp")))
 
@@ -74,5 +76,6 @@ def event_times(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fraction of the cost, for passes that need nothing else.
     """
     keep = list(keep or [])
-    stamp = json_object(F.col("value").cast("string"), "struct<timestamp:string>")["timestamp"]
-    return records.select(*keep, instant_from_text(stamp).alias("event_time"))
+    parsed = json_elements(F.col("value").cast("string"), "struct<timestamp:string>").alias("_parsed")
+    read = records.select(F.inline(F.array(F.struct(*keep, parsed))))
+    return read.select(*keep, instant_from_text(only_object(F.col("_parsed"))["timestamp"]).alias("event_time"))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of
 from tickstream.functions.trade_json import (
-    json_object,
     REQUIRED_FIELDS,
     TRADE_FIELDS,
+    TRADE_SCHEMA,
     instant_from_text,
-    parse_trade,
+    json_elements,
+    json_object,
+    only_object,
     typed_field,
 )
 
@@ -76,34 +81,29 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     not read as an ISO-8601 instant). Values are never range-checked.
     """
     text = _value_text()
-    raw = json_object(text, "map<string,string>")
-    typed = parse_trade(text)
-    staged = records.select(
-        "*", F.inline(F.array(F.struct(raw.alias("_raw"), typed.alias("_t"), text.alias("_text"))))
+    raw, typed = json_elements(text, "map<string,string>"), json_elements(text, TRADE_SCHEMA.simpleString())
+    parsed = records.select("*", F.inline(F.array(F.struct(raw.alias("_keys"), typed.alias("_trade"), text.alias("_text")))))
+    keys, trade = only_object(F.col("_keys")), only_object(F.col("_trade"))
+    typed = {f: typed_field(trade, F.col("_text"), f) for f in TRADE_FIELDS}
+    staged = parsed.select(
+        *records.columns,
+        keys.isNotNull().alias("_object"),
+        *[F.try_element_at(keys, F.lit(f)).isNotNull().alias(f"_has_{f}") for f in TRADE_FIELDS],
+        *[value.isNotNull().alias(f"_valid_{f}") for f, value in typed.items()],
+        instant_from_text(typed["timestamp"]).isNotNull().alias("_timed"),
     )
-
-    def field_value(field: str) -> Column:
-        return typed_field(F.col("_t"), F.col("_text"), field)
-
-    def present(field: str) -> Column:
-        return F.try_element_at(F.col("_raw"), F.lit(field)).isNotNull()
-
-    missing = F.lit(False)
-    for field in REQUIRED_FIELDS:
-        missing = missing | ~present(field)
-    wrong_type = F.lit(False)
-    for field in TRADE_FIELDS:
-        wrong_type = wrong_type | (present(field) & field_value(field).isNull())
-    bad_time = instant_from_text(field_value("timestamp")).isNull()
+    missing = reduce(or_, [~F.col(f"_has_{f}") for f in REQUIRED_FIELDS])
+    wrong_type = reduce(or_, [F.col(f"_has_{f}") & ~F.col(f"_valid_{f}") for f in TRADE_FIELDS])
 
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_raw").isNull(), "invalid_json")
+        .when(~F.col("_object"), "invalid_json")
         .when(missing, "missing_field")
         .when(wrong_type, "bad_type")
-        .when(bad_time, "bad_timestamp")
+        .when(~F.col("_timed"), "bad_timestamp")
     )
-    return staged.withColumn("reason", reason).drop("_raw", "_t", "_text")
+    # Behind a Generate of its own, the reason is computed once, also where rows are filtered by it.
+    return staged.select(*records.columns, F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def quarantine_rejects(records: DataFrame) -> DataFrame:
