@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.shared import saved
+from tickstream.llm.shared import discard, saved
 
 #: A task's union-find hands on its links, and starts anew, when it holds so many nodes.
 MOST_NODES = 1_000_000
@@ -83,5 +83,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     now = saved(links.select("a", "b").filter("a != b").mapInArrow(_contract, "a long, b long").distinct(), "links")
     while not _only_stars(now):
-        now = saved(_star(now), "links")
+        before, now = now, saved(_star(now), "links")
+        discard(before)
     return now

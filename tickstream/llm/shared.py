@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.session import run_dir
 from tickstream.sources.tables import table_path
+from tickstream.streaming.files import delete_own
+
+
+#: Folders that ``saved`` has written in this run, by their own names, which are never used twice.
+_WRITTEN: dict[str, str] = {}
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -19,9 +24,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    _WRITTEN[path.rsplit("/", 1)[-1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``saved`` wrote in this run, once nothing will read it again."""
+    for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & _WRITTEN.keys():
+        delete_own(table.sparkSession, _WRITTEN.pop(name))
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
