@@ -13,6 +13,15 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: (t[0], t[1] or ""))
 
 
+def test_another_order_of_summation_writes_nothing(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="sums-"), "t")
+    row = lambda x: spark.createDataFrame([("a", x, None), (None, 2.0, 1)], "k string, v double, n int")
+    row(0.1 + 0.2 + 0.3).write.parquet(table)
+    merge_by_key(spark, table, row(0.3 + 0.2 + 0.1), ["k"])
+    assert not os.path.exists(f"{table}_corrections")
+    assert {r["v"] for r in merge_by_key(spark, table, row(0.6001), ["k"]).collect()} == {0.6001, 2.0}
+
+
 def test_merge_replaces_inserts_and_keeps(spark):
     folder = tempfile.mkdtemp(prefix="merge-")
     table = os.path.join(folder, "bars")

@@ -30,6 +30,28 @@ def windowed(trades: DataFrame, length: str, keys: list[str], aggs: list[Column]
     )
 
 
+def additive_measures() -> list[Column]:
+    """Measures of trades from which those of longer windows, or of more trades, can be added up (see ``added_up``)."""
+    return [
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("total_volume"),
+        F.count("price").alias("priced"),
+        F.sum("price").alias("price_sum"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+    ]
+
+
+def added_up() -> list[Column]:
+    """The additive measures of several rows that have them."""
+    sums = [F.sum(c).alias(c) for c in ("trade_count", "total_volume", "priced", "price_sum")]
+    return [*sums, F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price")]
+
+
+def mean_price() -> Column:
+    return F.try_divide("price_sum", "priced")
+
+
 def trade_metrics(trades: DataFrame, length: str = ONE_MINUTE) -> DataFrame:
     """trade_count (null prices included), total_volume, avg_price, low_price, high_price."""
     return windowed(

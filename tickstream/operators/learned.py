@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.time import hour_of
 from tickstream.operators import bars
+from tickstream.session import checkpointed
 
 # The consumer admits at most 10,000 records per 30-second trigger.
 DEFAULT_CAP_RECORDS = 10_000
@@ -38,9 +39,8 @@ def arrival_rate_forecast(
     the horizon after the last observed hour.
     """
     spark = trades.sparkSession
-    hourly = trades.groupBy("symbol", hour_of(F.col("event_time")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("trades")
-    )
+    # A row per symbol and hour, kept for the several ways in which it is used.
+    hourly = checkpointed(trades.groupBy("symbol", hour_of(F.col("event_time")).alias("hour")).agg(F.count("*").alias("trades")))
     span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
     if span is None or span["first"] is None:
         schema = (

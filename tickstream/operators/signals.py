@@ -143,17 +143,19 @@ def price_correlations(trades: DataFrame) -> DataFrame:
     rows = returns.select("symbol", F.struct(at, "return").alias("r")).groupBy("symbol").agg(F.collect_list("r").alias("returns"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left, right = rows.select("symbol", "returns", F.col("block").alias("i"), every.alias("j")), rows.select("symbol", "returns", every.alias("i"), F.col("block").alias("j"))
+    # Both sides come from one table; names of their own keep Catalyst from taking their columns for the same.
+    left = rows.select(F.col("symbol").alias("a"), F.col("returns").alias("returns_a"), F.col("block").alias("i"), every.alias("j"))
+    right = rows.select(F.col("symbol").alias("b"), F.col("returns").alias("returns_b"), every.alias("i"), F.col("block").alias("j"))
 
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def matrix(table: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
         values = np.full((len(table), hours), np.nan)
-        for row, cells in zip(values, table.column("returns").to_pylist(), strict=True):
+        for row, cells in zip(values, table.column(f"returns_{side}").to_pylist(), strict=True):
             for cell in cells:
                 row[cell["at"]] = cell["return"]
-        return np.array(table.column("symbol").to_pylist(), object), values
+        return np.array(table.column(side).to_pylist(), object), values
 
     def tile(a: pa.Table, b: pa.Table) -> pa.Table:
-        return correlations(*matrix(a), *matrix(b))
+        return correlations(*matrix(a, "a"), *matrix(b, "b"))
 
     schema = "symbol_a string, symbol_b string, hours long, correlation double"
     return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(tile, schema)

@@ -10,9 +10,12 @@ Corrections leave the table's own files alone, so that a stream may go on append
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tickstream.streaming import files
 from tickstream.streaming.batches import commit_folder
@@ -50,14 +53,24 @@ def read_merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in rows.columns])
 
 
+def _alike(field: StructField, new: Column, old: Column) -> Column:
+    """Whether two values are equal, null to null; decimal fractions up to a relative difference of 1e-12."""
+    if not isinstance(field.dataType, (DoubleType, FloatType)):
+        return new.eqNullSafe(old)
+    return new.eqNullSafe(old) | F.coalesce(F.abs(new - old) <= 1e-12 * F.greatest(F.abs(new), F.abs(old)), F.lit(False))
+
+
 def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``table`` by ``keys``; returns the table with all its corrections.
 
     A row with a key of ``updates`` is replaced, new keys are inserted, and every other row is kept. Only rows that
-    change something are written, so that merging the same updates again leaves everything as it is.
+    change something are written, so that merging the same updates again leaves everything as it is. Sums of decimals
+    depend on the order of their parts in the last digits, and such differences change nothing.
     """
     current = read_merged(spark, table, keys)
-    changed = updates.select(*current.columns).exceptAll(current).persist()
+    old = current.select(*[F.col(c).alias(f"_old_{c}") for c in current.columns])
+    same = reduce(and_, [_alike(f, F.col(f.name), F.col(f"_old_{f.name}")) for f in current.schema])
+    changed = updates.select(*current.columns).join(old, same, "left_anti").persist()
     if not changed.isEmpty():
         merges = [int(n[1:]) for n in files.list_names(spark, f"{table}_corrections") if n.startswith("b")]
         number = max(merges, default=-1) + 1
