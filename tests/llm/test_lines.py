@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.test_near_copies import groups_of
@@ -67,3 +68,14 @@ def test_one_changed_character_in_a_short_line(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_unlike_lines_part_without_an_exact_comparison(monkeypatch):
+    made_up = np.random.default_rng(3)
+    texts = ["".join(made_up.choice(list("abcdefgh"), 200)) for _ in range(400)]
+    texts.append(texts[7][:-3] + "xyz")
+    exact = []
+    in_both = lines._in_both
+    monkeypatch.setattr(lines, "_in_both", lambda a, b: exact.append(1) or in_both(a, b))
+    assert list(lines.similar_lines(list(enumerate(texts)), 0.8)) == [(400, 7)]
+    assert len(exact) < 400

@@ -243,25 +243,43 @@ def _in_both(a: np.ndarray, b: np.ndarray) -> int:
     return np.count_nonzero(both[1:] == both[:-1])
 
 
+def _bit_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as a column of bits, one for all numbers of equal remainder, and how many numbers found their bit taken.
+
+    Two sets share at most as many numbers as they share bits, and the lesser of their counts of taken bits.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    width = 64 * int(min(max(sizes.mean() // 8, 1), 64))
+    bits = np.zeros((len(sets), width), bool)
+    bits[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) % np.uint64(width)] = True
+    return np.ascontiguousarray(np.packbits(bits, axis=1).view(np.uint64).T), sizes - np.count_nonzero(bits, axis=1)
+
+
 def similar_lines(lines: list[tuple[int, str]], least: float) -> Iterator[tuple[int, int]]:
-    """Links that connect all lines with a Jaccard similarity of at least ``least``. What is linked isn't compared again."""
+    """Links that connect all lines with a Jaccard similarity of at least ``least``. What is linked isn't compared again.
+
+    Lines that can't share enough groups, by their sets of bits, part before they are compared exactly.
+    """
     hashes, bounds = group_hashes([t for _, t in lines])
-    left = [(i, _distinct(hashes[a:b])) for (i, _), (a, b) in zip(lines, bounds.tolist(), strict=True)]
+    sets = [_distinct(hashes[a:b]) for a, b in bounds.tolist()]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    bits, taken = _bit_sets(sets)
+    left = np.arange(len(lines))
+    others = bits  # the columns of those left
     while len(left) > 1:
-        first, *left = left
+        first, left, others = left[0], left[1:], others[:, 1:]
         fresh = [first]
-        while fresh and left:
-            _, groups = fresh.pop()
-            apart = []
-            for other in left:
-                n, m = len(groups), len(other[1])
-                common = _in_both(groups, other[1]) if min(n, m) >= least * max(n, m) else 0
-                if common >= least * (n + m - common):
-                    fresh.append(other)
-                    yield other[0], first[0]
-                else:
-                    apart.append(other)
-            left = apart
+        while fresh and len(left):
+            own = fresh.pop()
+            most = np.bitwise_count(others & bits[:, own, None]).sum(axis=0, dtype=np.int64) + np.minimum(taken[left], taken[own])
+            near = most >= least * (sizes[left] + sizes[own] - most)
+            for at in np.flatnonzero(near).tolist():
+                common = _in_both(sets[own], sets[left[at]])
+                near[at] = common >= least * (sizes[left[at]] + sizes[own] - common)
+            if near.any():
+                fresh += left[near].tolist()
+                yield from ((lines[i][0], lines[first][0]) for i in left[near].tolist())
+                left, others = left[~near], others[:, ~near]
 
 
 def _bitmap(wanted: DataFrame) -> np.ndarray:
