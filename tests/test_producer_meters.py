@@ -1,12 +1,15 @@
 """Every event of the producer is metered once for each attempt. The frames are made up for the test."""
 
+import glob
 import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.streaming import producer
 from tickstream.streaming.producer import PRODUCER_METERS, ProduceBatch, sends_by_connection
 
 
@@ -26,3 +29,16 @@ def test_a_failed_send_and_its_retry(spark):
     assert (got["a"]["produced"], got["a"]["failed"], got["a"]["timed_sends"]) == (5, 5, 10)
     assert (got["b"]["produced"], got["b"]["failed"], got["b"]["timed_sends"]) == (0, 1, 0)
     assert got["a"]["latency_seconds"] >= 0
+
+
+def test_a_large_topic_partition_is_written_in_order_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(producer, "RECORDS_PER_TASK", 10)
+    frames = spark.range(200).select(
+        F.format_string('{"data": {"s": "BTCUSDT", "t": %d, "p": "1.5", "q": "2", "T": 1, "m": true}}', "id").alias("message"),
+        F.timestamp_seconds("id").alias("received_at"), F.lit("a").alias("connection"),
+    )
+    out = tempfile.mkdtemp(prefix="producer-")
+    ProduceBatch(out)(frames, 0)
+    written = sorted(glob.glob(os.path.join(out, producer.PUBLISHED, "b*", "*.parquet")))
+    ids = [pq.read_table(path)["trade_id"].to_pylist() for path in written]
+    assert [i for part in ids for i in part] == list(range(200)) and max(map(len, ids)) < 40
