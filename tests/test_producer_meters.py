@@ -42,3 +42,14 @@ def test_a_large_topic_partition_is_written_in_order_by_several_tasks(spark, mon
     written = sorted(glob.glob(os.path.join(out, producer.PUBLISHED, "b*", "*.parquet")))
     ids = [pq.read_table(path)["trade_id"].to_pylist() for path in written]
     assert [i for part in ids for i in part] == list(range(200)) and max(map(len, ids)) < 40
+
+
+def test_the_frames_of_one_large_file_are_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(producer, "RECORDS_PER_TASK", 10)
+    frames = spark.range(200).coalesce(1).select(
+        F.format_string("no json %d", "id").alias("message"), F.timestamp_seconds("id").alias("received_at"), F.lit("a").alias("connection")
+    )
+    out = tempfile.mkdtemp(prefix="producer-")
+    ProduceBatch(out)(frames, 0)
+    sizes = [pq.read_metadata(path).num_rows for path in glob.glob(os.path.join(out, producer.REJECTED, "b*", "*.parquet"))]
+    assert sum(sizes) == 200 and max(sizes) < 20
