@@ -31,8 +31,9 @@ def test_a_failed_send_and_its_retry(spark):
     assert got["a"]["latency_seconds"] >= 0
 
 
-def test_a_large_topic_partition_is_written_in_order_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(producer, "RECORDS_PER_TASK", 10)
+@pytest.mark.parametrize("records_per_task", [10, 50])
+def test_a_large_topic_partition_is_written_in_order_by_several_tasks(spark, monkeypatch, records_per_task):
+    monkeypatch.setattr(producer, "RECORDS_PER_TASK", records_per_task)
     frames = spark.range(200).select(
         F.format_string('{"data": {"s": "BTCUSDT", "t": %d, "p": "1.5", "q": "2", "T": 1, "m": true}}', "id").alias("message"),
         F.timestamp_seconds("id").alias("received_at"), F.lit("a").alias("connection"),
